@@ -242,3 +242,31 @@ def evaluate_model(labelled: DataFrame, label: str, user_factors: DataFrame,
     if labels is not None:
         totals = complete_labels(totals, label, labels)
     return totals
+
+
+def split_profile(ratings: DataFrame) -> DataFrame:
+    """One row: usable rows, distinct users and items, unusable rows, and the row
+    count of every holdout and three-way split, from one scan plus one exact
+    distinct-count aggregate."""
+    ok = usable_rating(F.col("rating"), F.col("ts"))
+    b = ts_bucket(F.col("ts"))
+    hold, three = holdout_split(b), three_way_split(b)
+    grouped = (ratings.select("user_id", "item_id", ok.alias("ok"), hold.alias("h"),
+                              three.alias("t"))
+               .groupBy("ok", "user_id", "item_id", "h", "t").agg(F.count(F.lit(1)).alias("m")))
+    m, okc = F.col("m"), F.col("ok")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, m)), F.lit(0)).cast("bigint")
+
+    return grouped.agg(
+        rows_where(okc).alias("num_ratings"),
+        F.countDistinct(F.when(okc, F.col("user_id"))).cast("bigint").alias("num_users"),
+        F.countDistinct(F.when(okc, F.col("item_id"))).cast("bigint").alias("num_items"),
+        rows_where(~okc).alias("unusable_rows"),
+        rows_where(okc & (F.col("h") == "train")).alias("holdout_train"),
+        rows_where(okc & (F.col("h") == "test")).alias("holdout_test"),
+        rows_where(okc & (F.col("t") == "train")).alias("three_train"),
+        rows_where(okc & (F.col("t") == "validation")).alias("three_validation"),
+        rows_where(okc & (F.col("t") == "test")).alias("three_test"),
+        rows_where(okc & (F.col("t") == "unused")).alias("three_unused"))

@@ -299,3 +299,55 @@ def logistic_regression_report(spark: SparkSession, tables_dir: str, dataset: st
                     {"dataset": dataset, "num_classes": num_classes,
                      "train_rows": rep["train_rows"], "test_rows": rep["test_rows"],
                      "accuracy": rep["accuracy"]})
+
+
+# --------------------------------------------- labelled points from any table
+
+def _flag_points(points: DataFrame) -> DataFrame:
+    """``key, label, features`` rows flagged usable by the dense-point rules."""
+    flagged = P.dense_faults(points.withColumn("dataset", F.lit("points")))
+    return flagged.withColumn("usable", F.coalesce(F.col("usable"), F.lit(False)))
+
+
+def regression_on_points(points: DataFrame, iterations: int = 5,
+                         predictions_path: str | None = None) -> dict:
+    """Least-squares report over ``label, features`` rows: unusable rows (null or
+    non-finite values, uncommon width) are dropped and counted."""
+    flagged = _flag_points(points).persist()
+    try:
+        counts = flagged.agg(F.count(F.when(F.col("usable"), 1)).alias("rows"),
+                             F.count(F.when(~F.col("usable"), 1)).alias("dropped"),
+                             F.max(F.when(F.col("usable"), F.col("width"))).alias("width")).first()
+        usable = flagged.where("usable").select("label", "features")
+        rep = regression_report(usable, int(counts["width"] or 0), iterations, predictions_path)
+    finally:
+        flagged.unpersist()
+    return {"rows": counts["rows"], "dropped": counts["dropped"], "mse": rep["mse"],
+            "weights": rep["fit"].weights, "steps": rep["fit"].steps}
+
+
+def svm_on_points(points: DataFrame, key: str, iterations: int = 10,
+                  train_weight: float = 0.6, test_weight: float = 0.4,
+                  predictions_path: str | None = None) -> dict:
+    """SVM report over ``key, label (0/1), features`` rows, unusable rows dropped."""
+    flagged = _flag_points(points)
+    usable = flagged.where("usable").select(key, "label", "features", "width")
+    _require_binary(usable, "points")
+    width = int(usable.agg(F.max("width").alias("w")).first()["w"] or 0)
+    rep = svm_report(usable, key, width, iterations, train_weight, test_weight, predictions_path)
+    rep["dropped"] = flagged.where(~F.col("usable")).count()
+    return rep
+
+
+def logistic_on_points(points: DataFrame, key: str, num_classes: int,
+                       train_weight: float = 0.6, test_weight: float = 0.4,
+                       predictions_path: str | None = None) -> dict:
+    """Logistic report over ``key, label, features`` rows; unusable rows and labels
+    outside 0..K−1 are left out."""
+    flagged = _flag_points(points)
+    label_ok = (F.col("label") >= 0) & (F.col("label") < num_classes) & (
+        F.col("label") == F.floor("label"))
+    usable = flagged.where(F.col("usable") & label_ok).select(key, "label", "features", "width")
+    width = int(usable.agg(F.max("width").alias("w")).first()["w"] or 0)
+    return logistic_report(usable, key, num_classes, width, train_weight, test_weight,
+                           predictions_path)
