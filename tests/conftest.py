@@ -23,7 +23,7 @@ def spark():
         "local[8]", app_name="trainyard-tests", shuffle_partitions=8,
         extra_conf={"spark.ui.enabled": "false",
                     "spark.ui.showConsoleProgress": "false",
-                    "trainyard.output.dir": scratch,
+                    "spark.trainyard.outputDir": scratch,
                     "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))

@@ -2,7 +2,7 @@
 
 Jobs never choose a machine-local folder on a cluster: tables that cut lineage or
 hold results live under the shared folder named by ``spark.checkpoint.dir`` (or
-``trainyard.output.dir`` when set). Only a local-mode session without either
+``spark.trainyard.outputDir`` when set). Only a local-mode session without either
 setting gets a fresh temporary folder, which keeps unit tests self-contained.
 """
 
@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "trainyard.output.dir"
+OUTPUT_DIR_KEY = "spark.trainyard.outputDir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
@@ -54,7 +54,7 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 def shared_dir(spark: SparkSession) -> str:
     """Root folder for tables that jobs write (results, cut lineage, stream state).
 
-    Reads ``trainyard.output.dir``, then ``spark.checkpoint.dir`` from the session.
+    Reads ``spark.trainyard.outputDir``, then ``spark.checkpoint.dir`` from the session.
     A local session with neither gets one temporary folder per session.
     """
     for key in (OUTPUT_DIR_KEY, CHECKPOINT_DIR_KEY):
