@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMBER_RE = r"^[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
-EDGE_SPACE_RE = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Anchors are \A and \z: Java's "$" would also match before a final line break,
+# letting "12\r" pass as an integer.
+NUMBER_RE = r"\A[\x00-\x20]*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
+INTEGER_RE = r"\A[+-]?[0-9]+\z"
+EDGE_SPACE_RE = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 RATINGS_DAT = "ratings.dat"
 RATINGS_CSV = "ratings.csv"
@@ -91,7 +93,7 @@ def parse_dense_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """
     pieces = F.split(F.col(line), ",", -1)
     feat_text = F.get(pieces, 1)
-    trimmed = F.regexp_replace(feat_text, " +$", "")
+    trimmed = F.regexp_replace(feat_text, r" +\z", "")
     s1 = df.select("*", F.size(pieces).alias("_np"), F.get(pieces, 0).alias("_lt"),
                    feat_text.alias("_ft"),
                    F.when(trimmed == "", F.array().cast("array<string>"))
