@@ -9,12 +9,11 @@ Gradient descent is deterministic full-batch descent. From ``w = 0``, step
 when ``‖w' − w‖ < tol·max(‖w'‖, 1)``.
 
 Each step is one distributed aggregate over the cached points with the current
-weights folded into the plan as constants, so the plan never grows with the
-step count and only the d-vector of gradients reaches the driver. Narrow dense
-models unroll the dot product and the per-feature sums into plain arithmetic
-(generated code, one aggregate row per task). Wide or sparse models explode
-the non-zeros and sum them per feature index, so the final merge is spread
-over the shuffle partitions instead of landing on one task.
+weights folded into the plan as one constant array, so the plan never grows
+with the step count and only the d-vector of gradients reaches the driver.
+Terms are exploded to (feature index, c·value) and summed per index: each task
+emits at most d partial sums, and the final merge is spread over the shuffle
+partitions instead of landing on one task.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.functions.columns import double_array_literal, unrolled_dot
+from trainyard.functions.columns import array_dot, double_array_literal, unrolled_dot
 
 # Dense models up to this width unroll into per-feature expressions.
 UNROLL_MAX_WIDTH = 128
@@ -64,21 +63,31 @@ def _multiplier(loss: str, margin: Column, label: Column) -> Column:
     raise ValueError(f"unknown loss {loss!r}")
 
 
-def _dense_gradient(points: DataFrame, w: np.ndarray, loss: str) -> np.ndarray:
-    d = len(w)
-    x = F.col("features")
-    c = _multiplier(loss, unrolled_dot(x, w), F.col("label"))
-    row = points.select(c.alias("c"), "features").agg(
-        *[F.sum(F.col("c") * x[j]).alias(f"g{j}") for j in range(d)]).first()
-    return np.array([0.0 if row[j] is None else row[j] for j in range(d)], dtype=float)
+def _gradient(points: DataFrame, w: np.ndarray, loss: str, sparse: bool) -> np.ndarray:
+    """Σ over rows of c·x, as one aggregate grouped by feature index.
 
-
-def _sparse_gradient(points: DataFrame, w: np.ndarray, loss: str) -> np.ndarray:
-    margin = sparse_dot(F.col("indices"), F.col("values"), w) if np.any(w) else F.lit(0.0)
+    The weights enter as one constant array read by a higher-order function, so
+    the generated code is the same at every step; non-zero terms are exploded to
+    (index, c·value) and summed per index, which leaves at most d rows per task
+    before the shuffle and spreads the final sums over the reducers.
+    """
+    w_lit = double_array_literal(w)
+    if sparse:
+        margin = sparse_dot(F.col("indices"), F.col("values"), w_lit)
+        pairs = F.explode(F.arrays_zip("indices", "values"))
+        idx, val = F.col("e.indices"), F.col("e.values")
+    else:
+        margin = array_dot(F.col("features"), w_lit)
+        pairs = F.posexplode("features")
+        idx, val = F.col("pos"), F.col("col")
+    if not np.any(w):
+        margin = F.lit(0.0)
     c = _multiplier(loss, margin, F.col("label"))
-    nz = (points.select(c.alias("c"), "indices", "values").where(F.col("c") != 0)
-          .select("c", F.explode(F.arrays_zip("indices", "values")).alias("e"))
-          .select(F.col("e.indices").alias("idx"), (F.col("c") * F.col("e.values")).alias("g"))
+    scored = points.select(c.alias("c"), *(["indices", "values"] if sparse else ["features"]))
+    # no filter on c: it would be pushed below the projection and evaluate the
+    # margin twice; rows with c = 0 add zeros
+    exploded = scored.select("c", pairs.alias("e") if sparse else pairs)
+    nz = (exploded.select(idx.alias("idx"), (F.col("c") * val).alias("g"))
           .groupBy("idx").agg(F.sum("g").alias("g")))
     grad = np.zeros(len(w))
     for r in nz.collect():
@@ -97,10 +106,6 @@ def gradient_descent(points: DataFrame, num_features: int, iterations: int,
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     is_sparse = sparse if sparse is not None else "indices" in points.columns
-    if not is_sparse and num_features > UNROLL_MAX_WIDTH:
-        points = points.select("label", F.sequence(F.lit(0), F.lit(num_features - 1))
-                               .alias("indices"), F.col("features").alias("values"))
-        is_sparse = True
     cols = ["label", "indices", "values"] if is_sparse else ["label", "features"]
     cached = points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -110,8 +115,7 @@ def gradient_descent(points: DataFrame, num_features: int, iterations: int,
         if n == 0:
             return LinearFit(w, 0, 0)
         for t in range(1, iterations + 1):
-            grad = (_sparse_gradient(cached, w, loss) if is_sparse
-                    else _dense_gradient(cached, w, loss)) / n
+            grad = _gradient(cached, w, loss, is_sparse) / n
             step = step_size / math.sqrt(t)
             w_next = w * (1.0 - step * reg) - step * grad
             steps = t

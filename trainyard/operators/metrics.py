@@ -96,6 +96,10 @@ def binned_auc(scored: DataFrame, by: list[str], score: str = "score", label: st
     in the same bin count as a tie. Memory per task is bounded by the quantile
     sketch and the bin table, whatever the row count.
     """
+    if not by:
+        one = binned_auc(scored.withColumn("_all", F.lit(0)), ["_all"], score, label,
+                         num_bins, accuracy)
+        return one.drop("_all")
     ok = scored.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
     probs = [i / num_bins for i in range(1, num_bins)]
     edges = ok.groupBy(*by).agg(
