@@ -173,7 +173,7 @@ def _sparse_vector_column(num_features: int):
 
 
 def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
-                 max_iter: int = 300, tol: float = 1e-10) -> np.ndarray:
+                 max_iter: int = 300, tol: float = 1e-9) -> np.ndarray:
     """Unregularised logistic regression without intercept (Spark's L-BFGS).
 
     ``points`` holds ``label`` in 0..K−1 and ``features`` (dense array) or
