@@ -212,7 +212,8 @@ def complete_labels(totals: DataFrame, label: str, labels: Sequence) -> DataFram
     """
     spark = totals.sparkSession
     dim = spark.createDataFrame([(x,) for x in labels], [label])
-    filled = dim.join(totals, label, "left")
+    # totals has at most one row per label, so broadcasting it is bounded
+    filled = dim.join(F.broadcast(totals), label, "left")
     return filled.select(label, *[F.coalesce(F.col(c), F.lit(0)).alias(c)
                                   if c not in ("k_s", "k_k", "sse", "sum_rating") else F.col(c)
                                   for c in _EVAL_SUMS])

@@ -193,12 +193,14 @@ def als_report_ratings(spark: SparkSession, tables_dir: str, rank: int = 8, iter
     return spark.createDataFrame([tuple(rep[c] for c in cols)], ALS_REPORT_SCHEMA)
 
 
-def grid_search(spark: SparkSession, ratings: DataFrame, grid=None, parallelism: int = 2,
-                num_blocks: int | None = None) -> dict:
+def grid_search(spark: SparkSession, ratings: DataFrame, grid=None,
+                parallelism: int | None = None, num_blocks: int | None = None) -> dict:
     """The 18-candidate model search on usable ``ratings`` split three ways.
 
     Returns split counts, every candidate's scores and the winner (lowest finite
-    validation RMSE, earliest on ties, not refitted).
+    validation RMSE, earliest on ties, not refitted). Unless given, as many fits
+    run at once as the cores can hold at the chosen block count (one at a time
+    once a single fit fills the cluster).
     """
     b = ts_bucket(F.col("ts"))
     labelled = ratings.select("user_id", "item_id", "rating", "ts",
@@ -209,6 +211,8 @@ def grid_search(spark: SparkSession, ratings: DataFrame, grid=None, parallelism:
         train = labelled.where(F.col("split") == "train")
         evaluated = labelled.where(F.col("split").isin("validation", "test"))
         blocks = num_blocks or default_blocks(spark, c["train_rows"])
+        if parallelism is None:
+            parallelism = max(1, min(6, spark.sparkContext.defaultParallelism // blocks))
         cands = search_grid(train, evaluated, "split", grid, num_blocks=blocks,
                             parallelism=parallelism)
     finally:
