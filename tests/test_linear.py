@@ -125,3 +125,17 @@ def test_multinomial_fixture_and_class_ties(spark):
     tie = zero.select(L.class_prediction([F.lit(0.0), F.lit(0.0)]).alias("m"),
                       L.binary_prediction(F.lit(0.0)).alias("b")).first()
     assert tie.m == 0.0 and tie.b == 0.0
+
+
+def test_binned_auc_close_to_exact(spark):
+    rng = np.random.default_rng(11)
+    n = 5000
+    y = (rng.random(n) < 0.45).astype(float)
+    s = rng.normal(size=n) + y * 0.8
+    df = spark.createDataFrame([(float(a), float(b), "g" if i % 3 else "h")
+                                for i, (a, b) in enumerate(zip(s, y))],
+                               "score double, label double, grp string")
+    exact = {r.grp: r.auc for r in M.exact_auc(df, ["grp"]).collect()}
+    approx = {r.grp: r.auc for r in M.binned_auc(df, ["grp"]).collect()}
+    for g in exact:
+        assert approx[g] == pytest.approx(exact[g], rel=0.015)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import Row
@@ -36,10 +37,7 @@ def test_matches_sql(spark, sf001, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES[:6], ids=[c[1] for c in CASES[:6]])
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
-    odd = f"{data_root}/../odd" if not data_root.endswith("/") else f"{data_root}../odd"
-    import os
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables")
     assert_matches(job(spark, odd), sql, odd)
@@ -103,3 +101,11 @@ def test_profile_counts_copies_and_range(spark):
     p = R.profile(df).first()
     assert p == Row(num_ratings=4, num_users=3, num_items=2, unusable_rows=1, out_of_range=2,
                     exact_copies=1)
+
+
+def test_approx_profile_within_five_percent(spark, sf001):
+    exact = J.profile_ratings(spark, sf001).first()
+    approx = J.approx_profile_ratings(spark, sf001).first()
+    assert approx.num_ratings == exact.num_ratings
+    assert approx.approx_users == pytest.approx(exact.num_users, rel=0.05)
+    assert approx.approx_items == pytest.approx(exact.num_items, rel=0.05)

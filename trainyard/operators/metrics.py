@@ -17,9 +17,12 @@ so the prefix sum runs in two levels instead:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trainyard.functions.columns import double_array_literal
 from trainyard.session import ensure_checkpoint_dir
 
 
@@ -88,13 +91,43 @@ def exact_auc(scored: DataFrame, by: list[str], score: str = "score", label: str
                          .alias("auc"))
 
 
+def _count_below(score: Column, edges: list[float]) -> Column:
+    """Number of sorted ``edges`` strictly below ``score``, by binary search.
+
+    The edges are one constant array and the search is a fixed number of
+    halving steps (an ``aggregate`` over ``ceil(log2(m + 1))`` iterations), so
+    each row costs O(log m) comparisons and the plan stays small.
+    """
+    m = len(edges)
+    if m == 0:
+        return F.lit(0)
+    arr = double_array_literal(edges)
+    steps = F.sequence(F.lit(1), F.lit(max(1, math.ceil(math.log2(m + 1)))))
+
+    def halve(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        go_right = score > F.element_at(arr, mid + 1)
+        return F.when(lo >= hi, acc).otherwise(F.struct(
+            F.when(go_right, mid + 1).otherwise(lo).alias("lo"),
+            F.when(go_right, hi).otherwise(mid).alias("hi")))
+
+    start = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))
+    return F.aggregate(steps, start, halve)["lo"]
+
+
+# Edge tables above this many values are not collected; bins fall back to a scan.
+MAX_COLLECTED_EDGES = 200_000
+
+
 def binned_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
                num_bins: int = 1000, accuracy: int = 100_000) -> DataFrame:
     """ROC area per group from at most ``num_bins`` score bins (no sort of the rows).
 
-    Bin edges are approximate score quantiles per group; a positive and a negative
-    in the same bin count as a tie. Memory per task is bounded by the quantile
-    sketch and the bin table, whatever the row count.
+    Bin edges are approximate score quantiles per group (one sketch aggregate); a
+    positive and a negative in the same bin count as a tie. The edge table is
+    bounded by ``num_bins`` per group, so for a bounded number of groups it is
+    collected and each row finds its bin by binary search over a constant array.
     """
     if not by:
         one = binned_auc(scored.withColumn("_all", F.lit(0)), ["_all"], score, label,
@@ -102,11 +135,22 @@ def binned_auc(scored: DataFrame, by: list[str], score: str = "score", label: st
         return one.drop("_all")
     ok = scored.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
     probs = [i / num_bins for i in range(1, num_bins)]
-    edges = ok.groupBy(*by).agg(
-        F.percentile_approx(score, probs, accuracy).alias("edges"))
-    binned = ok.join(edges, by).select(
-        *by, F.size(F.array_distinct(F.filter("edges", lambda e: e < F.col(score)))).alias("bin"),
-        F.col(label).alias("y"))
+    edges = ok.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("edges"))
+    groups = edges.limit(MAX_COLLECTED_EDGES // max(1, num_bins) + 1).collect()
+    if len(groups) * num_bins <= MAX_COLLECTED_EDGES:
+        cases = None
+        for g in groups:
+            cond = F.lit(True)
+            for c in by:
+                cond = cond & (F.col(c) == F.lit(g[c])) if g[c] is not None else cond & F.col(c).isNull()
+            tree = _count_below(F.col(score), sorted(set(g["edges"])))
+            cases = F.when(cond, tree) if cases is None else cases.when(cond, tree)
+        bin_col = cases if cases is not None else F.lit(0)
+        binned = ok.select(*by, bin_col.alias("bin"), F.col(label).alias("y"))
+    else:
+        binned = ok.join(edges, by).select(
+            *by, F.size(F.array_distinct(F.filter("edges", lambda e: e < F.col(score))))
+            .alias("bin"), F.col(label).alias("y"))
     counts = binned.groupBy(*by, "bin").agg(
         F.count(F.when(F.col("y") == 1.0, 1)).alias("p"),
         F.count(F.when(F.col("y") == 0.0, 1)).alias("n"))
