@@ -109,3 +109,9 @@ def test_approx_profile_within_five_percent(spark, sf001):
     assert approx.num_ratings == exact.num_ratings
     assert approx.approx_users == pytest.approx(exact.num_users, rel=0.05)
     assert approx.approx_items == pytest.approx(exact.num_items, rel=0.05)
+
+
+def test_three_way_sixty_twenty_twenty(spark):
+    df = _ratings(spark, [(1, 1, 3.0, t) for t in range(100, 110)])
+    splits = [r.split for r in R.label_three_way(df, test_from=8).orderBy("ts").collect()]
+    assert splits.count("test") == 2 and "unused" not in splits

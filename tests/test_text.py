@@ -90,3 +90,15 @@ def test_ingest_is_idempotent(spark, tmp_path):
     assert first["a-1m"] == ("a-1m", "ratings.dat", 2, 1, 1)
     assert spark.read.parquet(f"{out}/typed").count() == 2
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_rating_reader_format_and_header_options(spark):
+    lines = spark.createDataFrame(
+        [(0, "cinema-10m", "ratings.csv", "userId,movieId,rating,timestamp"),
+         (1, "cinema-10m", "ratings.csv", "1,2,3.5,17"),
+         (2, "cinema-10m", "ratings.dat", "3::4::5::18")],
+        "line_id bigint, dataset string, file string, line string")
+    with pytest.raises(BadLineError):
+        T.read_rating_dataset(lines, "cinema-10m")
+    assert T.read_rating_dataset(lines, "cinema-10m", header=True).count() == 1
+    assert T.read_rating_dataset(lines, "cinema-10m", file_format="dat").first().item_id == 4

@@ -33,12 +33,18 @@ def holdout_split(bucket: Column) -> Column:
     return F.when(bucket < 7, F.lit("train")).otherwise(F.lit("test"))
 
 
-def three_way_split(bucket: Column) -> Column:
-    """Train below 6, validation 6 and 7, test 9; bucket 8 is deliberately unused."""
+def three_way_split(bucket: Column, test_from: int = 9) -> Column:
+    """Train below 6, validation 6 and 7, test from ``test_from`` on.
+
+    With the default 9, bucket 8 is deliberately left 'unused' (the search's own
+    rule); ``test_from=8`` gives a 60/20/20 split with nothing unused.
+    """
+    if test_from not in (8, 9):
+        raise ValueError("test_from must be 8 or 9")
     return (F.when(bucket < 6, F.lit("train"))
             .when(bucket <= 7, F.lit("validation"))
-            .when(bucket == 8, F.lit("unused"))
-            .otherwise(F.lit("test")))
+            .when(bucket >= test_from, F.lit("test"))
+            .otherwise(F.lit("unused")))
 
 
 def keyed_unit(key: Column, seed: int = 11) -> Column:

@@ -44,11 +44,12 @@ def label_holdout(ratings: DataFrame) -> DataFrame:
                                   holdout_split(b).alias("split"))
 
 
-def label_three_way(ratings: DataFrame) -> DataFrame:
-    """Usable ratings labelled 'train', 'validation', 'test' or 'unused' (bucket 8)."""
+def label_three_way(ratings: DataFrame, test_from: int = 9) -> DataFrame:
+    """Usable ratings labelled 'train', 'validation', 'test' or 'unused' (bucket 8,
+    unless ``test_from=8``)."""
     b = ts_bucket(F.col("ts"))
     return usable(ratings).select(*RATING_COLUMNS, b.alias("bucket"),
-                                  three_way_split(b).alias("split"))
+                                  three_way_split(b, test_from).alias("split"))
 
 
 def _count_if(cond: Column) -> Column:

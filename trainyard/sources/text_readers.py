@@ -47,13 +47,23 @@ def validate_rating_lines(lines: DataFrame) -> DataFrame:
                     F.col("p.reason").alias("reason"))
 
 
-def read_rating_dataset(lines: DataFrame, dataset: str) -> DataFrame:
+def read_rating_dataset(lines: DataFrame, dataset: str, file_format: str = "auto",
+                        header: bool = False) -> DataFrame:
     """Typed ratings of one dataset from its chosen file; any bad line fails the read.
 
+    ``file_format`` 'auto' picks ``ratings.dat`` ('::') when the dataset name
+    contains '1m' and ``ratings.csv`` (',') otherwise; 'dat' or 'csv' force one.
+    ``header=True`` skips the file's first line (lowest line_id).
     Columns: line_id, user_id INT, item_id INT, rating, ts, bucket.
     """
-    file = "ratings.dat" if "1m" in dataset else "ratings.csv"
+    if file_format not in ("auto", "dat", "csv"):
+        raise ValueError("file_format must be 'auto', 'dat' or 'csv'")
+    use_dat = "1m" in dataset if file_format == "auto" else file_format == "dat"
+    file = "ratings.dat" if use_dat else "ratings.csv"
     mine = lines.where((F.col("dataset") == dataset) & (F.col("file") == file))
+    if header:
+        first = mine.agg(F.min("line_id").alias("m")).first()["m"]
+        mine = mine.where(F.col("line_id") != first) if first is not None else mine
     parsed = mine.select("line_id", parse_rating_line(F.col("line"), F.lit(file)).alias("p"))
     _check_strict(parsed, F.col("p.valid"), f"rating dataset {dataset!r} ({file})")
     return parsed.select("line_id", "p.user_id", "p.item_id", "p.rating", "p.ts",
