@@ -84,3 +84,14 @@ def with_keyed_split(points: DataFrame, key: str, train_weight: float = 0.6,
                      test_weight: float = 0.4, seed: int = 11) -> DataFrame:
     """Add ``split`` from the seeded hash of ``key``: stable under any repartitioning."""
     return points.withColumn("split", keyed_split(F.col(key), train_weight, test_weight, seed))
+
+
+def random_split(points: DataFrame, train_weight: float = 0.6, test_weight: float = 0.4,
+                 seed: int = 11) -> tuple[DataFrame, DataFrame]:
+    """Unkeyed seeded split for frames without an id (``DataFrame.randomSplit``).
+
+    Membership depends on partitioning and row order, so it is only repeatable
+    on the same input layout; prefer :func:`with_keyed_split` when a key exists.
+    """
+    train, test = points.randomSplit([train_weight, test_weight], seed)
+    return train, test
