@@ -8,10 +8,10 @@ the checkpoints, so no row is counted or written twice and none is lost.
 
 State lives in Spark's state store: exact distinct counts keep every distinct
 key (users, items, whole rows) in a ``dropDuplicates`` state, and the
-repeated-pair RMSE keeps one (k, Σe²) entry per (split, user, item) pair.
-Aggregates whose result is small are written whole on every micro-batch
-(``complete`` mode through ``foreachBatch``), which replaces the result
-table atomically per batch.
+repeated-pair RMSE keeps one (k, Σe²) entry per (split, user, item) pair and
+logs only the pairs each batch touches. Aggregates whose result is a handful of rows are written whole
+on every micro-batch (``complete`` mode through ``foreachBatch``), which
+replaces the result table per batch.
 """
 
 from __future__ import annotations
@@ -136,12 +136,20 @@ def stream_predictions(ratings: DataFrame, user_factors: DataFrame, item_factors
     return spark.read.parquet(path)
 
 
+PAIR_LOG_SCHEMA = "split string, user_id bigint, item_id bigint, k bigint, s double"
+
+
 def stream_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                 out_dir: str) -> DataFrame:
     """Repeated-pair RMSE per holdout split, kept up to date as ratings arrive.
 
-    The state holds one (k, Σe²) entry per (split, user, item) pair, so a repeat
-    arriving much later still reweights its pair.
+    A streaming aggregation keeps one (k, Σe²) entry per (split, user, item)
+    pair in the state store, so a repeat arriving much later still reweights
+    its pair. In update mode each micro-batch emits only the pairs it touched;
+    they are written under the batch id (replacing an earlier attempt of the
+    same batch), so a batch costs work in proportion to its own pairs. The
+    result reads that log once and takes each pair's latest entry (its largest
+    k, since counts only grow) before summing ``k·s`` and ``k²`` per split.
     """
     spark = ratings.sparkSession
     scored = _score_stream(ratings, user_factors, item_factors)
@@ -149,20 +157,24 @@ def stream_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataF
                           "item_id", F.pow(F.col("rating") - F.col("prediction"), 2).alias("e2"))
     state = pairs.groupBy("split", "user_id", "item_id").agg(
         F.count(F.lit(1)).alias("k"), F.sum("e2").alias("s"))
-    totals_path = f"{out_dir}/rmse"
+    log_path = f"{out_dir}/pair_log"
+    spark.createDataFrame([], PAIR_LOG_SCHEMA).write.mode("overwrite").parquet(
+        f"{log_path}/batch_id=-1")
 
-    def write_totals(batch: DataFrame, _batch_id: int) -> None:
-        (batch.groupBy("split").agg(F.sum("k").alias("rows"), F.count(F.lit(1)).alias("pairs"),
-                                    F.sum(F.col("k") * F.col("s")).alias("k_s"),
-                                    F.sum(F.col("k") * F.col("k")).alias("k_k"))
-         .write.mode("overwrite").parquet(totals_path))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-    q = (state.writeStream.outputMode("complete").foreachBatch(write_totals)
+    q = (state.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/rmse")
          .trigger(availableNow=True).start())
     _run(q)
+    latest = spark.read.parquet(log_path).groupBy("split", "user_id", "item_id").agg(
+        F.max("k").alias("k"), F.max_by("s", "k").alias("s"))
+    totals = latest.groupBy("split").agg(
+        F.sum("k").alias("rows"), F.count(F.lit(1)).alias("pairs"),
+        F.sum(F.col("k") * F.col("s")).alias("k_s"), F.sum(F.col("k") * F.col("k")).alias("k_k"))
     dim = spark.createDataFrame([(s,) for s in HOLDOUT_SPLITS], "split string")
-    t = dim.join(spark.read.parquet(totals_path), "split", "left")
+    t = dim.join(F.broadcast(totals), "split", "left")
     rows = F.coalesce("rows", F.lit(0))
     return t.select("split", rows.cast("bigint").alias("rows"),
                     F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
