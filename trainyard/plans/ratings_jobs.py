@@ -256,3 +256,21 @@ def als_grid_search_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = grid_search(spark, R.usable(_ratings(spark, tables_dir)))
     return grid_winner_frame(spark, res)
 
+
+
+GRID_TRACE_SCHEMA = ("grid_idx int, rank int, iterations int, reg double, validation_rmse double, "
+                     "test_rmse double, chosen boolean")
+
+
+def als_grid_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search candidate's validation and test RMSE on the typed ratings table,
+    with the chosen one marked: shows whether the validation choice holds on test.
+
+    Test scores come from the same fits (no refit); the choice rule is the search's.
+    """
+    res = grid_search(spark, R.usable(_ratings(spark, tables_dir)))
+    best = choose_best(res["candidates"]).grid_idx
+    return spark.createDataFrame(
+        [(c.grid_idx, c.rank, c.iterations, float(c.reg), c.scores.get("validation"),
+          c.scores.get("test"), c.grid_idx == best) for c in res["candidates"]],
+        GRID_TRACE_SCHEMA)
