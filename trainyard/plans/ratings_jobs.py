@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from trainyard.functions.columns import (
     HOLDOUT_SPLITS, THREE_WAY_SPLITS, holdout_split, three_way_split, ts_bucket)
 from trainyard.operators import ratings as R
-from trainyard.operators.als import choose_best, default_blocks, fit_als, search_grid
+from trainyard.operators.als import (
+    choose_best, default_blocks, default_grid, fit_als, search_grid)
+
+# Fits of the model search that run at the same time.
+SEARCH_CONCURRENCY = 6
 from trainyard.session import output_path
 from trainyard.sources.tables import read_table
 
@@ -198,9 +202,10 @@ def grid_search(spark: SparkSession, ratings: DataFrame, grid=None,
     """The 18-candidate model search on usable ``ratings`` split three ways.
 
     Returns split counts, every candidate's scores and the winner (lowest finite
-    validation RMSE, earliest on ties, not refitted). Unless given, as many fits
-    run at once as the cores can hold at the chosen block count (one at a time
-    once a single fit fills the cluster).
+    validation RMSE, earliest on ties, not refitted). Unless given, up to
+    ``SEARCH_CONCURRENCY`` fits run at once, each with ALS blocks sized to its
+    share of the cores (at least two): independent fits keep the cluster busier
+    than more blocks per fit, whose stages are short and many.
     """
     b = ts_bucket(F.col("ts"))
     labelled = ratings.select("user_id", "item_id", "rating", "ts",
@@ -210,9 +215,12 @@ def grid_search(spark: SparkSession, ratings: DataFrame, grid=None,
                            for s in THREE_WAY_SPLITS]).first().asDict()
         train = labelled.where(F.col("split") == "train")
         evaluated = labelled.where(F.col("split").isin("validation", "test"))
-        blocks = num_blocks or default_blocks(spark, c["train_rows"])
+        n_fits = len(grid or default_grid())
         if parallelism is None:
-            parallelism = max(1, min(6, spark.sparkContext.defaultParallelism // blocks))
+            parallelism = min(SEARCH_CONCURRENCY, n_fits)
+        cores = spark.sparkContext.defaultParallelism
+        blocks = num_blocks or max(2, min(default_blocks(spark, c["train_rows"]),
+                                          cores // parallelism))
         cands = search_grid(train, evaluated, "split", grid, num_blocks=blocks,
                             parallelism=parallelism)
     finally:
