@@ -139,3 +139,12 @@ def test_binned_auc_close_to_exact(spark):
     approx = {r.grp: r.auc for r in M.binned_auc(df, ["grp"]).collect()}
     for g in exact:
         assert approx[g] == pytest.approx(exact[g], rel=0.015)
+
+
+def test_point_prediction_writes_replace_earlier_output(spark, sf0001, tmp_path):
+    from trainyard.plans import linear_jobs as LJ
+    out = str(tmp_path / "preds")
+    first = sorted(tuple(r) for r in LJ.write_predictions(spark, sf0001, out).collect())
+    again = sorted(tuple(r) for r in LJ.write_predictions(spark, sf0001, out).collect())
+    assert first == again
+    assert spark.read.parquet(out).count() == sum(r[1] for r in first)

@@ -115,3 +115,13 @@ def test_three_way_sixty_twenty_twenty(spark):
     df = _ratings(spark, [(1, 1, 3.0, t) for t in range(100, 110)])
     splits = [r.split for r in R.label_three_way(df, test_from=8).orderBy("ts").collect()]
     assert splits.count("test") == 2 and "unused" not in splits
+
+
+def test_prediction_writes_replace_earlier_output(spark, sf0001, tmp_path):
+    out = str(tmp_path / "preds")
+    first = {r.split: (r.rows_written, r.pairs)
+             for r in J.write_rating_predictions(spark, sf0001, out).collect()}
+    again = {r.split: (r.rows_written, r.pairs)
+             for r in J.write_rating_predictions(spark, sf0001, out).collect()}
+    assert first == again and sum(v[0] for v in first.values()) == \
+        J.predict_given_factors(spark, sf0001).count()
