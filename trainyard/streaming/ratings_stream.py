@@ -16,6 +16,8 @@ replaces the result table per batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,22 +45,45 @@ def _overwrite_sink(path: str):
     return write
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None):
+    """Use ``partitions`` shuffle partitions for queries started inside the block.
+
+    A streaming query fixes its number of state partitions when it first starts
+    (later restarts read it from the checkpoint); the session setting is put back
+    afterwards.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _complete_to_table(agg: DataFrame, out_dir: str, name: str) -> str:
+def _complete_to_table(agg: DataFrame, out_dir: str, name: str,
+                       state_partitions: int | None = None) -> str:
     path = f"{out_dir}/{name}"
-    q = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(path))
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-         .trigger(availableNow=True).start())
+    with _state_partitions(agg.sparkSession, state_partitions):
+        q = (agg.writeStream.outputMode("complete").foreachBatch(_overwrite_sink(path))
+             .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+             .trigger(availableNow=True).start())
     _run(q)
     return path
 
 
-def stream_profile(ratings: DataFrame, out_dir: str) -> DataFrame:
+def stream_profile(ratings: DataFrame, out_dir: str, state_partitions: int | None = None
+                   ) -> DataFrame:
     """Usable rows, exact distinct users and items, unusable rows, out-of-range
     values and exact copies, maintained across micro-batches."""
     spark = ratings.sparkSession
@@ -75,8 +100,8 @@ def stream_profile(ratings: DataFrame, out_dir: str) -> DataFrame:
         F.struct(F.lit("row").alias("kind"), row_key.alias("key")))).alias("f")).select("f.*")
     distinct = keys.dropDuplicates(["kind", "key"]).groupBy("kind").agg(
         F.count(F.lit(1)).alias("n"))
-    counts_path = _complete_to_table(counts, out_dir, "counts")
-    distinct_path = _complete_to_table(distinct, out_dir, "distinct")
+    counts_path = _complete_to_table(counts, out_dir, "counts", state_partitions)
+    distinct_path = _complete_to_table(distinct, out_dir, "distinct", state_partitions)
     c = spark.read.parquet(counts_path)
     d = spark.read.parquet(distinct_path).groupBy().pivot("kind", ["user", "item", "row"]).agg(
         F.first("n"))
@@ -90,7 +115,8 @@ def stream_profile(ratings: DataFrame, out_dir: str) -> DataFrame:
         (F.col("num_ratings") - F.coalesce("row", F.lit(0))).cast("bigint").alias("exact_copies"))
 
 
-def stream_split_sizes(ratings: DataFrame, out_dir: str) -> DataFrame:
+def stream_split_sizes(ratings: DataFrame, out_dir: str, state_partitions: int | None = None
+                       ) -> DataFrame:
     """Rows per holdout and three-way split (plus unusable rows) as ratings arrive."""
     spark = ratings.sparkSession
     ok = usable_rating(F.col("rating"), F.col("ts"))
@@ -101,7 +127,7 @@ def stream_split_sizes(ratings: DataFrame, out_dir: str) -> DataFrame:
         F.struct(F.lit("holdout").alias("scheme"), hold.alias("split")),
         F.struct(F.lit("three_way").alias("scheme"), three.alias("split")))).alias("t")).select("t.*")
     agg = tagged.groupBy("scheme", "split").agg(F.count(F.lit(1)).alias("rows"))
-    path = _complete_to_table(agg, out_dir, "split_sizes")
+    path = _complete_to_table(agg, out_dir, "split_sizes", state_partitions)
     labels = ([("holdout", s) for s in HOLDOUT_SPLITS + ("unusable",)]
               + [("three_way", s) for s in THREE_WAY_SPLITS + ("unusable",)])
     dim = spark.createDataFrame(labels, "scheme string, split string")
@@ -140,7 +166,7 @@ PAIR_LOG_SCHEMA = "split string, user_id bigint, item_id bigint, k bigint, s dou
 
 
 def stream_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-                out_dir: str) -> DataFrame:
+                out_dir: str, state_partitions: int | None = None) -> DataFrame:
     """Repeated-pair RMSE per holdout split, kept up to date as ratings arrive.
 
     A streaming aggregation keeps one (k, Σe²) entry per (split, user, item)
@@ -164,9 +190,10 @@ def stream_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataF
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
 
-    q = (state.writeStream.outputMode("update").foreachBatch(write_batch)
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/rmse")
-         .trigger(availableNow=True).start())
+    with _state_partitions(spark, state_partitions):
+        q = (state.writeStream.outputMode("update").foreachBatch(write_batch)
+             .option("checkpointLocation", f"{out_dir}/_checkpoints/rmse")
+             .trigger(availableNow=True).start())
     _run(q)
     latest = spark.read.parquet(log_path).groupBy("split", "user_id", "item_id").agg(
         F.max("k").alias("k"), F.max_by("s", "k").alias("s"))
