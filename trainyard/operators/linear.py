@@ -37,6 +37,8 @@ HINGE = "hinge"
 
 @dataclass
 class LinearFit:
+    """Weights after gradient descent, the number of steps taken and the rows used."""
+
     weights: np.ndarray
     steps: int
     rows: int

@@ -235,6 +235,7 @@ GRID_SEARCH_SCHEMA = ("train_rows bigint, validation_rows bigint, test_rows bigi
 
 
 def grid_scores_frame(spark: SparkSession, cands) -> DataFrame:
+    """One row per candidate with its validation RMSE, in grid order."""
     return spark.createDataFrame(
         [(c.grid_idx, c.rank, c.iterations, float(c.reg), c.scores.get("validation"))
          for c in cands], GRID_SCORES_SCHEMA)
@@ -242,6 +243,7 @@ def grid_scores_frame(spark: SparkSession, cands) -> DataFrame:
 
 def grid_winner_frame(spark: SparkSession, result: dict, extra: dict | None = None,
                       schema: str = GRID_SEARCH_SCHEMA) -> DataFrame:
+    """One row: split counts and the chosen candidate's parameters and scores."""
     best = choose_best(result["candidates"])
     c = result["counts"]
     row = dict(extra or {})

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 @dataclass
 class IngestResult:
+    """Where an ingest wrote its typed table and quarantine, and both read back."""
+
     typed_path: str
     quarantine_path: str
     typed: DataFrame
@@ -43,4 +45,5 @@ def write_split(classified: DataFrame, valid: Column, typed_cols: list, quaranti
 
 
 def count_by_dataset(df: DataFrame, name: str) -> DataFrame:
+    """Rows per dataset, in a column called ``name``."""
     return df.groupBy("dataset").agg(F.count(F.lit(1)).cast("bigint").alias(name))

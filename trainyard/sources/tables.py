@@ -22,6 +22,7 @@ TABLE_COLUMNS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

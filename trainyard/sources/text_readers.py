@@ -42,6 +42,8 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def validate_rating_lines(lines: DataFrame) -> DataFrame:
+    """Every rating line: chosen by its dataset's reader or not, valid under its own
+    file's separator or not, and a short reason when not."""
     c = classify_rating_lines(lines)
     return c.select("line_id", "dataset", "file", "chosen", F.col("p.valid").alias("valid"),
                     F.col("p.reason").alias("reason"))
@@ -103,10 +105,12 @@ def rating_lines_profile(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ dense points
 
 def classify_point_lines(lines: DataFrame) -> DataFrame:
+    """Every dense text line with its parse in struct column ``p``."""
     return parse_dense_lines(lines.select("line_id", "dataset", "line"))
 
 
 def validate_point_lines(lines: DataFrame) -> DataFrame:
+    """Every dense text line: valid or not, its feature count, and a short reason."""
     c = classify_point_lines(lines)
     return c.select("line_id", "dataset", F.col("p.valid").alias("valid"),
                     F.col("p.num_features").alias("num_features"), F.col("p.reason").alias("reason"))
@@ -147,10 +151,13 @@ def point_lines_profile(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ LIBSVM
 
 def classify_libsvm_lines(lines: DataFrame) -> DataFrame:
+    """Every LIBSVM line with its parse in struct column ``p``."""
     return parse_libsvm_lines(lines.select("line_id", "dataset", "line"))
 
 
 def validate_libsvm_lines(lines: DataFrame) -> DataFrame:
+    """Every LIBSVM line: skipped, valid or invalid, with its largest one-based index
+    and pair count when valid."""
     c = classify_libsvm_lines(lines)
     return c.select("line_id", "dataset", F.col("p.status").alias("status"),
                     F.col("p.max_index").alias("max_index"), F.col("p.nnz").alias("nnz"))

@@ -53,6 +53,7 @@ def chosen_rating_file(dataset: Column) -> Column:
 
 
 def rating_separator(file: Column) -> Column:
+    """'::' for ratings.dat, ',' for any other file."""
     return F.when(file == RATINGS_DAT, F.lit("::")).otherwise(F.lit(","))
 
 
