@@ -97,3 +97,39 @@ def test_dense_rules_match_model(spark):
     got = {r.line_id: r.valid for r in T.validate_point_lines(df).collect()}
     bad = [(lines[i], got[i]) for i in range(len(lines)) if got[i] != dense_ok(lines[i])]
     assert not bad, bad[:5]
+
+
+def libsvm_status(line: str) -> str:
+    text = java_trim(line)
+    if text == "" or text.startswith("#"):
+        return "skipped"
+    tokens = [t for t in java_split(text, " ") if t != ""]
+    if not is_double(tokens[0]):
+        return "invalid"
+    prev = 0
+    for tok in tokens[1:]:
+        parts = java_split(tok, ":")
+        if len(parts) < 2 or not is_int(parts[0], 32) or not is_double(parts[1]):
+            return "invalid"
+        idx = int(parts[0])
+        if idx < 1 or idx <= prev:
+            return "invalid"
+        prev = idx
+    return "valid"
+
+
+def test_libsvm_rules_match_model(spark):
+    rng = random.Random(22)
+    pairs = ["1:2", "2:0.5", "3:1e2", "3:", ":5", "0:1", "2:1:9", "4:NaN", "x:1", "2::1", "7:-1",
+             "2147483648:1", "5: 1", "#"]
+    lines = []
+    for _ in range(1500):
+        body = rng.choice(["", " ", "  "]).join(rng.choice(pairs) for _ in range(rng.randint(0, 4)))
+        lines.append(rng.choice(["", " ", "\t"]) + rng.choice(["1", "0", "-1", "+1", "x", "#c"])
+                     + rng.choice([" ", "  "]) + body + rng.choice(["", " ", "\r", " # note"]))
+    lines += ["", "   ", "# header", "1", "1 ", "0 1:1 1:2"]
+    df = spark.createDataFrame([(i, "s", s) for i, s in enumerate(lines)],
+                               "line_id bigint, dataset string, line string")
+    got = {r.line_id: r.status for r in T.validate_libsvm_lines(df).collect()}
+    bad = [(lines[i], got[i]) for i in range(len(lines)) if got[i] != libsvm_status(lines[i])]
+    assert not bad, bad[:5]
