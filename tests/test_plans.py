@@ -53,3 +53,24 @@ def test_als_recovers_planted_matrix(spark):
                        ["train", "test"])
     rmse = {r.split: (r.k_s / r.k_k) ** 0.5 for r in t.collect()}
     assert rmse["train"] < 0.1 and rmse["test"] < 0.5
+
+
+def test_model_search_picks_lowest_validation(spark):
+    from trainyard.plans import ratings_jobs as RJ
+
+    rng = np.random.default_rng(1)
+    u, v = rng.normal(size=(30, 2)), rng.normal(size=(25, 2))
+    rows = [(int(i), int(j), float(u[i] @ v[j] + 3), int(rng.integers(0, 10**9)))
+            for i in range(30) for j in range(25) if rng.random() < 0.8]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint")
+    grid = [(2, 8, 0.01), (2, 8, 5.0), (1, 4, 0.01)]
+    res = RJ.grid_search(spark, df, grid, parallelism=2, num_blocks=2)
+    cands = res["candidates"]
+    assert [c.grid_idx for c in cands] == [0, 1, 2]
+    scores = [c.scores["validation"] for c in cands]
+    frame = RJ.grid_winner_frame(spark, res).first()
+    best = min(range(3), key=lambda i: scores[i])
+    assert (frame.rank, frame.iterations, frame.reg) == grid[best]
+    assert frame.validation_rmse == scores[best] and frame.test_rmse == cands[best].scores["test"]
+    counts = res["counts"]
+    assert sum(counts.values()) == len(rows)
