@@ -11,14 +11,36 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (one bounded count)."""
+    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
 
-    The row count is one cheap action (Parquet answers it from footers when the
-    plan is a plain scan). Above the bound the frame is returned unchanged, and
-    the planner falls back to a shuffle join.
+
+def hot_key_join(rows: DataFrame, side: DataFrame, key: str, how: str = "inner",
+                 hot_share: float = 0.1) -> DataFrame:
+    """Join ``rows`` to a side too large to broadcast, splitting out hot keys.
+
+    A key holding more than ``hot_share`` of one partition's fair share of
+    ``rows`` is hot. There are at most ``partitions / hot_share`` such keys, so
+    their side rows are broadcast and joined map-side; all other keys take the
+    ordinary shuffle join. One extra aggregate over ``rows`` finds the hot keys.
+    ``side`` must hold at most one row per key.
     """
-    if max_rows <= 0:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
+        threshold = max(1.0, total / partitions * hot_share)
+        # fewer than partitions / hot_share keys can exceed the threshold
+        keys = [r[0] for r in counts.where(F.col("_n") > threshold).select(key).collect()]
+    finally:
+        counts.unpersist()
+    if not keys:
+        return rows.join(side, key, how)
+    key_type = rows.schema[key].dataType
+    hot = F.broadcast(spark.createDataFrame([(k,) for k in keys], f"{key} {key_type.simpleString()}"))
+    hot_side = F.broadcast(side.join(hot, key, "left_semi"))
+    hot_rows = rows.join(hot, key, "left_semi").join(hot_side, key, how)
+    cold_rows = rows.join(hot, key, "left_anti").join(side, key, how)
+    return hot_rows.unionByName(cold_rows)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trainyard.functions.columns import (
     HOLDOUT_SPLITS, THREE_WAY_SPLITS, array_dot, holdout_split, stack_rows, three_way_split,
     ts_bucket, usable_rating)
-from trainyard.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_side
+from trainyard.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, hot_key_join
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
@@ -133,11 +133,13 @@ def pair_repeats(ratings: DataFrame, guest_user: int = 0) -> DataFrame:
                 F.col("rows").cast("bigint"), F.col("guest_pairs").cast("bigint")))
 
 
-def _factor_side(factors: DataFrame, id_name: str, vec_name: str,
-                 broadcast_rows: int) -> DataFrame:
+def _join_factors(rows: DataFrame, factors: DataFrame, id_name: str, vec_name: str, how: str,
+                  broadcast_rows: int) -> DataFrame:
     side = factors.select(F.col("id").cast("bigint").alias(id_name),
                           F.col("features").alias(vec_name))
-    return bounded_side(side, broadcast_rows)
+    if fits_broadcast(side, broadcast_rows):
+        return rows.join(F.broadcast(side), id_name, how)
+    return hot_key_join(rows, side, id_name, how)
 
 
 def attach_factors(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
@@ -146,11 +148,12 @@ def attach_factors(rows: DataFrame, user_factors: DataFrame, item_factors: DataF
     """Join user vectors ``u`` and item vectors ``v`` onto rows keyed by user_id, item_id.
 
     Factor tables grow with the data, so they are broadcast only under a checked
-    row bound; otherwise the joins shuffle and adaptive execution splits skewed keys.
+    row bound. Above it the join shuffles, and keys holding an outsized share of
+    the rows (a shared guest account, the most rated title) are split out and
+    joined against a broadcast of just their factor rows.
     """
-    users = _factor_side(user_factors, "user_id", "u", broadcast_rows)
-    items = _factor_side(item_factors, "item_id", "v", broadcast_rows)
-    return rows.join(users, "user_id", how).join(items, "item_id", how)
+    joined = _join_factors(rows, user_factors, "user_id", "u", how, broadcast_rows)
+    return _join_factors(joined, item_factors, "item_id", "v", how, broadcast_rows)
 
 
 def predict(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
