@@ -1,4 +1,5 @@
-"""Join helpers that broadcast only sides whose size has been checked."""
+"""Join helpers: broadcast only sides whose size has been checked, and split hot
+keys out of shuffle joins."""
 
 from __future__ import annotations
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 # A factor row is an id plus a short float array (~64 bytes in memory for rank 8).
 # Two million rows keep a broadcast under ~150 MB per executor; larger sides go
-# through a shuffle join, where adaptive execution splits skewed partitions.
+# through a shuffle join with their hot keys split out (hot_key_join).
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
