@@ -74,3 +74,13 @@ def test_model_search_picks_lowest_validation(spark):
     assert frame.validation_rmse == scores[best] and frame.test_rmse == cands[best].scores["test"]
     counts = res["counts"]
     assert sum(counts.values()) == len(rows)
+
+
+def test_unkeyed_split_is_disjoint_and_whole(spark):
+    from trainyard.operators.points import random_split
+
+    df = spark.range(1000)
+    train, test = random_split(df, 0.6, 0.4, seed=11)
+    a = {r.id for r in train.collect()}
+    b = {r.id for r in test.collect()}
+    assert not (a & b) and len(a | b) == 1000 and 500 < len(a) < 700
