@@ -70,3 +70,23 @@ def test_multinomial_matches_newton(spark, data_root, sf):
     for r in rows:
         got[r.class_id - 1, r.feature_idx] = r.weight
     assert got == pytest.approx(exact, rel=1e-3, abs=1e-6)
+
+
+def test_report_accuracy_matches_exact_minimiser(spark, sf001):
+    import hashlib
+
+    pts = spark.read.parquet(os.path.join(sf001, "dense_points.parquet"))
+    usable, _ = P.usable_dense(pts, "grade_bands")
+    rows = usable.select("point_id", "label", "features").collect()
+
+    def is_train(pid):
+        return int(hashlib.md5(f"11:{pid}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.6
+
+    train = [r for r in rows if is_train(r.point_id)]
+    test = [r for r in rows if not is_train(r.point_id)]
+    w = _newton_softmax(np.array([r.features for r in train]), np.array([r.label for r in train]), 4)
+    m = np.hstack([np.zeros((len(test), 1)), np.array([r.features for r in test]) @ w.T])
+    exact_acc = float(np.mean(np.argmax(m, axis=1) == np.array([r.label for r in test])))
+    rep = TR.logistic_report_points(spark, sf001).first()
+    assert (rep.train_rows, rep.test_rows) == (len(train), len(test))
+    assert rep.accuracy == pytest.approx(exact_acc, abs=0.02)
