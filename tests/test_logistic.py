@@ -90,3 +90,30 @@ def test_report_accuracy_matches_exact_minimiser(spark, sf001):
     rep = TR.logistic_report_points(spark, sf001).first()
     assert (rep.train_rows, rep.test_rows) == (len(train), len(test))
     assert rep.accuracy == pytest.approx(exact_acc, abs=0.02)
+
+
+def test_text_report_accuracy_matches_exact_minimiser(spark, sf001):
+    import hashlib
+
+    from trainyard.sources import text_readers as T
+
+    lines = spark.read.parquet(os.path.join(sf001, "libsvm_lines.parquet"))
+    pts = T.read_libsvm(lines, "tiny_bin").collect()
+    d = pts[0].num_features
+
+    def dense(r):
+        x = np.zeros(d)
+        x[list(r.indices)] = r.values
+        return x
+
+    def is_train(line_id):
+        return int(hashlib.md5(f"11:{line_id}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.6
+
+    train = [r for r in pts if is_train(r.line_id)]
+    test = [r for r in pts if not is_train(r.line_id)]
+    w = _newton_softmax(np.array([dense(r) for r in train]), np.array([r.label for r in train]), 2)
+    margins = np.array([dense(r) for r in test]) @ w[0]
+    exact_acc = float(np.mean((margins > 0).astype(float) == np.array([r.label for r in test])))
+    rep = TR.logistic_regression_report(spark, sf001).first()
+    assert (rep.train_rows, rep.test_rows) == (len(train), len(test))
+    assert rep.accuracy == pytest.approx(exact_acc, abs=0.02)
