@@ -4,6 +4,8 @@ low-rank matrix."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,47 @@ def test_unkeyed_split_is_disjoint_and_whole(spark):
     a = {r.id for r in train.collect()}
     b = {r.id for r in test.collect()}
     assert not (a & b) and len(a | b) == 1000 and 500 < len(a) < 700
+
+
+def test_als_report_close_to_numpy_als(spark, sf0001):
+    from trainyard.operators import ratings as R
+    from trainyard.plans import ratings_jobs as RJ
+
+    usable = R.usable(spark.read.parquet(f"{sf0001}/ratings.parquet"))
+    rows = usable.select("user_id", "item_id", "rating", "ts").collect()
+    train = [r for r in rows if int(math.fmod(r.ts, 10)) < 7]
+    test = [r for r in rows if int(math.fmod(r.ts, 10)) >= 7]
+    users = sorted({r.user_id for r in train})
+    items = sorted({r.item_id for r in train})
+    ui, ii = {u: k for k, u in enumerate(users)}, {v: k for k, v in enumerate(items)}
+    rank, lam = 8, 0.1
+    rng = np.random.default_rng(3)
+    uf = rng.normal(size=(len(users), rank))
+    vf = rng.normal(size=(len(items), rank))
+    by_user = [[] for _ in users]
+    by_item = [[] for _ in items]
+    for r in train:
+        by_user[ui[r.user_id]].append((ii[r.item_id], r.rating))
+        by_item[ii[r.item_id]].append((ui[r.user_id], r.rating))
+
+    def solve(fixed, groups):
+        out = np.zeros((len(groups), rank))
+        for k, obs in enumerate(groups):
+            idx = np.array([o[0] for o in obs])
+            y = np.array([o[1] for o in obs])
+            a = fixed[idx]
+            out[k] = np.linalg.solve(a.T @ a + lam * len(obs) * np.eye(rank), a.T @ y)
+        return out
+
+    for _ in range(10):
+        vf = solve(uf, by_item)
+        uf = solve(vf, by_user)
+    pairs = {}
+    for r in test:
+        if r.user_id in ui and r.item_id in ii:
+            p = uf[ui[r.user_id]] @ vf[ii[r.item_id]]
+            k, s = pairs.get((r.user_id, r.item_id), (0, 0.0))
+            pairs[(r.user_id, r.item_id)] = (k + 1, s + (r.rating - p) ** 2)
+    exact = math.sqrt(sum(k * s for k, s in pairs.values()) / sum(k * k for k, _ in pairs.values()))
+    ours = RJ.als_holdout_report(spark, usable)["counts"]["rmse"]
+    assert ours == pytest.approx(exact, rel=0.03)
