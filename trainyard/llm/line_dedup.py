@@ -1,9 +1,10 @@
 """Removal of lines that repeat an earlier line, exactly or but for a few edits.
 
-Two lines within k edits, one of them cut into k + 1 segments, share a segment at nearly the
-same place. Each line is indexed under the hashes of its segments and probes for those that
-lines of nearby lengths may hold. Pairs that meet are compared by a banded bit-parallel edit
-distance. Everything is a DataFrame expression.
+Two lines within k edits, each cut into k + 1 segments of one size, share a segment: the first
+at the start, the last at the end, the others at nearly the same place. Each line is listed
+under the hashes of its segments and of the substrings where another line's segment may have
+moved. Pairs that meet are compared by a banded bit-parallel edit distance. Everything is a
+DataFrame expression.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard.functions.joins import fits_broadcast
 from trainyard.session import output_path
 from trainyard.sources.tables import read_table
 
@@ -21,41 +23,36 @@ MAX_EDITS = 2
 MIN_CHARS = 30
 
 
-def _segment(length: Column, segments: int, i: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``i`` of a line; the last ones take the remainder."""
-    size, longer = F.floor(length / segments).cast("int"), (length % segments).cast("int")
-    shorter = F.lit(segments) - longer
-    return (size * i + F.greatest(F.lit(i) - shorter, F.lit(0)),
-            size + F.when(F.lit(i) >= shorter, 1).otherwise(0))
+# Lines whose lengths fall into one step have segments of one size.
+LENGTH_STEP = 8
 
 
-def _piece(line: Column, i: int, length: Column, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.substring(line, start + 1, size), F.lit(i), length)
+def _layout(max_edits: int) -> list[tuple[int, int]]:
+    """(segment, move) of the substrings that a line is listed under.
 
-
-def index_keys(line: Column, max_edits: int) -> Column:
-    """Hashes of the line's own segments, each with its number and the line's length."""
-    length = F.length(line)
-    return F.array(*[_piece(line, i, length, *_segment(length, max_edits + 1, i))
-                     for i in range(max_edits + 1)])
+    If only segment i of max_edits + 1 is untouched, each other one has taken one edit, so i
+    edits at most have moved it. The first and the last are tied to their ends.
+    """
+    return [(i, move) for i in range(max_edits + 1)
+            for move in (range(-i, i + 1) if i < max_edits else (0,))]
 
 
-def probe_keys(line: Column, max_edits: int) -> Column:
-    """Hashes of the substrings that can equal a segment of a line as long or shorter.
+def segment_keys(line: Column, max_edits: int) -> Column:
+    """Hashes of the substrings of ``_layout``; of two lines that share one, one did not move.
 
-    With ``shorter`` characters less, segment i can have moved by at most i edits seen from
-    the left, and by at most ``max_edits - i`` seen from the right; the moves allowed by both
-    suffice.
+    Lines just above a step are also listed with the segment size of the step below, where
+    lines a few edits shorter are.
     """
-    length, keys = F.length(line), []
-    for shorter in range(max_edits + 1):
-        other = length - shorter
-        for i in range(max_edits + 1):
-            start, size = _segment(other, max_edits + 1, i)
-            low = max(-i, shorter - (max_edits - i))
-            high = min(i, shorter + (max_edits - i))
-            keys += [_piece(line, i, other, start + move, size) for move in range(low, high + 1)]
-    return F.array(*keys)
+    length = F.length(line)
+
+    def keys(step: Column) -> Column:
+        size = F.floor(step * LENGTH_STEP / (max_edits + 1)).cast("int")
+        return F.array(*[F.xxhash64(F.substring(
+            line, (size * i + move if i < max_edits or i == 0 else length - size) + 1, size), F.lit(i), step)
+            for i, move in _layout(max_edits)])
+
+    step = F.floor(length / LENGTH_STEP).cast("int")
+    return F.when(length % LENGTH_STEP < max_edits, F.concat(keys(step), keys(step - 1))).otherwise(keys(step))
 
 
 def letter_parities(letters: Column) -> Column:
@@ -128,30 +125,40 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
              .select(F.struct("_id", "_text_hash", "_at").alias("_place"), "_line",
                      F.xxhash64("_line").alias("_hash"), F.xxhash64(F.lit(1), "_line").alias("_check")))
 
-    # One row for each distinct line, with its first place.
-    (lines.groupBy("_hash", "_check").agg(F.min("_place").alias("first"), F.any_value("_line").alias("line"))
-     .withColumn("parities", letter_parities(F.split("line", ""))).write.parquet(work_dir))
-    distinct = spark.read.parquet(work_dir)
-
-    named = distinct.select("_hash", "_check", "parities", "line", F.length("line").alias("length"))
-    own = named.select("_hash", "_check", "parities", F.explode(index_keys(F.col("line"), max_edits)).alias("key"))
-    asked = named.select(*[F.col(c).alias(f"{c}2") for c in ("_hash", "_check", "parities")],
-                         F.explode(F.array_distinct(probe_keys(F.col("line"), max_edits))).alias("key"))
-    alike = F.bit_count(F.col("parities").bitwiseXOR(F.col("parities2"))) <= 2 * max_edits
-    pairs = (own.join(asked, (own["key"] == asked["key"]) & alike & (F.col("_hash") != F.col("_hash2")))
-             .select("_hash", "_check", "_hash2", "_check2").distinct())
-    one = distinct.select("_hash", "_check", F.col("first").alias("a_first"), F.col("line").alias("a"))
-    two = distinct.select(F.col("_hash").alias("_hash2"), F.col("_check").alias("_check2"),
-                          F.col("first").alias("b_first"), F.col("line").alias("b"))
-    close = (pairs.join(one, ["_hash", "_check"]).join(two, ["_hash2", "_check2"])
-             .where(banded_distance(F.split("a", ""), F.split("b", ""), max_edits) <= max_edits))
-    later = F.col("a_first") > F.col("b_first")
-    repeats = close.select(F.when(later, F.col("_hash")).otherwise(F.col("_hash2")).alias("_hash"),
-                           F.when(later, F.col("_check")).otherwise(F.col("_check2")).alias("_check"),
-                           F.lit(True).alias("near")).distinct()
-
-    known = distinct.select("_hash", "_check", "first").join(repeats, ["_hash", "_check"], "left")
-    removed = (lines.drop("_line").join(known, ["_hash", "_check"])
+    # One row for each distinct line: its first place, and the substrings it is listed under.
+    known = lines.withColumn("keys", segment_keys(F.col("_line"), max_edits)).withColumn(
+        "parities", letter_parities(F.split("_line", ""))).groupBy("_hash").agg(
+        F.any_value("parities").alias("parities"), F.any_value("keys").alias("keys"))
+    listed = known.select("_hash", "parities", F.posexplode("keys").alias("at", "key"))
+    moved = [bool(move) for _, move in _layout(max_edits)]
+    still = lambda at: ~F.get(F.array(*map(F.lit, moved)), F.col(at) % len(moved))
+    one, two = listed.alias("one"), listed.alias("two")
+    alike = F.bit_count(F.col("one.parities").bitwiseXOR(F.col("two.parities"))) <= 2 * max_edits
+    (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one._hash") < F.col("two._hash"))
+              & (still("one.at") | still("two.at")) & alike)
+     .select(F.col("one._hash").alias("a"), F.col("two._hash").alias("b")).distinct()
+     .write.parquet(f"{work_dir}/pairs"))
+    pairs = spark.read.parquet(f"{work_dir}/pairs")
+
+    # The lines of those pairs, with their first places.
+    met = pairs.select(F.explode(F.array("a", "b")).alias("_hash")).distinct()
+    if fits_broadcast(met):
+        met = F.broadcast(met)
+    (lines.join(met, "_hash").groupBy("_hash").agg(F.min("_place").alias("first"), F.any_value("_line").alias("line"))
+     .write.parquet(f"{work_dir}/lines"))
+    texts = spark.read.parquet(f"{work_dir}/lines")
+    named = lambda name: texts.select(F.col("_hash").alias(name), F.struct("first", "line").alias(f"{name}_line"))
+    letters = lambda name: F.split(f"{name}_line.line", "")
+    near = (F.abs(F.length("a_line.line") - F.length("b_line.line")) <= max_edits)
+    close = (pairs.join(named("a"), "a").join(named("b"), "b").where(near)
+             .where(banded_distance(letters("a"), letters("b"), max_edits) <= max_edits))
+    repeats = close.select(F.when(F.col("a_line.first") > F.col("b_line.first"), F.col("a"))
+                           .otherwise(F.col("b")).alias("_hash"), F.lit(True).alias("near")).distinct()
+
+    places = lines.drop("_line")
+    firsts = (places.groupBy("_hash", "_check").agg(F.min("_place").alias("first"), F.count("*").alias("times"))
+              .join(repeats, "_hash", "left").where("near or times > 1"))
+    removed = (places.join(firsts, ["_hash", "_check"])
                .where(F.col("near").isNotNull() | (F.col("_place") != F.col("first")))
                .groupBy("_place._id", "_place._text_hash").agg(F.collect_set("_place._at").alias("_gone")))
     joined = docs.select("*", key[1]).join(
