@@ -10,6 +10,7 @@ DataFrame expression.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,8 +65,39 @@ def letter_parities(letters: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _shared_start(a: Column, b: Column) -> Column:
+    """How many letters two strings have in common at their start, by halving steps."""
+    steps = F.array(*[F.lit(1 << i) for i in range(20, -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (F.length(a) >= n + step) & (F.substring(a, n + 1, step) == F.substring(b, n + 1, step)),
+        n + step).otherwise(n))
+
+
+def line_distance(a: Column, b: Column, max_edits: int) -> Column:
+    """Edit distance of two strings if at most ``max_edits``, else a larger number.
+
+    What both have in common at either end is cut off before the rest is compared.
+    """
+    cut = lambda s: _let(_shared_start(s["a"], s["b"]), lambda n: F.struct(
+        F.reverse(F.substring(s["a"], n + 1, F.length(s["a"]))).alias("a"),
+        F.reverse(F.substring(s["b"], n + 1, F.length(s["b"]))).alias("b")))
+    compare = lambda s: F.when(
+        (F.length(s["a"]) == 0) | (F.length(s["b"]) == 0)
+        | (F.abs(F.length(s["a"]) - F.length(s["b"])) > max_edits),
+        F.greatest(F.length(s["a"]), F.length(s["b"])).cast("long") + F.when(
+            F.least(F.length(s["a"]), F.length(s["b"])) > 0, max_edits).otherwise(0)).otherwise(
+        _let(F.struct(F.split(s["a"], "").alias("a"), F.split(s["b"], "").alias("b")),
+             lambda letters: banded_distance(letters["a"], letters["b"], max_edits)))
+    return _let(_let(_let(F.struct(a.alias("a"), b.alias("b")), cut), cut), compare)
+
+
 def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
-    """Edit distance of two arrays of letters if at most ``max_edits``, else a larger number.
+    """Edit distance of two columns with arrays of letters if at most ``max_edits``, else a larger number.
 
     The lengths must differ by at most ``max_edits``. Of each column of the distance table
     only the band of 2 ``max_edits`` + 1 cells around the diagonal is kept, as two numbers
@@ -76,12 +108,11 @@ def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
     inverse = lambda x: x.bitwiseXOR(num(full)).bitwiseAND(num(full))
 
     def step(state: Column, j: Column) -> Column:
-        letter = F.get(b, j)
-        match = sum((F.when(F.get(a, j - k + i) == letter, num(1 << i)).otherwise(num(0))
+        match = sum((F.when(F.get(a, j - k + i) == F.get(b, j), num(1 << i)).otherwise(num(0))
                      for i in range(2 * k + 1)), num(0))
         rises, falls = state["rises"], state["falls"]
-        same = (((match.bitwiseAND(rises) + rises).bitwiseXOR(rises))
-                .bitwiseOR(match).bitwiseOR(falls).bitwiseAND(num(full)))
+        same = _let(match, lambda m: ((m.bitwiseAND(rises) + rises).bitwiseXOR(rises))
+                    .bitwiseOR(m).bitwiseOR(falls).bitwiseAND(num(full)))
         return F.struct(same.alias("same"), rises.alias("rises"), falls.alias("falls"),
                         state["score"].alias("score"))
 
@@ -95,9 +126,9 @@ def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
 
     start = F.struct(num(full ^ ((1 << k) - 1)).alias("rises"), num(0).alias("falls"),
                      num(k).alias("score"))
-    # An inner aggregate over one element binds the step's result, so it is computed once.
-    end = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, lambda state, j: F.element_at(
-        F.transform(F.array(step(state, j)), turn), 1))
+    # Along a diagonal distances never fall, and the last cells can take back 2 k of them.
+    end = F.aggregate(F.sequence(F.lit(0), F.size(b) - 1), start, lambda state, j: F.when(
+        state["score"] > 3 * k, state).otherwise(_let(step(state, j), turn)))
     below = F.size(a) - F.size(b) + k  # the band's cells under the last letter of ``a``
     rest = lambda bits: F.bit_count(F.call_function(
         "shiftright", bits.bitwiseAND(num((1 << (2 * k)) - 1)), below)).cast("long")
@@ -147,12 +178,11 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
     (lines.join(met, "_hash").groupBy("_hash").agg(F.min("_place").alias("first"), F.any_value("_line").alias("line"))
      .write.parquet(f"{work_dir}/lines"))
     texts = spark.read.parquet(f"{work_dir}/lines")
-    named = lambda name: texts.select(F.col("_hash").alias(name), F.struct("first", "line").alias(f"{name}_line"))
-    letters = lambda name: F.split(f"{name}_line.line", "")
-    near = (F.abs(F.length("a_line.line") - F.length("b_line.line")) <= max_edits)
-    close = (pairs.join(named("a"), "a").join(named("b"), "b").where(near)
-             .where(banded_distance(letters("a"), letters("b"), max_edits) <= max_edits))
-    repeats = close.select(F.when(F.col("a_line.first") > F.col("b_line.first"), F.col("a"))
+    named = lambda name: texts.select(F.col("_hash").alias(name), F.col("first").alias(f"{name}_first"),
+                                        F.col("line").alias(f"{name}_line"))
+    close = (pairs.join(named("a"), "a").join(named("b"), "b")
+             .where(line_distance(F.col("a_line"), F.col("b_line"), max_edits) <= max_edits))
+    repeats = close.select(F.when(F.col("a_first") > F.col("b_first"), F.col("a"))
                            .otherwise(F.col("b")).alias("_hash"), F.lit(True).alias("near")).distinct()
 
     places = lines.drop("_line")
