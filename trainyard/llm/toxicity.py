@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trainyard.functions.joins import fits_broadcast
 from trainyard.sources.tables import read_table
 
 # Cyrillic and Greek letters, each followed by the Latin letter that it looks like.
@@ -158,7 +159,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     labels = labels.where(F.col(label_column).isNotNull()).select(
         F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("toxic"))
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
-    weights = learn_lexicon(texts.join(labels, "_id").select("text", "toxic"), exceptions)
+    # Where the labels are few enough to send around, no text is shuffled.
+    taught = F.broadcast(labels) if fits_broadcast(labels) else labels
+    weights = learn_lexicon(texts.join(taught, "_id").select("text", "toxic"), exceptions)
     lexicon = labels.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
