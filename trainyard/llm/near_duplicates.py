@@ -32,6 +32,7 @@ BLOCK_TEXTS = 512
 
 _IS_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _CHUNK = 1 << 15
+TEXT_BYTES = 1 << 20
 
 
 def matching_depth(similarity: float = SIMILARITY, trees: int = TREES, depth: int = FULL_DEPTH,
@@ -55,8 +56,20 @@ def shingle_hashes(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.
     Words are runs of letters and digits in lower case. A text of fewer words than a shingle
     has one shingle of all its words; one without words has none.
     """
-    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    texts = pa.concat_arrays([texts])
+    texts = texts.cast(pa.large_string())
+    # Some texts at a time, as the steps need many times the memory of their text.
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // TEXT_BYTES
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(texts)]])
+    hashes, bounds = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        found, ends = _shingle_hashes(texts.slice(a, b - a), words)
+        hashes.append(found)
+        bounds.append(ends[1:] + (bounds[-1][-1] if len(bounds[-1]) else 0))
+    return np.concatenate(hashes), np.concatenate(bounds)
+
+
+def _shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    texts = pa.concat_arrays([pc.utf8_lower(pc.fill_null(texts, ""))])
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
     ends = ends - ends[0]
