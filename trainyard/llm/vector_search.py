@@ -137,7 +137,7 @@ def search_vectors(vectors: DataFrame, is_query: Column, work_dir: str, k: int =
     taken as floor(1024 x). Vectors that are null, empty or hold null or non-finite components, and
     rows with a null id, take no part; vectors are compared with those of equal length. Rows that
     repeat an id all take part, though not as answers to that id. Scores beyond 64 bits are
-    given as the nearest such number. Queries go out in blocks of 4,096 against all rows.
+    given as the nearest such number and count as ties. Queries go out in blocks of 4,096 against all rows.
     ``work_dir`` is a new folder that all executors reach.
     """
     spark = vectors.sparkSession
