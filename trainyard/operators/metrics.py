@@ -38,9 +38,9 @@ def mean_squared_error(scored: DataFrame, by: list[str], label: str = "label",
 def accuracy(scored: DataFrame, by: list[str], label: str = "label",
              prediction: str = "prediction") -> DataFrame:
     """Per group: scored rows, correct predictions and their share (micro precision)."""
-    ok = scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
-    g = ok.groupBy(*by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+    g = scored.groupBy(*by).agg(
+        F.count(F.when(F.col(label).isNotNull() & F.col(prediction).isNotNull(), 1))
+        .cast("bigint").alias("rows"),
         F.count(F.when(F.col(label) == F.col(prediction), 1)).cast("bigint").alias("correct"))
     return g.withColumn("accuracy", F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")))
 

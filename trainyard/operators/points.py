@@ -26,7 +26,8 @@ def dense_widths(points: DataFrame) -> DataFrame:
 def dense_faults(points: DataFrame) -> DataFrame:
     """Every dense point with its dataset width and fault flags, plus ``usable``."""
     widths = dense_widths(points)
-    j = points.join(widths, "dataset", "left")
+    # One row per dataset: sent to the points, which then stay where they are.
+    j = points.join(F.broadcast(widths), "dataset", "left")
     null_label = F.col("label").isNull()
     null_features = F.col("features").isNull()
     bad_element = ~null_features & ~all_finite(F.col("features"))

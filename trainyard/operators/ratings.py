@@ -97,14 +97,15 @@ def profile(ratings: DataFrame) -> DataFrame:
     grouped = (ratings.select(*RATING_COLUMNS, ok.alias("ok"))
                .groupBy("ok", *RATING_COLUMNS).agg(F.count(F.lit(1)).alias("m")))
     bad_value = F.isnan("rating") | (F.col("rating") < 0.5) | (F.col("rating") > 5)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))  # 0 for an empty table too
     return grouped.agg(
-        F.sum(F.when(F.col("ok"), F.col("m")).otherwise(0)).cast("bigint").alias("num_ratings"),
+        total(F.when(F.col("ok"), F.col("m"))).cast("bigint").alias("num_ratings"),
         F.countDistinct(F.when(F.col("ok"), F.col("user_id"))).cast("bigint").alias("num_users"),
         F.countDistinct(F.when(F.col("ok"), F.col("item_id"))).cast("bigint").alias("num_items"),
-        F.sum(F.when(~F.col("ok"), F.col("m")).otherwise(0)).cast("bigint").alias("unusable_rows"),
-        F.sum(F.when(F.col("ok") & bad_value, F.col("m")).otherwise(0)).cast("bigint")
+        total(F.when(~F.col("ok"), F.col("m"))).cast("bigint").alias("unusable_rows"),
+        total(F.when(F.col("ok") & bad_value, F.col("m"))).cast("bigint")
         .alias("out_of_range"),
-        F.sum(F.when(F.col("ok"), F.col("m") - 1).otherwise(0)).cast("bigint").alias("exact_copies"),
+        total(F.when(F.col("ok"), F.col("m") - 1)).cast("bigint").alias("exact_copies"),
     )
 
 

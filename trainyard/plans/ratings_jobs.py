@@ -6,6 +6,8 @@ DataFrame; jobs that fit models run their fits eagerly and return the report.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,7 +132,7 @@ def write_rating_predictions(spark: SparkSession, tables_dir: str,
     scored = R.predict(_ratings(spark, tables_dir), users, items)
     b = ts_bucket(F.col("ts"))
     (scored.select("*", b.alias("bucket"), holdout_split(b).alias("split"))
-     .write.mode("overwrite").partitionBy("split").parquet(out_dir))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(out_dir))
     written = spark.read.parquet(out_dir)
     return (written.groupBy("split").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_written"),
@@ -142,7 +144,7 @@ def fit_factor_model(spark: SparkSession, tables_dir: str, rank: int = 8, iterat
     """Factorise all usable ratings; returns both factor tables as
     ``side ('user'|'item'), id, features``."""
     train = R.usable(_ratings(spark, tables_dir)).select("user_id", "item_id", "rating")
-    model = fit_als(train, rank, iterations, reg).write(out_dir or output_path(spark, "fit_als"))
+    model = fit_als(train, rank, iterations, reg).write(out_dir or output_path(spark, "fit_als", uuid.uuid4().hex))
     return (model.user_factors.select(F.lit("user").alias("side"), "id", "features")
             .unionByName(model.item_factors.select(F.lit("item").alias("side"), "id", "features")))
 
@@ -166,7 +168,7 @@ def als_holdout_report(spark: SparkSession, ratings: DataFrame, rank: int = 8,
             F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
             F.count(F.when(F.col("split") == "test", 1)).alias("test_rows")).first().asDict()
         train = labelled.where(F.col("split") == "train")
-        blocks = num_blocks or default_blocks(spark, counts["train_rows"])
+        blocks = num_blocks or default_blocks(counts["train_rows"])
         model = fit_als(train, rank, iterations, reg, num_blocks=blocks)
         if out_dir:
             model = model.write(out_dir)
@@ -203,9 +205,8 @@ def grid_search(spark: SparkSession, ratings: DataFrame, grid=None,
 
     Returns split counts, every candidate's scores and the winner (lowest finite
     validation RMSE, earliest on ties, not refitted). Unless given, up to
-    ``SEARCH_CONCURRENCY`` fits run at once, each with ALS blocks sized to its
-    share of the cores (at least two): independent fits keep the cluster busier
-    than more blocks per fit, whose stages are short and many.
+    ``SEARCH_CONCURRENCY`` fits run at once. ALS blocks follow the number of training
+    rows, so the scores do not depend on the cluster.
     """
     b = ts_bucket(F.col("ts"))
     labelled = ratings.select("user_id", "item_id", "rating", "ts",
@@ -218,9 +219,7 @@ def grid_search(spark: SparkSession, ratings: DataFrame, grid=None,
         n_fits = len(grid or default_grid())
         if parallelism is None:
             parallelism = min(SEARCH_CONCURRENCY, n_fits)
-        cores = spark.sparkContext.defaultParallelism
-        blocks = num_blocks or max(2, min(default_blocks(spark, c["train_rows"]),
-                                          cores // parallelism))
+        blocks = num_blocks or default_blocks(c["train_rows"])
         cands = search_grid(train, evaluated, "split", grid, num_blocks=blocks,
                             parallelism=parallelism)
     finally:

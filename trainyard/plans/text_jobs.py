@@ -160,7 +160,7 @@ def ingest_libsvm_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count(F.when(F.col("p.status") == "skipped", 1)).cast("bigint").alias("skipped"))
     kept = c.where(F.col("p.status") != "skipped").join(
-        widths.select("dataset", "num_features"), "dataset")
+        F.broadcast(widths.select("dataset", "num_features")), "dataset")
     res = I.write_split(
         kept, F.col("p.status") == "valid",
         ["line_id", "dataset", "p.label", "p.indices", "p.values", "num_features"],

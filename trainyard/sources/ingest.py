@@ -34,14 +34,15 @@ def write_split(classified: DataFrame, valid: Column, typed_cols: list, quaranti
     typed_path, quarantine_path = f"{out_dir}/typed", f"{out_dir}/quarantine"
     cached = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (cached.where(valid).select(*typed_cols)
-         .write.mode("overwrite").partitionBy("dataset").parquet(typed_path))
-        (cached.where(~valid).select(*quarantine_cols)
-         .write.mode("overwrite").partitionBy("dataset").parquet(quarantine_path))
+        good, bad = cached.where(valid).select(*typed_cols), cached.where(~valid).select(*quarantine_cols)
+        for rows, path in ((good, typed_path), (bad, quarantine_path)):
+            # Static: partitions that this run no longer fills must not outlive it.
+            (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("dataset").parquet(path))
     finally:
         cached.unpersist()
-    return IngestResult(typed_path, quarantine_path, spark.read.parquet(typed_path),
-                        spark.read.parquet(quarantine_path))
+    return IngestResult(typed_path, quarantine_path, spark.read.schema(good.schema).parquet(typed_path),
+                        spark.read.schema(bad.schema).parquet(quarantine_path))
 
 
 def count_by_dataset(df: DataFrame, name: str) -> DataFrame:

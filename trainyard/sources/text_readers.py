@@ -204,4 +204,4 @@ def libsvm_lines_profile(lines: DataFrame) -> DataFrame:
                  & F.forall(labels, lambda x: (x == 0) | (x == 1)))
     return g.select("dataset", "lines", "skipped", "valid", "invalid", "num_features", "labels",
                     binary_ok.alias("binary_ok"), classes_ok.alias("classes_ok"),
-                    F.when(classes_ok, (top + 1).cast("int")).alias("num_classes"))
+                    F.when(classes_ok, (top + 1).try_cast("int")).alias("num_classes"))
