@@ -148,3 +148,12 @@ def test_point_prediction_writes_replace_earlier_output(spark, sf0001, tmp_path)
     again = sorted(tuple(r) for r in LJ.write_predictions(spark, sf0001, out).collect())
     assert first == again
     assert spark.read.parquet(out).count() == sum(r[1] for r in first)
+
+
+def test_auc_keeps_null_groups_and_groups_without_scored_rows(spark):
+    df = spark.createDataFrame(
+        [(None, 0.2, 0.0), (None, 0.9, 1.0), ("none", None, 1.0), ("none", 0.3, None), ("both", 0.5, 1.0),
+         ("both", 0.5, 0.0)], "grp string, score double, label double")
+    expected = {None: (1, 1, 1.0), "none": (0, 0, None), "both": (1, 1, 0.5)}
+    for area in (M.exact_auc, M.binned_auc):
+        assert {r.grp: (r.positives, r.negatives, r.auc) for r in area(df, ["grp"]).collect()} == expected

@@ -142,3 +142,12 @@ def test_shuffle_join_with_hot_keys_equals_broadcast(spark, sf001):
     for k in a:
         assert a[k][:4] == b[k][:4] and a[k][8:] == b[k][8:]
         assert a[k][4] == pytest.approx(b[k][4], rel=1e-9)
+
+
+def test_squared_errors_of_large_and_infinite_ratings(spark):
+    ratings = spark.createDataFrame([("a", 1, 1, 1e9), ("a", 1, 1, 1e9 + 2), ("b", 1, 1, float("inf"))],
+                                    "split string, user_id long, item_id long, rating double")
+    users = spark.createDataFrame([(1, [1e9])], "id long, features array<double>")
+    items = spark.createDataFrame([(1, [1.0])], "id long, features array<double>")
+    found = {r["split"]: r["sse"] for r in R.evaluate_model(ratings, "split", users, items).collect()}
+    assert found == {"a": 4.0, "b": float("inf")}

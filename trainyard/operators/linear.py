@@ -8,25 +8,25 @@ Gradient descent is deterministic full-batch descent. From ``w = 0``, step
 ``w' = w·(1 − step·reg) − step·g``; from ``t >= 2`` the loop stops with ``w'``
 when ``‖w' − w‖ < tol·max(‖w'‖, 1)``.
 
-Each step is one distributed aggregate over the cached points with the current
-weights folded into the plan as one constant array, so the plan never grows
-with the step count and only the d-vector of gradients reaches the driver.
-Terms are exploded to (feature index, c·value) and summed per index: each task
-emits at most d partial sums, and the final merge is spread over the shuffle
-partitions instead of landing on one task.
+Each step is one distributed aggregate over the cached points: every task sums its
+rows to one partial gradient of at most d values, the partial sums meet by feature
+index, spread over the shuffle partitions, and only the d-vector reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainyard.functions.columns import array_dot, double_array_literal, unrolled_dot
+from trainyard.functions.columns import double_array_literal, unrolled_dot
 
 # Dense models up to this width unroll into per-feature expressions.
 UNROLL_MAX_WIDTH = 128
@@ -56,44 +56,46 @@ def sparse_dot(indices: Column, values: Column, weights: np.ndarray | Column) ->
     return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _multiplier(loss: str, margin: Column, label: Column) -> Column:
+def _multiplier(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     if loss == LEAST_SQUARES:
         return margin - label
     if loss == HINGE:
         z = label * 2.0 - 1.0
-        return F.when(z * margin < 1.0, -z).otherwise(F.lit(0.0))
+        return np.where(z * margin < 1.0, -z, 0.0)
     raise ValueError(f"unknown loss {loss!r}")
 
 
 def _gradient(points: DataFrame, w: np.ndarray, loss: str, sparse: bool) -> np.ndarray:
-    """Σ over rows of c·x, as one aggregate grouped by feature index.
+    """Σ over rows of c·x: one partial gradient per task, summed by feature index.
 
-    The weights enter as one constant array read by a higher-order function, so
-    the generated code is the same at every step; non-zero terms are exploded to
-    (index, c·value) and summed per index, which leaves at most d rows per task
-    before the shuffle and spreads the final sums over the reducers.
+    The weights are sent to the executors, not written into the plan, so the plan is the
+    same at every step and however wide the model is.
     """
-    w_lit = double_array_literal(w)
-    if sparse:
-        margin = sparse_dot(F.col("indices"), F.col("values"), w_lit)
-        pairs = F.explode(F.arrays_zip("indices", "values"))
-        idx, val = F.col("e.indices"), F.col("e.values")
-    else:
-        margin = array_dot(F.col("features"), w_lit)
-        pairs = F.posexplode("features")
-        idx, val = F.col("pos"), F.col("col")
-    if not np.any(w):
-        margin = F.lit(0.0)
-    c = _multiplier(loss, margin, F.col("label"))
-    scored = points.select(c.alias("c"), *(["indices", "values"] if sparse else ["features"]))
-    # no filter on c: it would be pushed below the projection and evaluate the
-    # margin twice; rows with c = 0 add zeros
-    exploded = scored.select("c", pairs.alias("e") if sparse else pairs)
-    nz = (exploded.select(idx.alias("idx"), (F.col("c") * val).alias("g"))
-          .groupBy("idx").agg(F.sum("g").alias("g")))
+    shipped = points.sparkSession.sparkContext.broadcast(w)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = shipped.value
+        total = np.zeros(len(weights))
+        for batch in batches:
+            n = batch.num_rows
+            label = batch.column(0).to_numpy(zero_copy_only=False)
+            values = batch.column(batch.num_columns - 1).flatten().to_numpy(zero_copy_only=False)
+            if sparse:
+                at = batch.column(1).flatten().to_numpy(zero_copy_only=False)
+                row = np.repeat(np.arange(n), pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False))
+                c = _multiplier(loss, np.bincount(row, values * weights[at], n), label)
+                total += np.bincount(at, c[row] * values, len(weights))
+            else:
+                x = values.reshape(n, len(weights))
+                total += _multiplier(loss, x @ weights if weights.any() else np.zeros(n), label) @ x
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found])], ["idx", "g"])
+
+    sums = points.mapInArrow(partial, "idx long, g double").groupBy("idx").agg(F.sum("g").alias("g"))
     grad = np.zeros(len(w))
-    for r in nz.collect():
+    for r in sums.collect():
         grad[r["idx"]] = r["g"]
+    shipped.unpersist()
     return grad
 
 

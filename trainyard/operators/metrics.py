@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trainyard.functions.columns import double_array_literal
+from trainyard.functions.joins import fits_broadcast
 from trainyard.session import ensure_checkpoint_dir
 
 
@@ -54,18 +54,29 @@ def _auc_from_counts(pos: Column, neg: Column, concordant: Column) -> Column:
 
 
 def _binary_rows(scored: DataFrame, by: list[str], score: str, label: str) -> DataFrame:
-    ok = scored.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
-    return ok.groupBy(*by, F.col(score).alias("score")).agg(
+    """Positives and negatives of each score; rows that do not count share a null score."""
+    ok = F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0)
+    rows = scored.select(*by, F.when(ok, F.col(score)).alias("score"), F.when(ok, F.col(label)).alias(label))
+    return rows.groupBy(*by, "score").agg(
         F.count(F.when(F.col(label) == 1.0, 1)).cast("bigint").alias("p"),
         F.count(F.when(F.col(label) == 0.0, 1)).cast("bigint").alias("n"))
 
 
+def _join_null_safe(rows: DataFrame, side: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` in which null equals null."""
+    side = side.select(*[F.col(k).alias(f"_side_{k}") for k in keys], *[c for c in side.columns if c not in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_side_{k}"))
+    return rows.join(side, same).drop(*[f"_side_{k}" for k in keys])
+
+
 def exact_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
               num_buckets: int | None = None) -> DataFrame:
     """Exact ties-half ROC area per group, with positive and negative counts.
 
-    Only rows with a non-null score and a label of 0 or 1 count. Groups without
-    such rows do not appear.
+    Only rows with a non-null score and a label of 0 or 1 count. A group without
+    such rows has counts of 0 and a null area.
     """
     spark = scored.sparkSession
     ensure_checkpoint_dir(spark)
@@ -81,7 +92,7 @@ def exact_auc(scored: DataFrame, by: list[str], score: str = "score", label: str
     inner = (Window.partitionBy(*by, "bucket").orderBy("score")
              .rowsBetween(Window.unboundedPreceding, -1))
     below = F.col("offset") + F.coalesce(F.sum("n").over(inner), F.lit(0))
-    contrib = ranged.join(offsets, [*by, "bucket"]).select(
+    contrib = _join_null_safe(ranged, offsets, [*by, "bucket"]).select(
         *by, "p", "n", (F.col("p") * (below + F.col("n") * 0.5)).alias("c"))
     totals = contrib.groupBy(*by).agg(F.sum("p").alias("positives"),
                                       F.sum("n").alias("negatives"), F.sum("c").alias("c"))
@@ -91,33 +102,24 @@ def exact_auc(scored: DataFrame, by: list[str], score: str = "score", label: str
                          .alias("auc"))
 
 
-def _count_below(score: Column, edges: list[float]) -> Column:
-    """Number of sorted ``edges`` strictly below ``score``, by binary search.
-
-    The edges are one constant array and the search is a fixed number of
-    halving steps (an ``aggregate`` over ``ceil(log2(m + 1))`` iterations), so
-    each row costs O(log m) comparisons and the plan stays small.
-    """
-    m = len(edges)
-    if m == 0:
-        return F.lit(0)
-    arr = double_array_literal(edges)
-    steps = F.sequence(F.lit(1), F.lit(max(1, math.ceil(math.log2(m + 1)))))
+def _count_below(score: Column, edges: Column, most: int) -> Column:
+    """Number of values strictly below ``score`` in a sorted array of at most ``most``, by binary search."""
+    steps = F.sequence(F.lit(1), F.lit(max(1, math.ceil(math.log2(most + 1)))))
 
     def halve(acc, _):
         lo, hi = acc["lo"], acc["hi"]
         mid = F.floor((lo + hi) / 2).cast("int")
-        go_right = score > F.element_at(arr, mid + 1)
+        go_right = score > F.get(edges, mid)
         return F.when(lo >= hi, acc).otherwise(F.struct(
             F.when(go_right, mid + 1).otherwise(lo).alias("lo"),
             F.when(go_right, hi).otherwise(mid).alias("hi")))
 
-    start = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))
+    start = F.struct(F.lit(0).alias("lo"), F.greatest(F.size(edges), F.lit(0)).alias("hi"))
     return F.aggregate(steps, start, halve)["lo"]
 
 
-# Edge tables above this many values are not collected; bins fall back to a scan.
-MAX_COLLECTED_EDGES = 200_000
+# Edge arrays of up to this many groups are sent to all tasks; more take a shuffle join.
+MAX_BROADCAST_GROUPS = 5_000
 
 
 def binned_auc(scored: DataFrame, by: list[str], score: str = "score", label: str = "label",
@@ -125,32 +127,24 @@ def binned_auc(scored: DataFrame, by: list[str], score: str = "score", label: st
     """ROC area per group from at most ``num_bins`` score bins (no sort of the rows).
 
     Bin edges are approximate score quantiles per group (one sketch aggregate); a
-    positive and a negative in the same bin count as a tie. The edge table is
-    bounded by ``num_bins`` per group, so for a bounded number of groups it is
-    collected and each row finds its bin by binary search over a constant array.
+    positive and a negative in the same bin count as a tie. Rows count as in
+    :func:`exact_auc`. The edges are checkpointed, so that they are found once.
     """
     if not by:
         one = binned_auc(scored.withColumn("_all", F.lit(0)), ["_all"], score, label,
                          num_bins, accuracy)
         return one.drop("_all")
-    ok = scored.where(F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0))
+    ensure_checkpoint_dir(scored.sparkSession)
+    ok = F.col(score).isNotNull() & F.col(label).isin(0.0, 1.0)
+    rows = scored.select(*by, F.when(ok, F.col(score)).alias("_score"), F.when(ok, F.col(label)).alias("y"))
     probs = [i / num_bins for i in range(1, num_bins)]
-    edges = ok.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("edges"))
-    groups = edges.limit(MAX_COLLECTED_EDGES // max(1, num_bins) + 1).collect()
-    if len(groups) * num_bins <= MAX_COLLECTED_EDGES:
-        cases = None
-        for g in groups:
-            cond = F.lit(True)
-            for c in by:
-                cond = cond & (F.col(c) == F.lit(g[c])) if g[c] is not None else cond & F.col(c).isNull()
-            tree = _count_below(F.col(score), sorted(set(g["edges"])))
-            cases = F.when(cond, tree) if cases is None else cases.when(cond, tree)
-        bin_col = cases if cases is not None else F.lit(0)
-        binned = ok.select(*by, bin_col.alias("bin"), F.col(label).alias("y"))
-    else:
-        binned = ok.join(edges, by).select(
-            *by, F.size(F.array_distinct(F.filter("edges", lambda e: e < F.col(score))))
-            .alias("bin"), F.col(label).alias("y"))
+    edges = rows.groupBy(*by).agg(F.array_distinct(
+        F.percentile_approx("_score", probs, accuracy)).alias("_edges")).checkpoint()
+    if fits_broadcast(edges, MAX_BROADCAST_GROUPS):
+        edges = F.broadcast(edges)
+    binned = _join_null_safe(rows, edges, by).select(
+        *by, F.when(F.col("_score").isNotNull(), _count_below(F.col("_score"), F.col("_edges"), num_bins))
+        .alias("bin"), "y")
     counts = binned.groupBy(*by, "bin").agg(
         F.count(F.when(F.col("y") == 1.0, 1)).alias("p"),
         F.count(F.when(F.col("y") == 0.0, 1)).alias("n"))

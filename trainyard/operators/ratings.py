@@ -167,10 +167,12 @@ def predict(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame
 
 
 def pair_moments(labelled: DataFrame, label: str) -> DataFrame:
-    """One row per (label, user, item): k rows, Σ rating, Σ rating²."""
+    """One row per (label, user, item): k rows, Σ rating, the squared deviations from the
+    mean rating, and the largest absolute rating."""
     r = F.col("rating")
     return labelled.groupBy(label, "user_id", "item_id").agg(
-        F.count(F.lit(1)).alias("k"), F.sum(r).alias("sr"), F.sum(r * r).alias("sr2"))
+        F.count(F.lit(1)).alias("k"), F.sum(r).alias("sr"),
+        (F.var_pop(r) * F.count(F.lit(1))).alias("deviation"), F.max(F.abs(r)).alias("largest"))
 
 
 # Per-label sums produced by evaluate_pairs; derived metrics are computed from them.
@@ -190,7 +192,9 @@ def evaluate_pairs(pairs: DataFrame, label: str, user_factors: DataFrame,
     p = array_dot(F.col("u"), F.col("v"))
     has_u, has_v = F.col("u").isNotNull(), F.col("v").isNotNull()
     scored = has_u & has_v
-    s = F.greatest(F.col("sr2") - F.lit(2.0) * p * F.col("sr") + F.col("k") * p * p, F.lit(0.0))
+    # Σ (rating − p)²; it is infinite, not NaN, where a rating is.
+    s = F.when(F.col("largest") == float("inf"), F.lit(float("inf"))).otherwise(
+        F.col("deviation") + F.col("k") * F.pow(F.col("sr") / F.col("k") - p, 2))
     per_pair = joined.select(
         label, "k", "sr", scored.alias("scored"), s.alias("s"),
         (~has_u & has_v).alias("cu"), (has_u & ~has_v).alias("ci"), (~has_u & ~has_v).alias("cb"))

@@ -254,6 +254,11 @@ def grid_winner_frame(spark: SparkSession, result: dict, extra: dict | None = No
     return spark.createDataFrame([tuple(row[k] for k in cols)], schema)
 
 
+def write_grid_scores(spark: SparkSession, result: dict, path: str) -> None:
+    """Write every candidate's scores to ``path``, replacing those of an earlier search."""
+    grid_scores_frame(spark, result["candidates"]).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def als_grid_scores_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation RMSE of all 18 candidates fitted on the typed ratings table."""
     res = grid_search(spark, R.usable(_ratings(spark, tables_dir)))
@@ -261,8 +266,10 @@ def als_grid_scores_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def als_grid_search_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The winner of the 18-candidate search on the typed ratings table."""
+    """The winner of the 18-candidate search on the typed ratings table; all scores are
+    written as a table."""
     res = grid_search(spark, R.usable(_ratings(spark, tables_dir)))
+    write_grid_scores(spark, res, output_path(spark, "als_grid_search_ratings"))
     return grid_winner_frame(spark, res)
 
 

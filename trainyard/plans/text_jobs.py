@@ -87,8 +87,9 @@ def als_grid_scores(spark: SparkSession, tables_dir: str, dataset: str = "shorts
 def als_grid_search(spark: SparkSession, tables_dir: str, dataset: str = "shorts-100k"
                     ) -> DataFrame:
     """The 18-candidate model search on a rating text dataset; the winner's
-    parameters, validation and test RMSE."""
+    parameters, validation and test RMSE. All scores are written as a table."""
     res = RJ.grid_search(spark, read_rating_dataset(spark, tables_dir, dataset))
+    RJ.write_grid_scores(spark, res, output_path(spark, "als_grid_search", dataset))
     return RJ.grid_winner_frame(spark, res, {"dataset": dataset},
                                 "dataset string, " + RJ.GRID_SEARCH_SCHEMA)
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.functions.columns import keyed_split, unrolled_dot
+from trainyard.functions.columns import array_dot, double_array_literal, keyed_split
 from trainyard.operators import linear as L
 from trainyard.operators import metrics as M
 from trainyard.operators import points as P
@@ -26,9 +26,7 @@ SVM_REG = 0.01
 def _score(points: DataFrame, w: np.ndarray) -> F.Column:
     if "indices" in points.columns:
         return L.sparse_dot(F.col("indices"), F.col("values"), w)
-    if len(w) > L.UNROLL_MAX_WIDTH:
-        return L.sparse_dot(F.sequence(F.lit(0), F.lit(len(w) - 1)), F.col("features"), w)
-    return unrolled_dot(F.col("features"), w)
+    return array_dot(F.col("features"), double_array_literal(w))
 
 
 def _width(points: DataFrame) -> int:
