@@ -18,8 +18,13 @@ from trainyard.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that score below one half; the model learns from the table ``labels``."""
-    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    """Documents that score below one half.
+
+    The model learns from the table ``labels``, but for the held-out fifth, on which the
+    filter can be measured.
+    """
+    labels = read_table(spark, tables_dir, "labels").where(~toxicity.held_out())
+    model = toxicity.fit_toxicity(docs, labels)
     scored = toxicity.score_texts(docs, model, score_column="_toxicity")
     return scored.where("_toxicity < 0.5").drop("_toxicity")
 
