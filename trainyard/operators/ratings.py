@@ -134,8 +134,9 @@ def pair_repeats(ratings: DataFrame, guest_user: int = 0) -> DataFrame:
                 F.col("rows").cast("bigint"), F.col("guest_pairs").cast("bigint")))
 
 
-def _join_factors(rows: DataFrame, factors: DataFrame, id_name: str, vec_name: str, how: str,
-                  broadcast_rows: int) -> DataFrame:
+def join_factors(rows: DataFrame, factors: DataFrame, id_name: str, vec_name: str, how: str,
+                 broadcast_rows: int) -> DataFrame:
+    """Join the vectors of one side onto rows, as ``vec_name``; see attach_factors."""
     side = factors.select(F.col("id").cast("bigint").alias(id_name),
                           F.col("features").alias(vec_name))
     if fits_broadcast(side, broadcast_rows):
@@ -153,8 +154,8 @@ def attach_factors(rows: DataFrame, user_factors: DataFrame, item_factors: DataF
     the rows (a shared guest account, the most rated title) are split out and
     joined against a broadcast of just their factor rows.
     """
-    joined = _join_factors(rows, user_factors, "user_id", "u", how, broadcast_rows)
-    return _join_factors(joined, item_factors, "item_id", "v", how, broadcast_rows)
+    joined = join_factors(rows, user_factors, "user_id", "u", how, broadcast_rows)
+    return join_factors(joined, item_factors, "item_id", "v", how, broadcast_rows)
 
 
 def predict(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
