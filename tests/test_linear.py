@@ -35,8 +35,8 @@ def test_hinge_steps_and_auc(spark):
     assert one.weights == pytest.approx([0.75, -0.75, 0.0])
     two = L.gradient_descent(pts, 3, 2, L.HINGE, reg=0.01)
     assert two.weights == pytest.approx([0.921473, -0.921473, 0.0], abs=1e-6)
-    scored = pts.select("label", L.sparse_dot(F.col("indices"), F.col("values"), one.weights)
-                        .alias("score"))
+    scored = L.with_margins(pts.select("label", "indices", "values"), one.weights[None]).select(
+        "label", F.col("margins")[0].alias("score"))
     margins = sorted(r.score for r in scored.collect())
     assert margins == pytest.approx(sorted([1.5, -0.75, 0.75, -1.5]))
     assert M.exact_auc(scored, [], "score", "label").first()["auc"] == pytest.approx(1.0)
@@ -118,11 +118,11 @@ def test_multinomial_fixture_and_class_ties(spark):
             rows.append((float(label), feats))
     df = spark.createDataFrame(rows, "label double, features array<double>")
     w = L.fit_logistic(df, 3, 3)
-    pred = L.class_prediction([L.unrolled_dot(F.col("features"), w[c]) for c in range(2)])
-    out = df.select("label", pred.alias("p")).collect()
+    out = L.with_margins(df, np.vstack([np.zeros(3), w])).select(
+        "label", L.class_prediction(F.col("margins")).alias("p")).collect()
     assert sum(r.label == r.p for r in out) / len(out) == pytest.approx(0.5)
     zero = spark.createDataFrame([([1.0, 2.0],)], "features array<double>")
-    tie = zero.select(L.class_prediction([F.lit(0.0), F.lit(0.0)]).alias("m"),
+    tie = zero.select(L.class_prediction(F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0))).alias("m"),
                       L.binary_prediction(F.lit(0.0)).alias("b")).first()
     assert tie.m == 0.0 and tie.b == 0.0
 
@@ -157,3 +157,15 @@ def test_auc_keeps_null_groups_and_groups_without_scored_rows(spark):
     expected = {None: (1, 1, 1.0), "none": (0, 0, None), "both": (1, 1, 0.5)}
     for area in (M.exact_auc, M.binned_auc):
         assert {r.grp: (r.positives, r.negatives, r.auc) for r in area(df, ["grp"]).collect()} == expected
+
+
+def test_margins_of_odd_vectors(spark):
+    dense = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0]), (2, None), (3, [float("nan"), 1.0])],
+                                  "id int, features array<double>")
+    weights = np.array([[3.0, 4.0], [0.0, 1.0]])
+    got = {r["id"]: r["margins"] for r in L.with_margins(dense, weights).collect()}
+    assert (got[0], got[1], got[2]) == ([11.0, 2.0], None, None) and all(map(math.isnan, got[3]))
+    sparse = spark.createDataFrame([("a", [0, 7], [2.0, 5.0]), ("b", [], []), ("c", [0], None), ("other", [0], [1.0])],
+                                   "model string, indices array<int>, values array<double>")
+    found = L.with_margins(sparse, {"a": weights, "b": weights[:1], "c": weights}, "model").collect()
+    assert {r["model"]: r["margins"] for r in found} == {"a": [6.0, 0.0], "b": [0.0], "c": None}

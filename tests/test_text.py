@@ -102,3 +102,13 @@ def test_rating_reader_format_and_header_options(spark):
         T.read_rating_dataset(lines, "cinema-10m")
     assert T.read_rating_dataset(lines, "cinema-10m", header=True).count() == 1
     assert T.read_rating_dataset(lines, "cinema-10m", file_format="dat").first().item_id == 4
+
+
+def test_libsvm_dataset_without_a_kept_line(spark):
+    lines = _lines(spark, "s", ["# only a comment", ""])
+    with pytest.raises(T.BadLineError):
+        T.read_libsvm(lines, "s")
+    row = T.libsvm_lines_profile(lines).first()
+    assert (row.skipped, row.binary_ok, row.classes_ok, row.num_classes) == (2, False, False, None)
+    large = T.libsvm_lines_profile(_lines(spark, "s", ["2147483647 1:1"])).first()
+    assert (large.classes_ok, large.num_classes) == (False, None)

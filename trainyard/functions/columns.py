@@ -3,7 +3,6 @@ they stay inside whole-stage code generation and need no Python at run time."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -67,17 +66,6 @@ def keyed_split(key: Column, train_weight: float = 0.6, test_weight: float = 0.4
     return F.when(keyed_unit(key, seed) < F.lit(threshold), F.lit("train")).otherwise(F.lit("test"))
 
 
-def double_array_literal(values: Sequence[float]) -> Column:
-    """A constant ``array<double>`` that Catalyst folds into one literal.
-
-    Building ``array(lit(v0), lit(v1), ...)`` costs one expression node per value,
-    which makes planning slow for wide models; one JSON string parsed by a foldable
-    expression becomes a single literal after constant folding.
-    """
-    text = json.dumps([float(v) for v in values], allow_nan=True)
-    return F.from_json(F.lit(text), "array<double>", {"allowNonNumericNumbers": "true"})
-
-
 def array_dot(left: Column, right: Column) -> Column:
     """Dot product of two numeric arrays, each element widened to double first.
 
@@ -87,23 +75,6 @@ def array_dot(left: Column, right: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def unrolled_dot(features: Column, weights: Sequence[float]) -> Column:
-    """``Σ_j weights[j] * features[j]`` written out term by term.
-
-    Plain arithmetic compiles into the generated code of the stage, unlike a
-    higher-order function; use it for narrow models whose width is known. Terms
-    with a zero weight are skipped; a null element still makes the sum null only
-    when its weight is non-zero.
-    """
-    terms = [features[j] * F.lit(float(w)) for j, w in enumerate(weights) if w != 0.0]
-    if not terms:
-        return F.lit(0.0)
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total
-
-
 def all_finite(values: Column) -> Column:
     """True when every element of a double array is non-null and finite."""
     return F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x)

@@ -16,6 +16,7 @@ index, spread over the shuffle partitions, and only the d-vector reaches the dri
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,11 +26,7 @@ import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from trainyard.functions.columns import double_array_literal, unrolled_dot
-
-# Dense models up to this width unroll into per-feature expressions.
-UNROLL_MAX_WIDTH = 128
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 LEAST_SQUARES = "least_squares"
 HINGE = "hinge"
@@ -44,18 +41,6 @@ class LinearFit:
     rows: int
 
 
-def sparse_dot(indices: Column, values: Column, weights: np.ndarray | Column) -> Column:
-    """``Σ_i values[i] · w[indices[i]]`` over the non-zeros (zero-based indices).
-
-    ``weights`` is folded into one constant array; an index the model does not
-    cover has weight 0, and an empty vector scores 0.
-    """
-    w = weights if isinstance(weights, Column) else double_array_literal(weights)
-    prods = F.zip_with(indices, values, lambda i, v: v * F.coalesce(
-        F.when(i >= 0, F.try_element_at(w, i + 1)), F.lit(0.0)))
-    return F.aggregate(prods, F.lit(0.0), lambda acc, x: acc + x)
-
-
 def _multiplier(loss: str, margin: np.ndarray, label: np.ndarray) -> np.ndarray:
     if loss == LEAST_SQUARES:
         return margin - label
@@ -133,28 +118,61 @@ def gradient_descent(points: DataFrame, num_features: int, iterations: int,
         cached.unpersist()
 
 
-def dense_margin(features: Column, weights: np.ndarray) -> Column:
-    """``w·x`` for a dense array; null when the array is null, of another width, or
-    holds a null, NaN or infinite element."""
-    d = len(weights)
-    finite = F.forall(features, lambda v: v.isNotNull() & ~F.isnan(v)
-                      & (F.abs(v) != F.lit(float("inf"))))
-    ok = features.isNotNull() & (F.size(features) == d) & finite
-    if d > UNROLL_MAX_WIDTH:
-        dot = sparse_dot(F.sequence(F.lit(0), F.lit(d - 1)), features, weights)
-    else:
-        dot = unrolled_dot(features, weights)
-    return F.when(ok, dot.cast("double"))
+def _dense_margins(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    # Feature by feature, so that classes with equal weights get exactly equal margins.
+    margins = np.zeros((len(values), len(weights)))
+    for feature, w in zip(values.T, weights.T):
+        margins += feature[:, None] * w
+    return margins
+
+
+def _sparse_margins(row: np.ndarray, at: np.ndarray, values: np.ndarray, n: int, weights: np.ndarray) -> np.ndarray:
+    covered = (at >= 0) & (at < weights.shape[1])
+    at = np.where(covered, at, 0)
+    return np.stack([np.bincount(row, values * np.where(covered, w[at], 0.0), n) for w in weights], axis=1)
 
 
-def class_prediction(margins: list[Column]) -> Column:
-    """Class with the largest margin, the lowest class on ties; class 0 has margin 0.
+def with_margins(points: DataFrame, weights: np.ndarray | dict[str, np.ndarray], by: str | None = None) -> DataFrame:
+    """The points with ``margins``, one ``w·x`` per weight vector, in place of their vectors.
 
-    ``margins`` are classes 1..K−1. Null when any margin is null.
+    ``weights`` holds one vector per row, or one such array for each value of the column
+    ``by``; points of other values are left out. Sparse points may have indices that the
+    model does not cover; these weigh 0. Margins are null where the vector is null or, if
+    dense, of another width than the model.
     """
-    arr = F.array(F.lit(0.0), *margins)
-    any_null = F.exists(arr, lambda m: m.isNull())
-    return F.when(~any_null, (F.array_position(arr, F.array_max(arr)) - 1).cast("double"))
+    sparse = "indices" in points.columns
+    vectors = ["indices", "values"] if sparse else ["features"]
+    kept = [c for c in points.columns if c not in vectors]
+    models = weights if by else {None: weights}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, w in models.items():
+                part = batch.filter(pc.equal(batch.column(by), name)) if by else batch
+                lengths = pc.list_value_length(part.column(vectors[0]))
+                known = pc.is_valid(part.column(vectors[-1])) if sparse else pc.equal(lengths, w.shape[1])
+                known = pc.and_(pc.is_valid(lengths), pc.fill_null(known, False))
+                unknown = part.filter(pc.invert(known)).select(kept)
+                yield unknown.append_column("margins", pa.nulls(unknown.num_rows, pa.list_(pa.float64())))
+                part = part.filter(known)
+                n = part.num_rows
+                flat = [part.column(c).flatten().to_numpy(zero_copy_only=False) for c in vectors]
+                if sparse:
+                    row = np.repeat(np.arange(n), lengths.filter(known).to_numpy(zero_copy_only=False))
+                    margins = _sparse_margins(row, *flat, n, w)
+                else:
+                    margins = _dense_margins(flat[0].reshape(n, w.shape[1]), w)
+                offsets = pa.array(np.arange(n + 1) * len(w), pa.int32())
+                yield part.select(kept).append_column(
+                    "margins", pa.ListArray.from_arrays(offsets, pa.array(margins.ravel(), pa.float64())))
+
+    schema = StructType([*points.select(*kept).schema.fields, StructField("margins", ArrayType(DoubleType()))])
+    return points.mapInArrow(score, schema)
+
+
+def class_prediction(margins: Column) -> Column:
+    """Class with the largest of ``margins`` (one per class), the lowest class on ties."""
+    return (F.array_position(margins, F.array_max(margins)) - 1).cast("double")
 
 
 def binary_prediction(margin: Column) -> Column:
@@ -198,6 +216,8 @@ def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
     lr = LogisticRegression(family=family, fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
                             standardization=True, maxIter=max_iter, tol=tol)
     model = lr.fit(data)
+    if model.summary.totalIterations >= max_iter:
+        warnings.warn(f"logistic regression stopped after {max_iter} iterations without converging", stacklevel=2)
     if family == "binomial":
         return np.asarray(model.coefficients.toArray(), dtype=float).reshape(1, -1)
     mat = model.coefficientMatrix.toArray()

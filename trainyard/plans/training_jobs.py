@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.functions.columns import array_dot, double_array_literal, keyed_split
+from trainyard.functions.columns import keyed_split
 from trainyard.operators import linear as L
 from trainyard.operators import metrics as M
 from trainyard.operators import points as P
@@ -23,10 +23,9 @@ from trainyard.sources.tables import read_table
 SVM_REG = 0.01
 
 
-def _score(points: DataFrame, w: np.ndarray) -> F.Column:
-    if "indices" in points.columns:
-        return L.sparse_dot(F.col("indices"), F.col("values"), w)
-    return array_dot(F.col("features"), double_array_literal(w))
+def _margins(points: DataFrame, weights: np.ndarray, *keep: str) -> DataFrame:
+    vectors = ["indices", "values"] if "indices" in points.columns else ["features"]
+    return L.with_margins(points.select(*keep, *vectors), np.atleast_2d(weights))
 
 
 def _width(points: DataFrame) -> int:
@@ -51,7 +50,7 @@ def regression_report(points: DataFrame, num_features: int, iterations: int,
                       predictions_path: str | None) -> dict:
     """Fit N least-squares steps on all rows, score the same rows and return the MSE."""
     fit = L.gradient_descent(points, num_features, iterations, L.LEAST_SQUARES)
-    scored = points.select("label", _score(points, fit.weights).alias("prediction"))
+    scored = _margins(points, fit.weights, "label").select("label", F.col("margins")[0].alias("prediction"))
     if predictions_path:
         scored.write.mode("overwrite").parquet(predictions_path)
         scored = points.sparkSession.read.parquet(predictions_path)
@@ -67,7 +66,7 @@ def svm_report(points: DataFrame, key: str, num_features: int, iterations: int,
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
     fit = L.gradient_descent(train, num_features, iterations, L.HINGE, reg=SVM_REG)
-    scored = test.select(key, "label", _score(test, fit.weights).alias("score"))
+    scored = _margins(test, fit.weights, key, "label").select(key, "label", F.col("margins")[0].alias("score"))
     if predictions_path:
         scored.write.mode("overwrite").parquet(predictions_path)
         scored = points.sparkSession.read.parquet(predictions_path)
@@ -87,11 +86,11 @@ def logistic_report(points: DataFrame, key: str, num_classes: int, num_features:
     train_rows = train.count()
     weights = (L.fit_logistic(train, num_classes, num_features) if train_rows
                else np.zeros((num_classes - 1, num_features)))
-    if num_classes == 2:
-        pred = L.binary_prediction(_score(test, weights[0]))
-    else:
-        pred = L.class_prediction([_score(test, weights[c]) for c in range(num_classes - 1)])
-    scored = test.select(key, "label", pred.alias("prediction"))
+    # Class 0 is the pivot: its weights are 0.
+    margins = F.col("margins")
+    pred = L.binary_prediction(margins[1]) if num_classes == 2 else L.class_prediction(margins)
+    scored = _margins(test, np.vstack([np.zeros(num_features), weights]), key, "label").select(
+        key, "label", pred.alias("prediction"))
     if predictions_path:
         scored.write.mode("overwrite").parquet(predictions_path)
         scored = points.sparkSession.read.parquet(predictions_path)

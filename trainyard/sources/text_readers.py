@@ -164,8 +164,8 @@ def validate_libsvm_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_libsvm(lines: DataFrame, dataset: str, num_features: int | None = None) -> DataFrame:
-    """LIBSVM lines of one dataset as sparse rows; blank and '#' lines skipped, any
-    other bad line fails. Width is the largest index over the dataset unless given.
+    """LIBSVM lines of one dataset as sparse rows; blank and '#' lines skipped. Any
+    other bad line fails, and so does a dataset without a line to keep. Width is the largest index over the dataset unless given.
 
     Columns: line_id, label, indices (zero-based), values, num_features.
     """
@@ -179,6 +179,8 @@ def read_libsvm(lines: DataFrame, dataset: str, num_features: int | None = None)
     if stats["bad"]:
         raise BadLineError(f"libsvm dataset {dataset!r}: {stats['bad']} bad line(s), "
                            f"first at line_id {stats['first_bad']}")
+    if not stats["lines"]:
+        raise BadLineError(f"libsvm dataset {dataset!r} has no lines")
     width = num_features if num_features is not None else int(stats["width"] or 0)
     return parsed.select("line_id", "p.label", "p.indices", "p.values",
                          F.lit(width).cast("int").alias("num_features"))
@@ -198,10 +200,11 @@ def libsvm_lines_profile(lines: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.col("p.label"))).alias("labels"))
     labels = F.col("labels")
     top = F.array_max(labels)
-    integral = F.forall(labels, lambda x: (x >= 0) & (x == F.floor(x)) & ~F.isnan(x))
-    classes_ok = (F.col("invalid") == 0) & integral
+    # The largest label for which the number of classes is still an integer.
+    integral = F.forall(labels, lambda x: (x >= 0) & (x <= 2147483646) & (x == F.floor(x)))
+    classes_ok = (F.col("invalid") == 0) & (F.col("valid") > 0) & integral
     binary_ok = ((F.col("invalid") == 0) & (F.col("valid") > 0)
                  & F.forall(labels, lambda x: (x == 0) | (x == 1)))
     return g.select("dataset", "lines", "skipped", "valid", "invalid", "num_features", "labels",
                     binary_ok.alias("binary_ok"), classes_ok.alias("classes_ok"),
-                    F.when(classes_ok, (top + 1).try_cast("int")).alias("num_classes"))
+                    F.when(classes_ok, (top + 1).cast("int")).alias("num_classes"))
