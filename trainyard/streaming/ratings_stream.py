@@ -93,7 +93,8 @@ def stream_profile(ratings: DataFrame, out_dir: str, state_partitions: int | Non
         F.count(F.when(ok, 1)).alias("num_ratings"),
         F.count(F.when(~ok, 1)).alias("unusable_rows"),
         F.count(F.when(ok & bad_value, 1)).alias("out_of_range"))
-    row_key = F.concat_ws("|", *[F.col(c).cast("string") for c in RATING_COLUMNS])
+    # Adding 0 turns -0.0 into 0.0, which is the same rating but another text.
+    row_key = F.concat_ws("|", "user_id", "item_id", F.col("rating") + F.lit(0.0), "ts")
     keys = ratings.where(ok).select(F.explode(F.array(
         F.struct(F.lit("user").alias("kind"), F.col("user_id").cast("string").alias("key")),
         F.struct(F.lit("item").alias("kind"), F.col("item_id").cast("string").alias("key")),
