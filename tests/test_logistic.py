@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from trainyard.plans import training_jobs as TR
+from trainyard.operators import linear as L
 from trainyard.operators import points as P
 
 
@@ -117,3 +118,14 @@ def test_text_report_accuracy_matches_exact_minimiser(spark, sf001):
     rep = TR.logistic_regression_report(spark, sf001).first()
     assert (rep.train_rows, rep.test_rows) == (len(train), len(test))
     assert rep.accuracy == pytest.approx(exact_acc, abs=0.02)
+
+
+def test_sparse_and_dense_fits_agree(spark):
+    r = np.random.default_rng(3)
+    x = np.where(r.random((400, 4)) < 0.5, 0.0, r.normal(size=(400, 4)))
+    y = np.argmax(x @ r.normal(size=(4, 3)) + r.gumbel(size=(400, 3)), axis=1)
+    dense = spark.createDataFrame([(float(c), row.tolist()) for c, row in zip(y, x)], "label double, features array<double>")
+    sparse = spark.createDataFrame(
+        [(float(c), np.flatnonzero(row).tolist(), row[row != 0].tolist()) for c, row in zip(y, x)],
+        "label double, indices array<int>, values array<double>")
+    assert L.fit_logistic(sparse, 3, 4) == pytest.approx(L.fit_logistic(dense, 3, 4), abs=1e-4)

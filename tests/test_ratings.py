@@ -132,13 +132,13 @@ def test_shuffle_join_with_hot_keys_equals_broadcast(spark, sf001):
     users = spark.read.parquet(f"{sf001}/user_factors.parquet")
     items = spark.read.parquet(f"{sf001}/item_factors.parquet")
     small = sorted(tuple(r) for r in R.predict(ratings, users, items).collect())
-    split = sorted(tuple(r) for r in R.predict(ratings, users, items, broadcast_rows=0).collect())
+    split = sorted(tuple(r) for r in R.predict(ratings, users, items, broadcast_bytes=0).collect())
     assert small == split
     a = {r.split: tuple(r) for r in R.evaluate_model(R.label_holdout(ratings), "split", users,
                                                      items, ["train", "test"]).collect()}
     b = {r.split: tuple(r) for r in R.evaluate_model(R.label_holdout(ratings), "split", users,
                                                      items, ["train", "test"],
-                                                     broadcast_rows=0).collect()}
+                                                     broadcast_bytes=0).collect()}
     for k in a:
         assert a[k][:4] == b[k][:4] and a[k][8:] == b[k][8:]
         assert a[k][4] == pytest.approx(b[k][4], rel=1e-9)

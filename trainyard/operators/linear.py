@@ -16,6 +16,7 @@ index, spread over the shuffle partitions, and only the d-vector reaches the dri
 from __future__ import annotations
 
 import math
+import uuid
 import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,10 +25,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from trainyard.session import output_path
+
 LEAST_SQUARES = "least_squares"
 HINGE = "hinge"
 
@@ -182,16 +188,18 @@ def binary_prediction(margin: Column) -> Column:
 
 # ------------------------------------------------------------------ logistic
 
-def _sparse_vector_column(num_features: int):
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-
-    # Spark has no built-in expression that builds an ML sparse vector, so this
-    # small per-row helper packs the arrays once before training.
-    @F.udf(VectorUDT())
-    def to_vector(indices, values):
-        return SparseVector(num_features, list(indices), list(values))
+def _sparse_vectors(points: DataFrame, num_features: int) -> DataFrame:
+    """``label`` and ``features`` as ML sparse vectors.
 
-    return to_vector(F.col("indices"), F.col("values"))
+    These are stored as structs, so a table of such structs is read back as vectors.
+    """
+    path = output_path(points.sparkSession, "sparse_vectors", uuid.uuid4().hex)
+    points.select(F.col("label").cast("double"), F.struct(
+        F.lit(0).cast("tinyint").alias("type"), F.lit(num_features).alias("size"),
+        F.col("indices").cast("array<int>").alias("indices"), F.col("values").cast("array<double>").alias("values"),
+    ).alias("features")).write.parquet(path)
+    schema = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
+    return points.sparkSession.read.schema(schema).parquet(path)
 
 
 def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
@@ -202,16 +210,12 @@ def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
     ``indices``/``values``. Returns a ``(K−1) × d`` matrix in pivot form: row
     ``c−1`` is class c's vector with class 0 fixed at zero.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
     if "indices" in points.columns:
-        vec = _sparse_vector_column(num_features)
+        vectors = _sparse_vectors(points, num_features)
     else:
-        vec = array_to_vector(F.col("features"))
+        vectors = points.select("label", array_to_vector(F.col("features")).alias("features"))
     meta = {"ml_attr": {"type": "nominal", "num_vals": int(num_classes), "name": "label"}}
-    data = points.select(F.col("label").cast("double").alias("label", metadata=meta),
-                         vec.alias("features"))
+    data = vectors.select(F.col("label").cast("double").alias("label", metadata=meta), "features")
     family = "binomial" if num_classes == 2 else "multinomial"
     lr = LogisticRegression(family=family, fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
                             standardization=True, maxIter=max_iter, tol=tol)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from trainyard.functions.columns import (
     HOLDOUT_SPLITS, THREE_WAY_SPLITS, array_dot, holdout_split, stack_rows, three_way_split,
     ts_bucket, usable_rating)
-from trainyard.functions.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, hot_key_join
+from trainyard.functions.joins import DEFAULT_BROADCAST_BYTES, hot_key_join, vectors_fit_broadcast
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
@@ -135,35 +135,34 @@ def pair_repeats(ratings: DataFrame, guest_user: int = 0) -> DataFrame:
 
 
 def join_factors(rows: DataFrame, factors: DataFrame, id_name: str, vec_name: str, how: str,
-                 broadcast_rows: int) -> DataFrame:
+                 broadcast_bytes: int) -> DataFrame:
     """Join the vectors of one side onto rows, as ``vec_name``; see attach_factors."""
     side = factors.select(F.col("id").cast("bigint").alias(id_name),
                           F.col("features").alias(vec_name))
-    if fits_broadcast(side, broadcast_rows):
+    if vectors_fit_broadcast(side, vec_name, broadcast_bytes):
         return rows.join(F.broadcast(side), id_name, how)
     return hot_key_join(rows, side, id_name, how)
 
 
 def attach_factors(rows: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                    how: str = "inner",
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Join user vectors ``u`` and item vectors ``v`` onto rows keyed by user_id, item_id.
 
     Factor tables grow with the data, so they are broadcast only under a checked
-    row bound. Above it the join shuffles, and keys holding an outsized share of
-    the rows (a shared guest account, the most rated title) are split out and
-    joined against a broadcast of just their factor rows.
+    size. Above it the join shuffles, and keys holding an outsized share of the rows
+    (a shared guest account, the most rated title) are cut into pieces.
     """
-    joined = join_factors(rows, user_factors, "user_id", "u", how, broadcast_rows)
-    return join_factors(joined, item_factors, "item_id", "v", how, broadcast_rows)
+    joined = join_factors(rows, user_factors, "user_id", "u", how, broadcast_bytes)
+    return join_factors(joined, item_factors, "item_id", "v", how, broadcast_bytes)
 
 
 def predict(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
-            broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+            broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Usable ratings whose user and item both have factors, with
     ``prediction = Σ u_j·v_j`` in double. A pair rated k times gives k rows."""
     joined = attach_factors(usable(ratings).select(*RATING_COLUMNS), user_factors,
-                            item_factors, "inner", broadcast_rows)
+                            item_factors, "inner", broadcast_bytes)
     return joined.select(*RATING_COLUMNS, array_dot(F.col("u"), F.col("v")).alias("prediction"))
 
 
@@ -183,13 +182,13 @@ _EVAL_SUMS = ("rows", "scored", "pairs", "k_s", "k_k", "sse", "sum_rating",
 
 def evaluate_pairs(pairs: DataFrame, label: str, user_factors: DataFrame,
                    item_factors: DataFrame,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Score pair moments against a factor model and total them per label.
 
     Output per label: rows, scored, pairs (scored distinct pairs), ``k_s = Σ k·s``,
     ``k_k = Σ k²``, ``sse = Σ s``, sum_rating and the three cold counts.
     """
-    joined = attach_factors(pairs, user_factors, item_factors, "left", broadcast_rows)
+    joined = attach_factors(pairs, user_factors, item_factors, "left", broadcast_bytes)
     p = array_dot(F.col("u"), F.col("v"))
     has_u, has_v = F.col("u").isNotNull(), F.col("v").isNotNull()
     scored = has_u & has_v
@@ -243,13 +242,13 @@ def row_rmse(sse: Column, scored: Column) -> Column:
 
 def evaluate_model(labelled: DataFrame, label: str, user_factors: DataFrame,
                    item_factors: DataFrame, labels: Sequence | None = None,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Pair moments of labelled usable ratings scored per label; see evaluate_pairs.
 
     With ``labels`` every listed label appears, zero-filled.
     """
     totals = evaluate_pairs(pair_moments(labelled, label), label, user_factors, item_factors,
-                            broadcast_rows)
+                            broadcast_bytes)
     if labels is not None:
         totals = complete_labels(totals, label, labels)
     return totals

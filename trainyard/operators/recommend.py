@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainyard.functions.columns import all_finite, is_finite
-from trainyard.functions.joins import DEFAULT_BROADCAST_ROWS
+from trainyard.functions.joins import DEFAULT_BROADCAST_BYTES
 from trainyard.operators.ratings import join_factors
 
 QUERY_BLOCK = 1024
@@ -131,7 +131,7 @@ def _solve(reg: float, width: int):
 
 
 def fold_in(ratings: DataFrame, side: str, own: DataFrame, others: DataFrame, reg: float = 0.1,
-            width: int = FACTORS, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+            width: int = FACTORS, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Vectors for the users (``side`` 'user') or titles ('item') that ``own`` lacks.
 
     Each is the ridge solution over the n ratings whose other side has a vector in
@@ -146,7 +146,7 @@ def fold_in(ratings: DataFrame, side: str, own: DataFrame, others: DataFrame, re
              .join(own.select(F.col("id").alias(key)), key, "left_anti")
              .groupBy(key, other).agg(F.count("*").alias("n"), F.sum("rating").alias("r")))
     v = lambda i: F.col("v")[i]
-    known = join_factors(pairs, others, other, "v", "inner", broadcast_rows)
+    known = join_factors(pairs, others, other, "v", "inner", broadcast_bytes)
     sums = known.groupBy(F.col(key).alias("id")).agg(
         F.sum("n").alias("ratings_used"),
         F.array(*[F.sum(F.col("n") * v(i) * v(j)) for i in range(width) for j in range(i, width)]).alias("products"),
