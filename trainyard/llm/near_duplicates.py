@@ -31,6 +31,8 @@ RECALL = 0.99
 BLOCK_TEXTS = 512
 
 _IS_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+# The same for whole texts: a letter or digit of ASCII, or any other character.
+_HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
 _CHUNK = 1 << 15
 TEXT_BYTES = 1 << 20
 
@@ -224,7 +226,10 @@ def link_near_duplicates(docs: DataFrame, work_dir: str, id_column: str = "doc_i
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(kept))],
                 ["id", "digest", "keys"])
 
-    (texts.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    # Texts without words are told apart by their marks alone, whatever white space they have.
+    whole = F.coalesce("text", F.lit(""))
+    marks = F.when(whole.rlike(_HAS_WORD), whole).otherwise(F.regexp_replace(whole, r"\s+", ""))
+    (texts.withColumn("digest", F.sha2(marks, 256))
      .mapInArrow(sign, f"id {id_type}, digest string, keys array<long>").write.parquet(f"{work_dir}/signed"))
     signed = spark.read.parquet(f"{work_dir}/signed")
     copies = (signed.where(F.size("keys") > 0).groupBy("id").agg(F.min("digest").alias("digest"))
@@ -304,11 +309,17 @@ def drop_near_duplicates(docs: DataFrame, work_dir: str, id_column: str = "doc_i
                          text_column: str = "text") -> DataFrame:
     """``docs`` with one document, the one of least id, left of each near-duplicate class.
 
-    Rows with a null id stay. Rules and limits are those of ``link_near_duplicates``.
+    Of texts without words, one is left for each run of marks; empty, blank and null texts
+    count as one. Rows with a null id stay. Other rules are those of ``link_near_duplicates``.
     """
     classes = link_near_duplicates(docs, work_dir, id_column, text_column)
     extra = classes.where(F.col(id_column) != F.col("class_id")).select(id_column)
-    return docs.join(extra, id_column, "left_anti").select(docs.columns)
+    signed = docs.sparkSession.read.parquet(f"{work_dir}/signed")
+    wordless = (signed.groupBy("id").agg(F.max(F.size("keys")).alias("keys"), F.min("digest").alias("digest"))
+                .where("keys = 0"))
+    firsts = wordless.groupBy("digest").agg(F.min("id").alias("id"))
+    copies = wordless.join(firsts, "id", "left_anti").select(F.col("id").alias(id_column))
+    return docs.join(extra.union(copies), id_column, "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
