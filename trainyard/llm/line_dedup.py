@@ -1,5 +1,6 @@
 """Removal of lines that repeat an earlier line, exactly or but for a few edits.
 
+Exact repeats are found by hash, in short lines too; repeats with edits only among longer ones.
 Two lines within k edits, each cut into k + 1 segments of one size, share a segment: the first
 at the start, the last at the end, the others at nearly the same place. Each line is listed
 under the hashes of its segments and of the substrings where another line's segment may have
@@ -20,8 +21,11 @@ from trainyard.session import output_path
 from trainyard.sources.tables import read_table
 
 MAX_EDITS = 2
-# Shorter lines are headings, brackets or list marks that repeat for good reason.
+# Shorter lines are not compared by edits, as a few edits turn one into another.
 MIN_CHARS = 30
+# Bytes of letters and digits; short lines with fewer are blank, brackets or list marks such as "(viii)",
+# which repeat for good reason.
+MIN_WORD_BYTES = 6
 
 
 # Lines whose lengths fall into one step have segments of one size.
@@ -142,7 +146,8 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
     """``docs`` with every line removed that repeats an earlier line within ``max_edits`` edits.
 
     Lines come in the order of ids, then of their place in the text; the first of several
-    alike stays. Lines under ``min_chars`` characters always stay. All rows and columns are
+    alike stays. Lines under ``min_chars`` characters go only if they repeat one exactly, and
+    always stay if their letters and digits take under ``MIN_WORD_BYTES`` bytes. All rows and columns are
     kept; a text whose lines all go becomes empty, and a null text stays null. Rows that
     repeat both id and text lose the same lines; null ids come first. ``lines_removed`` is
     added, replacing a column of that name. ``work_dir`` is a new folder that all executors
@@ -152,12 +157,13 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
     docs = docs.drop("lines_removed")
     key = [F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_text_hash")]
     lines = (docs.select(*key, F.posexplode(F.split(text_column, "\n")).alias("_at", "_line"))
-             .where(F.length("_line") >= min_chars)
+             .where((F.length("_line") >= min_chars) | (F.octet_length(
+                 F.regexp_replace("_line", r"[^\p{L}\p{N}]+", "")) >= MIN_WORD_BYTES))
              .select(F.struct("_id", "_text_hash", "_at").alias("_place"), "_line",
                      F.xxhash64("_line").alias("_hash"), F.xxhash64(F.lit(1), "_line").alias("_check")))
 
-    # One row for each distinct line: its first place, and the substrings it is listed under.
-    known = lines.withColumn("keys", segment_keys(F.col("_line"), max_edits)).withColumn(
+    # One row for each distinct longer line, with the substrings it is listed under.
+    known = lines.where(F.length("_line") >= min_chars).withColumn("keys", segment_keys(F.col("_line"), max_edits)).withColumn(
         "parities", letter_parities(F.split("_line", ""))).groupBy("_hash").agg(
         F.any_value("parities").alias("parities"), F.any_value("keys").alias("keys"))
     listed = known.select("_hash", "parities", F.posexplode("keys").alias("at", "key"))
