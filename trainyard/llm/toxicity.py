@@ -34,7 +34,6 @@ _MARKS = re.compile(r"[\W_]+")
 
 PREFIX_LENGTHS = (4, 5, 6, 8)
 WHOLE_WORD = 12
-MAX_ENTRIES = 5_000
 MAX_FITTED_ROWS = 20_000
 
 
@@ -115,14 +114,15 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = ()) -> dict[str, float]:
-    """Weights of the entries that mark toxic texts, from all rows of (text, toxic).
+    """Weights of the entries that mark toxic texts, from all distinct texts of (text, toxic).
 
+    A text counts once, however many copies it has; it is toxic if half of its labels say so.
     An entry's weight is the log ratio of the shares of toxic and clean texts that hold it; it
     is kept when it stands well clear of chance. A whole word that begins with an entry but is
-    at home in clean texts becomes an exception, as do the phrases in ``exceptions``. The
-    lexicon keeps the ``MAX_ENTRIES`` clearest entries.
+    at home in clean texts becomes an exception, as do the phrases in ``exceptions``.
     """
-    counts = labelled.mapInArrow(_count_entries, "term string, toxic long, clean long")
+    texts = labelled.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    counts = texts.mapInArrow(_count_entries, "term string, toxic long, clean long")
     counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     counts = counts.where("toxic + clean >= 5").persist()
     try:
@@ -133,8 +133,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = ()) -> dict[s
         judged = counts.where("term != ''").select(
             "term", F.log(share("toxic", total["toxic"]) / share("clean", total["clean"])).alias("weight"),
             F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)).alias("error"))
-        clear = (judged.where("weight >= 1.2 and weight >= 5 * error")
-                 .orderBy(F.desc(F.col("weight") / F.col("error")), "term").limit(MAX_ENTRIES).collect())
+        clear = judged.where("weight >= 1.2 and weight >= 5 * error").collect()
         weights = {r["term"]: r["weight"] for r in clear}
         begins = {t for t in weights if not t.endswith(" ")}
         if begins:
@@ -142,7 +141,7 @@ def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = ()) -> dict[s
             at_home = judged.where("term like '% ' and weight <= 0").select(
                 "term", F.explode(F.array(*[F.substring("term", 1, n + 1) for n in PREFIX_LENGTHS]))
                 .alias("begin")).join(F.broadcast(known), "begin").select("term").distinct()
-            weights |= {r["term"]: 0.0 for r in at_home.limit(MAX_ENTRIES).collect()}
+            weights |= {r["term"]: 0.0 for r in at_home.collect()}
     finally:
         counts.unpersist()
     return weights | {fold(phrase): 0.0 for phrase in exceptions}
@@ -153,13 +152,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                  exceptions: Iterable[str] = ()) -> ToxicityModel:
     """Learn the lexicon from every labelled text, and the curve from at most 20,000 of them.
 
+    Copies of a text teach once.
     Labels that are null, and labels without a text, teach nothing. Without any label, every
     text scores one half at most.
     """
     labels = labels.where(F.col(label_column).isNotNull()).select(
         F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("toxic"))
     texts = docs.select(F.col(id_column).alias("_id"), F.col(text_column).alias("text"))
-    # Where the labels are few enough to send around, no text is shuffled.
+    # Where the labels are few enough to send around, only labelled texts are shuffled.
     taught = F.broadcast(labels) if fits_broadcast(labels) else labels
     weights = learn_lexicon(texts.join(taught, "_id").select("text", "toxic"), exceptions)
     lexicon = labels.sparkSession.sparkContext.broadcast(weights)
@@ -168,12 +168,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         match = Lexicon(lexicon.value)
         for batch in batches:
             found = np.array([match.features(t.as_py() or "") for t in batch.column(0)]).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), batch.column(1)],
-                                             ["a", "b", "c", "toxic"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found.T.copy()), batch.column(1), batch.column(2)],
+                                             ["a", "b", "c", "toxic", "hash"])
 
     sample = F.broadcast(labels.orderBy(F.xxhash64("_id"), "_id").limit(MAX_FITTED_ROWS))
-    rows = np.array(texts.join(sample, "_id").select("text", "toxic").mapInArrow(
-        run, "a double, b double, c double, toxic int").collect(), float).reshape(-1, 4)
+    found = texts.join(sample, "_id").select("text", "toxic", F.xxhash64("text").alias("hash")).mapInArrow(
+        run, "a double, b double, c double, toxic int, hash long")
+    rows = np.array(found.groupBy("hash", "a", "b", "c").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+                    .orderBy("hash").select("a", "b", "c", "toxic").collect(), float).reshape(-1, 4)
     return ToxicityModel(weights, fit_curve(rows[:, :3], rows[:, 3]))
 
 
