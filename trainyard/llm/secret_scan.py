@@ -30,8 +30,10 @@ _SHAPES = (
     ("gh", re.compile(r"gh[pousr]_[A-Za-z0-9]{36,}")),
     ("xox", re.compile(r"xox[abprs]-[A-Za-z0-9-]{10,}")),
     ("eyJ", re.compile(r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")),
-    ("-----BEGIN", re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]{1,8000}")),
-    ("://", re.compile(r"(?<=://)[^\s/:@]{1,100}:[^\s/:@]{3,200}(?=@)")),
+    # To the END line, or as far as a cut-off key goes.
+    ("-----BEGIN", re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+"
+                              r"-----END [A-Z ]{0,30}PRIVATE KEY-----|[A-Za-z0-9+/=\s]+)")),
+    ("://", re.compile(r"(?<=://)[^\s/:@]{1,100}:[^\s/:@]{3,}+(?=@)")),
 )
 # A value with fewer different characters is a placeholder such as "xxxxxxxxxxxx".
 MIN_DIFFERENT = 6
