@@ -18,8 +18,10 @@ from trainyard.sources.tables import read_table
 
 # Share of an item's characters that may differ.
 ERROR_RATE = 0.05
-# Shorter items are common phrases and name no passage.
+# Shorter items must occur exactly, as whole words.
 MIN_ITEM_CHARS = 30
+# Items of fewer bytes are words like "the", which name no passage.
+MIN_ITEM_BYTES = 6
 # Characters of items that one pass over the documents looks for.
 BLOCK_CHARS = 20_000_000
 _MARKS = re.compile(r"[\W_]+")
@@ -68,8 +70,10 @@ class PassageFinder:
         self.items, self._pieces = [], ahocorasick.Automaton()
         pieces: dict[str, list[tuple[int, int]]] = {}
         for key, text in items:
+            budget = int(len(text) * error_rate)
+            if len(text) < MIN_ITEM_CHARS:
+                text, budget = f" {text} ", 0
             n = len(text)
-            budget = int(n * error_rate)
             cuts = [n * i // (budget + 1) for i in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(text[a:b], []).append((len(self.items), a))
@@ -83,6 +87,7 @@ class PassageFinder:
         """(place of the item, least distance) of every item within its budget."""
         if not self.items:
             return []
+        text = f" {text} "
         windows: dict[int, list[tuple[int, int]]] = {}
         for end, (size, places) in self._pieces.iter(text):
             for item, offset in places:
@@ -110,7 +115,7 @@ def _blocks(items: DataFrame, id_column: str, text_column: str) -> Iterator[list
     block, size = [], 0
     for key, text in items.select(id_column, text_column).toLocalIterator():
         text = plain(text or "")
-        if len(text) >= MIN_ITEM_CHARS:
+        if len(text.encode()) >= MIN_ITEM_BYTES:
             block.append((key, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -145,7 +150,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     """One row per document and benchmark item that it contains: ids and ``distance``.
 
     Texts are compared in lower case with marks made spaces. Null or empty texts contain
-    nothing. Items that are null or have under 30 plain characters are passed over. Repeated
+    nothing. Items under 30 plain characters must occur exactly, as whole words; those that are
+    null or under 6 bytes are passed over. Repeated
     documents and items are each reported; empty tables give an empty result. Items are
     searched in blocks of bounded size, each in one pass over the documents.
     """
