@@ -33,7 +33,7 @@ MIN_COUNT = 30
 TOP = 2000
 # A longer phrase hides those inside it when it has this share of their occurrences.
 HIDING_PERCENT = 80
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 FILTER_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15
 
@@ -46,7 +46,8 @@ class ShardIndex:
     """Intervals of the phrases in a text of word ids, where 0 ends a phrase.
 
     ``before`` and ``after`` hold the ids in front of the sorted suffixes, and behind the
-    sorted reversed prefixes. Suffixes are sorted by as many words as phrases can have.
+    sorted reversed prefixes. Both are sorted by one word less than the longest phrase has, as
+    the last word to join a phrase only needs to be counted.
     """
 
     def __init__(self, before: np.ndarray, after: np.ndarray):
@@ -54,10 +55,6 @@ class ShardIndex:
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(before))])
         self._steps = [_places(before), _places(after)]
 
-    @classmethod
-    def build(cls, ids: np.ndarray, longest: int = LONGEST) -> ShardIndex:
-        return cls(_preceding(ids, longest), _preceding(ids[::-1], longest))
-
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All phrases of one word: (n, 1) ids, and where their two intervals start and how long they are."""
         ids = np.flatnonzero(np.diff(self.starts)[1:]) + 1
@@ -89,20 +86,23 @@ class ShardIndex:
         return both[kept], grown[:, kept], sizes[kept]
 
 
-def _preceding(ids: np.ndarray, longest: int) -> np.ndarray:
-    """The id in front of each suffix, the suffixes sorted by their first ``longest`` ids."""
-    rank, known = ids.astype(np.int64), 1
-    while known < longest:
-        step = min(known, longest - known)
-        rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + np.roll(rank, -step), return_inverse=True)[1]
-        known += step
-    return np.roll(ids, 1)[np.argsort(rank, kind="stable")]
+def _preceding(ids: np.ndarray, depth: int = LONGEST - 1) -> np.ndarray:
+    """The id in front of each suffix, the suffixes sorted by their first ``depth`` ids."""
+    columns = [np.roll(ids, -i).astype(np.int64) for i in range(depth)]
+    bits = 63 // depth
+    if ids.max(initial=0) >> bits:
+        return np.roll(ids, 1)[np.lexsort(columns[::-1])]
+    key = np.zeros(len(ids), np.int64)
+    for column in columns:
+        key = (key << bits) | column
+    return np.roll(ids, 1)[np.argsort(key)]
 
 
 def _places(column: np.ndarray) -> np.ndarray:
     """Where the suffix that begins with each id of the column stands in the sorted order."""
     places = np.empty(len(column), np.int64)
-    places[np.argsort(column, kind="stable")] = np.arange(len(column))
+    at = np.arange(len(column))
+    places[np.argsort(column * np.int64(len(column)) + at)] = at
     return places
 
 
@@ -183,11 +183,11 @@ def index_shards(docs: DataFrame, frequent: DataFrame) -> DataFrame:
             kept[:2] = False
             ids = np.where(kept, np.cumsum(kept), 0).astype(np.int32)[ids]
             ids = ids[(ids > 0) | (np.roll(ids, 1) > 0)]  # one 0 between pieces is enough
-            index = ShardIndex.build(np.append(ids, np.int32(0)))
+            ids = np.append(ids, np.int32(0))
             words = [w for w, k in zip(words, kept, strict=True) if k]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang]), pa.array([[w.decode() for w in words]], pa.list_(pa.string())),
-                 pa.array([index.before.tobytes()]), pa.array([index.after.tobytes()])],
+                 pa.array([_preceding(ids).tobytes()]), pa.array([_preceding(ids[::-1]).tobytes()])],
                 ["lang", "words", "before", "after"])
 
     return docs.mapInArrow(run, "lang string, words array<string>, before binary, after binary")
