@@ -36,6 +36,8 @@ HIDING_PERCENT = 80
 SHARD_WORDS = 1_000_000
 FILTER_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15
+# Occurrences that are looked at together, to bound the memory of a task.
+_STEP = 1 << 18
 
 _TABLE = byte_table(spaces=b" \t", breaks=b".,;:!?\n\x0b\x0c\r")
 # What the checksums of a language, a word and the next one are multiplied with.
@@ -63,6 +65,15 @@ class ShardIndex:
     def extend(self, phrases: np.ndarray, starts: np.ndarray, counts: np.ndarray,
                right: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every phrase with every word that stands next to it, on its right or left side."""
+        part = np.cumsum(counts) // _STEP
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(counts)]
+        grown = [self._extend(phrases[a:b], starts[:, a:b], counts[a:b], right)
+                 for a, b in zip(cuts, cuts[1:], strict=False)]
+        return tuple(np.concatenate(column, axis=-1 if column[0].ndim == 2 and i else 0)
+                     for i, column in enumerate(zip(*grown, strict=True)))
+
+    def _extend(self, phrases: np.ndarray, starts: np.ndarray, counts: np.ndarray,
+                right: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         column, side = (self.after, 1) if right else (self.before, 0)
         owner = np.repeat(np.arange(len(counts)), counts)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -121,19 +132,19 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
 
     for batch in batches:
         batch = pa.Table.from_batches([batch]).sort_by("lang").combine_chunks()
+        first = 0
         for run in batch.column("lang").combine_chunks().value_counts().to_pylist():
             lang, rows = run["values"], run["counts"]
-            if lang not in vocabularies:
-                vocabularies[lang] = defaultdict(None, {BREAK: 0, TEXT_END: 0})
-                vocabularies[lang].default_factory = vocabularies[lang].__len__
-            ids = vocabularies[lang]
-            for _, _, words in cut_words(batch.column("text").slice(0, rows).combine_chunks(), _TABLE):
-                texts[lang].append(np.fromiter(map(ids.__getitem__, words), np.int32, len(words)))
+            for _, _, words in cut_words(batch.column("text").slice(first, rows).combine_chunks(), _TABLE):
+                if lang not in vocabularies:
+                    vocabularies[lang] = defaultdict(None, {BREAK: 0, TEXT_END: 0})
+                    vocabularies[lang].default_factory = vocabularies[lang].__len__
+                texts[lang].append(np.fromiter(map(vocabularies[lang].__getitem__, words), np.int32, len(words)))
                 held += len(words)
-            batch = batch.slice(rows)
-        if held >= SHARD_WORDS:
-            yield from built()
-            held = 0
+                if held >= SHARD_WORDS:
+                    yield from built()
+                    held = 0
+            first += rows
     yield from built()
 
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 # These bytes occur in no UTF-8 text, so they can stand between words.
 TEXT_END, BREAK = b"\xff", b"\xfe"
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 
 def byte_table(spaces: bytes, breaks: bytes = b"") -> bytes:
@@ -24,7 +24,7 @@ def byte_table(spaces: bytes, breaks: bytes = b"") -> bytes:
 
 
 def cut_words(texts: pa.Array, table: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
-    """First row, row behind the last, and words of some megabytes of text at a time.
+    """First row, row behind the last, and words of about a megabyte of text at a time.
 
     Each text ends with a ``TEXT_END``; null texts are empty. No text is split. The table
     must turn all white space of ASCII into spaces or breaks.
