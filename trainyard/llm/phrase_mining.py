@@ -47,15 +47,15 @@ _FACTORS = (1, 31, 1009)
 class ShardIndex:
     """Intervals of the phrases in a text of word ids, where 0 ends a phrase.
 
-    ``before`` and ``after`` hold the ids in front of the sorted suffixes, and behind the
+    ``before`` holds the ids in front of the sorted suffixes, and ``after`` those behind the
     sorted reversed prefixes. Both are sorted by one word less than the longest phrase has, as
     the last word to join a phrase only needs to be counted.
     """
 
-    def __init__(self, before: np.ndarray, after: np.ndarray):
-        self.before, self.after = before, after
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(before))])
-        self._steps = [_places(before), _places(after)]
+    def __init__(self, ids: np.ndarray):
+        self.before, self.after = _preceding(ids), _preceding(ids[::-1])
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(ids))])
+        self._steps = [_places(self.before), _places(self.after)]
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All phrases of one word: (n, 1) ids, and where their two intervals start and how long they are."""
@@ -183,45 +183,32 @@ def _checksums(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
 
 
-def index_shards(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """One index for each language and shard of ``docs`` (lang, text), over its frequent words."""
+def _listed(docs: DataFrame, frequent: DataFrame, enumerate_phrases: Callable) -> DataFrame:
+    """Sums over all shards of what ``enumerate_phrases(index, lang, checksums)`` lists.
+
+    The indexes hold the words in ``frequent`` only; other words end a phrase.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(_bits(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(shipped.value, np.uint8)
         for lang, words, ids in _shards(batches):
-            kept = _is_set(bitmap, lang, _checksums(words))
+            sums = _checksums(words)
+            kept = _is_set(bitmap, lang, sums)
             kept[:2] = False
             ids = np.where(kept, np.cumsum(kept), 0).astype(np.int32)[ids]
             ids = ids[(ids > 0) | (np.roll(ids, 1) > 0)]  # one 0 between pieces is enough
-            ids = np.append(ids, np.int32(0))
-            words = [w for w, k in zip(words, kept, strict=True) if k]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang]), pa.array([[w.decode() for w in words]], pa.list_(pa.string())),
-                 pa.array([_preceding(ids).tobytes()]), pa.array([_preceding(ids[::-1]).tobytes()])],
-                ["lang", "words", "before", "after"])
-
-    return docs.mapInArrow(run, "lang string, words array<string>, before binary, after binary")
-
-
-def _listed(shards: DataFrame, enumerate_phrases: Callable) -> DataFrame:
-    """Sums over all shards of what ``enumerate_phrases(index, lang, checksums)`` lists."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words = batch.column(1)[row].values
-                lang = batch.column(0)[row].as_py()
-                index = ShardIndex(*(np.frombuffer(batch.column(c)[row].as_buffer(), np.int32) for c in (2, 3)))
-                sums = np.append(0, _checksums(words.cast(pa.binary()).to_pylist()))
-                for phrases, counts in enumerate_phrases(index, lang, sums):
-                    for a in range(0, len(counts), 1 << 17):
-                        parts = [words.take(pa.array(ids - 1)) for ids in phrases[a:a + (1 << 17)].T]
-                        joined = pc.binary_join_element_wise(*parts, " ")
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(joined)), joined, pa.array(counts[a:a + (1 << 17)])],
-                            ["lang", "phrase", "count"])
-
-    return (shards.mapInArrow(run, "lang string, phrase string, count long")
+            index = ShardIndex(np.append(ids, np.int32(0)))
+            words = pa.array(words[2:]).cast(pa.string()).filter(pa.array(kept[2:]))
+            for phrases, counts in enumerate_phrases(index, lang, np.append(0, sums[kept])):
+                for a in range(0, len(counts), _STEP):
+                    parts = [words.take(pa.array(ids - 1)) for ids in phrases[a:a + _STEP].T]
+                    joined = pc.binary_join_element_wise(*parts, " ")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(joined)), joined, pa.array(counts[a:a + _STEP])],
+                        ["lang", "phrase", "count"])
+
+    return (docs.mapInArrow(run, "lang string, phrase string, count long")
             .groupBy("lang", "phrase").agg(F.sum("count").alias("count")))
 
 
@@ -241,14 +228,11 @@ def frequent_phrases(docs: DataFrame, work_dir: str, min_count: int = MIN_COUNT,
     words = spark.read.parquet(f"{work_dir}/words")
     enough = F.col("count") >= min_count
 
-    index_shards(docs, words.where(enough)).write.option("parquet.block.size", 16 << 20).parquet(f"{work_dir}/shards")
-    shards = spark.read.parquet(f"{work_dir}/shards")
-
     def pairs(index: ShardIndex, lang: str, sums: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         phrases, _, counts = index.extend(*index.words(), right=True)
         yield phrases, counts
 
-    _listed(shards, pairs).where(enough).write.parquet(f"{work_dir}/pairs")
+    _listed(docs, words.where(enough), pairs).where(enough).write.parquet(f"{work_dir}/pairs")
     found = spark.read.parquet(f"{work_dir}/pairs")
     shipped = spark.sparkContext.broadcast(_bits(found))
 
@@ -266,7 +250,7 @@ def frequent_phrases(docs: DataFrame, work_dir: str, min_count: int = MIN_COUNT,
             if size < LONGEST:
                 held = index.extend(*held, right=not right)
 
-    _listed(shards, longer).where(enough).write.parquet(f"{work_dir}/longer")
+    _listed(docs, words.where(enough), longer).where(enough).write.parquet(f"{work_dir}/longer")
     phrases = words.where(enough).union(found).union(spark.read.parquet(f"{work_dir}/longer"))
     size = F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1
     return (phrases.select("lang", "phrase", size.alias("size"), "count"),
