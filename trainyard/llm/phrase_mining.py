@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,12 @@ MIN_COUNT = 30
 TOP = 2000
 # A longer phrase hides those inside it when it has this share of their occurrences.
 HIDING_PERCENT = 80
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 600_000
 FILTER_BITS = 1 << 26
 _BUCKET_BITS = 1 << 15
 # Occurrences that are looked at together, to bound the memory of a task.
 _STEP = 1 << 18
+_ROWS = 500
 
 _TABLE = byte_table(spaces=b" \t", breaks=b".,;:!?\n\x0b\x0c\r")
 # What the checksums of a language, a word and the next one are multiplied with.
@@ -131,11 +133,15 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
             yield lang, list(vocabularies.pop(lang)), np.concatenate(texts.pop(lang))
 
     for batch in batches:
-        batch = pa.Table.from_batches([batch]).sort_by("lang").combine_chunks()
+        order = pc.sort_indices(batch.column(0))
         first = 0
-        for run in batch.column("lang").combine_chunks().value_counts().to_pylist():
-            lang, rows = run["values"], run["counts"]
-            for _, _, words in cut_words(batch.column("text").slice(first, rows).combine_chunks(), _TABLE):
+        for run in batch.column(0).take(order).value_counts().to_pylist():
+            lang, last = run["values"], first + run["counts"]
+            # Some rows at a time, so that the batch is never copied whole.
+            parts = (cut_words(batch.column(1).take(order[a:min(a + _ROWS, last)]), _TABLE)
+                     for a in range(first, last, _ROWS))
+            first = last
+            for _, _, words in chain.from_iterable(parts):
                 if lang not in vocabularies:
                     vocabularies[lang] = defaultdict(None, {BREAK: 0, TEXT_END: 0})
                     vocabularies[lang].default_factory = vocabularies[lang].__len__
@@ -144,7 +150,6 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
                 if held >= SHARD_WORDS:
                     yield from built()
                     held = 0
-            first += rows
     yield from built()
 
 

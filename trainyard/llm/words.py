@@ -29,13 +29,12 @@ def cut_words(texts: pa.Array, table: bytes) -> Iterator[tuple[int, int, list[by
     Each text ends with a ``TEXT_END``; null texts are empty. No text is split. The table
     must turn all white space of ASCII into spaces or breaks.
     """
-    texts = texts.cast(pa.large_binary())
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     first, held = 0, 0
     for row, size in enumerate(sizes):
         held += size
         if held >= PART_BYTES or row + 1 == len(sizes):
-            part = texts.slice(first, row + 1 - first).to_pylist()
+            part = texts.slice(first, row + 1 - first).cast(pa.large_binary()).to_pylist()
             data = b"".join(piece for text in part for piece in ((text or b"").translate(table), b" \xff "))
             yield first, row + 1, data.replace(BREAK, b" \xfe ").split()
             first, held = row + 1, 0
