@@ -22,10 +22,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trainyard.llm.words import BREAK, TEXT_END, byte_table, cut_words
+from trainyard.llm.words import (
+    BREAK, TEXT_END, byte_table, checksum_bitmap, cut_words, in_bitmap, word_checksums)
 from trainyard.session import output_path
 from trainyard.sources.tables import read_table
 
@@ -35,8 +36,6 @@ TOP = 2000
 # A longer phrase hides those inside it when it has this share of their occurrences.
 HIDING_PERCENT = 80
 SHARD_WORDS = 600_000
-FILTER_BITS = 1 << 26
-_BUCKET_BITS = 1 << 15
 # Occurrences that are looked at together, to bound the memory of a task.
 _STEP = 1 << 18
 _ROWS = 500
@@ -162,30 +161,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["lang", "phrase", "count"])
 
 
-def _bits(frequent: DataFrame) -> bytes:
-    """A bitmap of ``FILTER_BITS`` bits with one set for each (lang, phrase) of one or two words."""
-    sums = [F.crc32(c.cast("binary")) * f for c, f in zip(
-        (F.col("lang"), F.substring_index("phrase", " ", 1),
-         F.when(F.col("phrase").contains(" "), F.substring_index("phrase", " ", -1)).otherwise("")),
-        _FACTORS, strict=True)]
-    bit = (sums[0] + sums[1] + sums[2]) % FILTER_BITS
-    buckets = frequent.select(bit.alias("bit")).groupBy(F.expr(f"bit div {_BUCKET_BITS}").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.col("bit") % _BUCKET_BITS).alias("bits"))
-    bitmap = bytearray(FILTER_BITS // 8)
-    for row in buckets.toLocalIterator():
-        at = row["bucket"] * _BUCKET_BITS // 8
-        bitmap[at:at + len(row["bits"])] = row["bits"]
-    return bytes(bitmap)
+def _bitmap(frequent: DataFrame) -> bytes:
+    """A bitmap of the (lang, phrase) in ``frequent``, phrases having one or two words."""
+    second = F.when(F.col("phrase").contains(" "), F.substring_index("phrase", " ", -1)).otherwise("")
+    parts = (F.col("lang"), F.substring_index("phrase", " ", 1), second)
+    sums = [F.crc32(part.cast("binary")) * factor for part, factor in zip(parts, _FACTORS, strict=True)]
+    return checksum_bitmap(frequent.select(sums[0] + sums[1] + sums[2]))
 
 
-def _is_set(bitmap: np.ndarray, lang: str, first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
-    """Whether the bits of words or pairs are set, given the checksums of their words."""
-    bit = (zlib.crc32(lang.encode()) * _FACTORS[0] + first * _FACTORS[1] + second * _FACTORS[2]) % FILTER_BITS
-    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
-
-
-def _checksums(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+def _is_frequent(bitmap: bytes, lang: str, first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
+    """Whether words or pairs are in the bitmap, given the checksums of their words."""
+    return in_bitmap(bitmap, zlib.crc32(lang.encode()) * _FACTORS[0] + first * _FACTORS[1] + second * _FACTORS[2])
 
 
 def _listed(docs: DataFrame, frequent: DataFrame, enumerate_phrases: Callable) -> DataFrame:
@@ -193,13 +179,12 @@ def _listed(docs: DataFrame, frequent: DataFrame, enumerate_phrases: Callable) -
 
     The indexes hold the words in ``frequent`` only; other words end a phrase.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(_bits(frequent))
+    shipped = docs.sparkSession.sparkContext.broadcast(_bitmap(frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.frombuffer(shipped.value, np.uint8)
         for lang, words, ids in _shards(batches):
-            sums = _checksums(words)
-            kept = _is_set(bitmap, lang, sums)
+            sums = word_checksums(words)
+            kept = _is_frequent(shipped.value, lang, sums)
             kept[:2] = False
             ids = np.where(kept, np.cumsum(kept), 0).astype(np.int32)[ids]
             ids = ids[(ids > 0) | (np.roll(ids, 1) > 0)]  # one 0 between pieces is enough
@@ -239,16 +224,15 @@ def frequent_phrases(docs: DataFrame, work_dir: str, min_count: int = MIN_COUNT,
 
     _listed(docs, words.where(enough), pairs).where(enough).write.parquet(f"{work_dir}/pairs")
     found = spark.read.parquet(f"{work_dir}/pairs")
-    shipped = spark.sparkContext.broadcast(_bits(found))
+    shipped = spark.sparkContext.broadcast(_bitmap(found))
 
     def longer(index: ShardIndex, lang: str, sums: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        bitmap = np.frombuffer(shipped.value, np.uint8)
         held = index.extend(*index.words(), right=True)
         for size in range(2, LONGEST + 1):
             # The pair at the end that has just grown must be frequent; the others are already.
             right = size % 2 == 0
             pair = held[0][:, -2:] if right else held[0][:, :2]
-            kept = _is_set(bitmap, lang, sums[pair[:, 0]], sums[pair[:, 1]])
+            kept = _is_frequent(shipped.value, lang, sums[pair[:, 0]], sums[pair[:, 1]])
             held = held[0][kept], held[1][:, kept], held[2][kept]
             if size > 2:
                 yield held[0], held[2]
