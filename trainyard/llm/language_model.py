@@ -24,9 +24,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from trainyard.llm.words import TEXT_END, byte_table, cut_words
 from trainyard.session import output_path
@@ -81,14 +83,13 @@ def _owners(tokens: np.ndarray) -> np.ndarray:
     return np.cumsum(ends) - ends
 
 
-def _lists(lengths: np.ndarray | list[int], *columns: np.ndarray | pa.Array) -> list[pa.Array]:
-    """Columns of lists from their values, one after another."""
-    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-    return [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values).data, 1)
 
 
-def _values(table: pa.Table, *columns: str) -> list[np.ndarray]:
-    return [table[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in columns]
+def _opened(column: pa.ChunkedArray | pa.Array, kind: str = "int64") -> list[np.ndarray]:
+    """The arrays of a column of packed ones."""
+    return [np.frombuffer(zstandard.decompress(value), kind) for value in column.to_pylist()]
 
 
 def cut_chunks(docs: DataFrame) -> DataFrame:
@@ -97,6 +98,10 @@ def cut_chunks(docs: DataFrame) -> DataFrame:
     ``words`` has the hash of each id, and ``times`` its count in training texts. Id 0 ends
     each text, and is also the context of each first word.
     """
+    id_type = docs.schema["id"].dataType
+    schema = pa.schema([("chunk", pa.int64()), ("ids", pa.list_(to_arrow_type(id_type))), ("trains", pa.list_(pa.bool_())),
+                        ("n_words", pa.int64()), ("n_tokens", pa.int64()), ("words", pa.binary()), ("times", pa.binary()), ("tokens", pa.binary())])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 40
         ids: defaultdict = defaultdict(None, {TEXT_END: 0})
@@ -109,10 +114,9 @@ def cut_chunks(docs: DataFrame) -> DataFrame:
             trains = table["trains"].to_numpy()
             words = np.fromiter(map(xxhash.xxh64_intdigest, ids), np.uint64, len(ids)).view(np.int64)
             times = np.bincount(tokens, trains[_owners(tokens)], len(ids)).astype(np.int64)
-            columns = (table["id"].combine_chunks(), trains, words, times, tokens)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([chunk]), *(_lists([len(c)], c)[0] for c in columns)],
-                ["chunk", "ids", "trains", "words", "times", "tokens"])
+            return pa.RecordBatch.from_pylist([{
+                "chunk": chunk, "ids": table["id"].to_pylist(), "trains": trains.tolist(),
+                "n_words": len(words), "n_tokens": len(tokens), "words": _packed(words), "times": _packed(times), "tokens": _packed(tokens)}], schema)
 
         for batch in batches:
             for first, last, words in cut_words(batch.column("text"), _TABLE):
@@ -127,27 +131,39 @@ def cut_chunks(docs: DataFrame) -> DataFrame:
         if rows:
             yield built()
 
-    return docs.mapInArrow(run, f"chunk long, ids array<{docs.schema['id'].dataType.simpleString()}>, "
-                                "trains array<boolean>, words array<long>, times array<long>, tokens array<int>")
+    return docs.mapInArrow(run, f"chunk long, ids array<{id_type.simpleString()}>, trains array<boolean>, "
+                                "n_words long, n_tokens long, words binary, times binary, tokens binary")
 
 
 def _dealt(chunk: int, bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row for each bucket, with its part of the columns in their order."""
     order = np.argsort(bucket, kind="stable")
-    names, sizes = np.unique(bucket, return_counts=True)
-    return pa.table({"bucket": names.astype(np.int64), "chunk": np.full(len(names), chunk),
-                     **dict(zip(columns, _lists(sizes, *(c[order] for c in columns.values())), strict=True))})
+    names, starts = np.unique(bucket[order], return_index=True)
+    return pa.table({"bucket": names.astype(np.int64), "chunk": np.full(len(names), chunk), **{
+        name: pa.array([_packed(part) for part in np.split(values[order], starts[1:])], pa.binary())
+        for name, values in columns.items()}})
 
 
 def _collected(answers: pa.Table, level: int, bucket: np.ndarray, column: str = "counts") -> np.ndarray:
     """Answers of all buckets, in the order in which the chunk has what it asked for."""
     rows = answers.filter(pc.equal(answers["level"], level)).sort_by("bucket")
-    values, = _values(rows, column)
-    found = np.empty(len(values), values.dtype)
+    values = np.concatenate(_opened(rows[column], "bool" if column == "whole" else "int64"))
+    found = np.empty_like(values)
     found[np.argsort(bucket, kind="stable")] = values
     return found
 
 
+def _answers(level: int, group: pa.Table, asked: list[np.ndarray], summary: list, **columns: np.ndarray) -> pa.Table:
+    """A row for each row of ``group`` with its part of the columns, and one with the summary alone."""
+    ends = np.cumsum([len(a) for a in asked])[:-1]
+    return pa.table({
+        "level": np.full(len(group) + 1, level, np.int32),
+        "bucket": pa.array([*group["bucket"].to_pylist(), None], pa.int64()),
+        "chunk": pa.array([*group["chunk"].to_pylist(), None], pa.int64()),
+        **{name: pa.array([*map(_packed, np.split(values, ends)), None], pa.binary()) for name, values in columns.items()},
+        "summary": pa.ListArray.from_arrays(pa.array([0] * (len(group) + 1) + [len(summary)], pa.int32()), summary)})
+
+
 def _word_buckets(words: np.ndarray, buckets: int) -> np.ndarray:
     return words.view(np.uint64) % np.uint64(buckets)
 
@@ -163,15 +179,15 @@ def _pairs(tokens: np.ndarray, words: np.ndarray, counts: np.ndarray,
 
 
 def _count_words(group: pa.Table) -> pa.Table:
-    """Answer the chunks that ask for words; a row without a chunk sums up the bucket."""
-    words, times = _values(group, "words", "times")
-    _, at = np.unique(words, return_inverse=True)
-    counts = np.bincount(at, times).astype(np.int64)
-    summary = [counts.sum(), (counts > 0).sum(), *np.bincount(np.minimum(counts, RARE + 2), minlength=RARE + 3)[1:-1]]
-    sizes = [*pc.list_value_length(group["words"]).to_pylist(), len(summary)]
-    return pa.table({"level": np.ones(len(sizes), np.int32), "bucket": pa.array([*group["bucket"].to_pylist(), 0]),
-                     "chunk": pa.array([*group["chunk"].to_pylist(), None], pa.int64()),
-                     "counts": _lists(sizes, np.concatenate([counts[at], summary]))[0]})
+    """Answer the chunks that ask for words.
+
+    The summary has all occurrences, the number of words, and how many have each rare count.
+    """
+    asked = _opened(group["words"])
+    _, at = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(at, np.concatenate(_opened(group["times"]))).astype(np.int64)
+    summary = [counts.sum(), (counts > 0).sum(), *((counts == r).sum() for r in range(1, RARE + 2))]
+    return _answers(1, group, asked, pa.array(summary, pa.int64()), counts=counts[at])
 
 
 _CONTEXT = ["word", "seen", "often", *(f"n{r}" for r in range(1, RARE + 2))]
@@ -180,12 +196,14 @@ _CONTEXT = ["word", "seen", "often", *(f"n{r}" for r in range(1, RARE + 2))]
 def _pair_counter(model: WordModel):
     """Answers for pairs: counts, and whether the first word has no rare pair.
 
-    A row without a chunk lists the first words with what their pairs add up to: the
+    The summary lists the first words with what their pairs add up to: the
     probability of the second words by themselves, counts beyond the rare ones, and how many
     pairs have each rare count.
     """
     def run(group: pa.Table) -> pa.Table:
-        first, second, times, alone = _values(group, "first", "second", "times", "alone")
+        asked = _opened(group["first"])
+        first, second, times, alone = map(np.concatenate, (
+            asked, *(_opened(group[c]) for c in ("second", "times", "alone"))))
         order = np.lexsort((second, first))
         ordered = first[order], second[order]
         new = np.ones(len(order), bool)
@@ -203,11 +221,7 @@ def _pair_counter(model: WordModel):
 
         seen = added[1] + sum(added[2:]) > 0
         contexts = pa.StructArray.from_arrays([pa.array(c[seen]) for c in (words, *added)], _CONTEXT)
-        lengths = [*pc.list_value_length(group["first"]).to_pylist(), 0]
-        listed = _lists([0] * (len(lengths) - 1) + [len(contexts)], contexts)[0]
-        return pa.table({"level": np.full(len(lengths), 2, np.int32), "bucket": pa.array([*group["bucket"].to_pylist(), 0]),
-                         "chunk": pa.array([*group["chunk"].to_pylist(), None], pa.int64()),
-                         **dict(zip(("counts", "whole"), _lists(lengths, *answers), strict=True)), "contexts": listed})
+        return _answers(2, group, asked, contexts, counts=answers[0], whole=answers[1])
     return run
 
 
@@ -231,24 +245,25 @@ def score_texts(docs: DataFrame, trains: Column, work_dir: str, id_column: str =
     chunks = stored(cut_chunks(docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"),
         F.coalesce(trains, F.lit(False)).alias("trains"))), "chunks")
-    entries = chunks.agg(F.sum(F.size("words")), F.sum(F.size("tokens"))).first()
+    entries = chunks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     word_buckets, pair_buckets = ((n or 0) // BUCKET_ENTRIES + 1 for n in entries)
 
     def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                words, times = (batch.column(c)[row].values.to_numpy() for c in ("words", "times"))
+                words, times = (_opened(batch.column(c).slice(row, 1))[0] for c in ("words", "times"))
                 yield from _dealt(batch.column("chunk")[row].as_py(), _word_buckets(words, word_buckets),
                                   words=words, times=times).to_batches()
 
     words = stored(chunks.select("chunk", "words", "times").mapInArrow(
-        ask_words, "bucket long, chunk long, words array<long>, times array<long>").groupBy("bucket").applyInArrow(
-        _count_words, "level int, bucket long, chunk long, counts array<long>"), "words")
-    totals = words.where("chunk is null").agg(*(F.sum(F.col("counts")[i]) for i in range(RARE + 3))).first()
+        ask_words, "bucket long, chunk long, words binary, times binary").groupBy("bucket").applyInArrow(
+        _count_words, "level int, bucket long, chunk long, counts binary, summary array<long>"), "words")
+    totals = words.where("chunk is null").agg(*(F.sum(F.col("summary")[i]) for i in range(RARE + 3))).first()
     model = WordModel(totals[0] or 0, totals[1] or 0, [n or 0 for n in totals[2:]])
 
     def opened(chunk: pa.Table, answers: pa.Table) -> tuple[np.ndarray, ...]:
-        tokens, words, trains = _values(chunk, "tokens", "words", "trains")
+        tokens, words = _opened(chunk["tokens"], "int32")[0], _opened(chunk["words"])[0]
+        trains = chunk["trains"][0].values.to_numpy(zero_copy_only=False)
         counts = _collected(answers, 1, _word_buckets(words, word_buckets))
         return tokens, words, trains, counts, *_pairs(tokens, words, counts, pair_buckets)
 
@@ -258,14 +273,14 @@ def score_texts(docs: DataFrame, trains: Column, work_dir: str, id_column: str =
         return _dealt(chunk["chunk"][0].as_py(), bucket, first=words[first], second=words[second],
                       times=times, alone=counts[second])
 
-    answered = words.where("chunk is not null")
-    pairs = stored(chunks.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
-        ask_pairs, "bucket long, chunk long, first array<long>, second array<long>, times array<long>, "
-                   "alone array<long>").groupBy("bucket").applyInArrow(
-        _pair_counter(model), "level int, bucket long, chunk long, counts array<long>, whole array<boolean>, "
-        f"contexts array<struct<word: long, seen: double, {', '.join(f'{c}: long' for c in _CONTEXT[2:])}>>"), "pairs")
+    answered = words.where("chunk is not null").drop("summary")
+    texts = chunks.drop("times")
+    pairs = stored(texts.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
+        ask_pairs, "bucket long, chunk long, first binary, second binary, times binary, alone binary").groupBy("bucket").applyInArrow(
+        _pair_counter(model), "level int, bucket long, chunk long, counts binary, whole binary, "
+        f"summary array<struct<word: long, seen: double, {', '.join(f'{c}: long' for c in _CONTEXT[2:])}>>"), "pairs")
 
-    contexts = pairs.where("chunk is null").selectExpr("inline(contexts)")
+    contexts = pairs.where("chunk is null").selectExpr("inline(summary)")
     rare = contexts.agg(*(F.sum(c) for c in _CONTEXT[3:])).first()
     kept = discounts([n or 0 for n in rare])
     summed = contexts.groupBy("word").agg(*(F.sum(c).alias(c) for c in _CONTEXT[1:]))
@@ -292,11 +307,11 @@ def score_texts(docs: DataFrame, trains: Column, work_dir: str, id_column: str =
             "row": chunk["chunk"][0].as_py() + np.arange(rows), "id": chunk["ids"][0].values,
             "n_tokens": np.bincount(owner, minlength=rows), "n_known": total(alone[tokens] > 0).astype(np.int64),
             "base_score": total(base[tokens]), "score": total(log[at]),
-            "missing": _lists(np.bincount(owner[backs_off], minlength=rows), missing)[0]})
+            "missing": pa.ListArray.from_arrays(np.searchsorted(owner[backs_off], np.arange(rows + 1)).astype(np.int32), missing)})
 
-    both = answered.withColumn("whole", F.lit(None).cast("array<boolean>")).union(
-        pairs.where("chunk is not null").drop("contexts").select("level", "bucket", "chunk", "counts", "whole"))
-    scored = stored(chunks.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(
+    both = answered.withColumn("whole", F.lit(None).cast("binary")).union(
+        pairs.where("chunk is not null").drop("summary"))
+    scored = stored(texts.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(
         score, f"row long, id {id_type}, n_tokens long, n_known long, base_score double, score double, "
                "missing array<long>"), "scored")
     weights = (scored.select("row", F.explode("missing").alias("word")).groupBy("row", "word").agg(
