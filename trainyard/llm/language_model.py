@@ -41,6 +41,8 @@ RARE = 5
 # Pairs are dealt by both words once the first one is this common.
 COMMON = 1 << 20
 
+# Bits of a hash that tell apart the words that follow one word.
+_SHORT = (1 << 48) - 1
 _TABLE = byte_table(spaces=b" \t\n\x0b\x0c\r")
 
 
@@ -84,12 +86,26 @@ def _owners(tokens: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).data, 1)
+    """Compressed numbers, their first bytes together, then their second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(planes).data, 1)
 
 
 def _opened(column: pa.ChunkedArray | pa.Array, kind: str = "int64") -> list[np.ndarray]:
     """The arrays of a column of packed ones."""
-    return [np.frombuffer(zstandard.decompress(value), kind) for value in column.to_pylist()]
+    size = np.dtype(kind).itemsize
+    planes = (np.frombuffer(zstandard.decompress(value), np.uint8).reshape(size, -1) for value in column.to_pylist())
+    return [np.ascontiguousarray(p.T).reshape(-1).view(kind) for p in planes]
+
+
+def _once(values: np.ndarray) -> np.ndarray:
+    """Zero in place of each value that repeats the one before it."""
+    return np.where(np.append(True, values[1:] != values[:-1]), values, 0)
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Undo ``_once``."""
+    return values[np.maximum.accumulate(np.where(values != 0, np.arange(len(values)), 0))]
 
 
 def cut_chunks(docs: DataFrame) -> DataFrame:
@@ -140,7 +156,8 @@ def _dealt(chunk: int, bucket: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(bucket, kind="stable")
     names, starts = np.unique(bucket[order], return_index=True)
     return pa.table({"bucket": names.astype(np.int64), "chunk": np.full(len(names), chunk), **{
-        name: pa.array([_packed(part) for part in np.split(values[order], starts[1:])], pa.binary())
+        name: pa.array([_packed(_once(part) if name == "first" else part)
+                        for part in np.split(values[order], starts[1:])], pa.binary())
         for name, values in columns.items()}})
 
 
@@ -203,7 +220,7 @@ def _pair_counter(model: WordModel):
     def run(group: pa.Table) -> pa.Table:
         asked = _opened(group["first"])
         first, second, times, alone = map(np.concatenate, (
-            asked, *(_opened(group[c]) for c in ("second", "times", "alone"))))
+            [_repeated(part) for part in asked], *(_opened(group[c]) for c in ("second", "times", "alone"))))
         order = np.lexsort((second, first))
         ordered = first[order], second[order]
         new = np.ones(len(order), bool)
@@ -270,7 +287,7 @@ def score_texts(docs: DataFrame, trains: Column, work_dir: str, id_column: str =
     def ask_pairs(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, words, trains, counts, first, second, at, bucket = opened(chunk, answers)
         times = np.bincount(at, trains[_owners(tokens)], len(first)).astype(np.int64)
-        return _dealt(chunk["chunk"][0].as_py(), bucket, first=words[first], second=words[second],
+        return _dealt(chunk["chunk"][0].as_py(), bucket, first=words[first], second=words[second] & _SHORT,
                       times=times, alone=counts[second])
 
     answered = words.where("chunk is not null").drop("summary")
