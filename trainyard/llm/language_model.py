@@ -6,7 +6,7 @@ there, in proportion to how likely they are anywhere; each context's backoff wei
 probabilities add up to exactly one. Counts of single words are discounted alike, and what that
 frees is the probability of an unknown word.
 
-Texts are cut into chunks of about a million words. A chunk asks for the counts of its distinct
+Texts are cut into chunks of about two million words. A chunk asks for the counts of its distinct
 words, then of its distinct pairs, and sends along how often its own training texts hold them.
 Questions are dealt by hash to buckets, each of which holds one part of the count tables, sums
 up what all chunks sent and answers them. A very common word or pair takes up one entry for each
@@ -34,7 +34,7 @@ from trainyard.llm.words import TEXT_END, byte_table, cut_words
 from trainyard.session import output_path
 from trainyard.sources.tables import read_table
 
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 2_000_000
 BUCKET_ENTRIES = 1_000_000
 # Counts up to this one are discounted.
 RARE = 5
