@@ -190,11 +190,12 @@ def search(docs: DataFrame, items: DataFrame, work_dir: str, k: int = TOP, doc_i
         "shard", "block", "term", F.lit(None).cast("long"), F.lit(None).cast("array<long>"), "docs", "counts")
 
     def run(group: pa.Table) -> pa.Table:
+        documents = group["term"].to_pylist().index(None)
+        ids, sizes = group["docs"][documents].values, group["counts"][documents].values.to_numpy()
+        group = group.filter(group["term"].is_valid())
         rows = {t: (w, i, d.values.to_numpy(), c.values.to_numpy()) for t, w, i, d, c in zip(
             group["term"].to_pylist(), group["weight"].to_pylist(), group["items"].to_pylist(),
             group["docs"], group["counts"], strict=True)}
-        _, _, _, sizes = rows.pop(None)
-        ids = next(d for t, d in zip(group["term"], group["docs"], strict=True) if not t.is_valid).values
         damping = 8 * (10 + 90 * sizes * n // length)
         shard = ShardLists({t: (d, w * (1_000_000_000 * c // (1000 * c + damping[d])))
                             for t, (w, _, d, c) in rows.items()}, len(sizes), k)
