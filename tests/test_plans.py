@@ -49,8 +49,7 @@ def test_als_recovers_planted_matrix(spark):
             for t, (i, j) in enumerate((i, j) for i in range(40) for j in range(30)
                                       if rng.random() < 0.7)]
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint")
-    model = fit_als(df.where(F.col("ts") % 10 < 7), rank=4, iterations=15, reg=0.01,
-                    num_blocks=2)
+    model = fit_als(df.where(F.col("ts") % 10 < 7), rank=4, iterations=15, reg=0.01)
     t = evaluate_model(label_holdout(df), "split", model.user_factors, model.item_factors,
                        ["train", "test"])
     rmse = {r.split: (r.k_s / r.k_k) ** 0.5 for r in t.collect()}
@@ -66,7 +65,7 @@ def test_model_search_picks_lowest_validation(spark):
             for i in range(30) for j in range(25) if rng.random() < 0.8]
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint")
     grid = [(2, 8, 0.01), (2, 8, 5.0), (1, 4, 0.01)]
-    res = RJ.grid_search(spark, df, grid, parallelism=2, num_blocks=2)
+    res = RJ.grid_search(spark, df, grid)
     cands = res["candidates"]
     assert [c.grid_idx for c in cands] == [0, 1, 2]
     scores = [c.scores["validation"] for c in cands]

@@ -175,6 +175,12 @@ def pair_moments(labelled: DataFrame, label: str) -> DataFrame:
         (F.var_pop(r) * F.count(F.lit(1))).alias("deviation"), F.max(F.abs(r)).alias("largest"))
 
 
+def pair_error(prediction: Column) -> Column:
+    """Σ (rating − prediction)² from a pair's moments; it is infinite, not NaN, where a rating is."""
+    return F.when(F.col("largest") == float("inf"), F.lit(float("inf"))).otherwise(
+        F.col("deviation") + F.col("k") * F.pow(F.col("sr") / F.col("k") - prediction, 2))
+
+
 # Per-label sums produced by evaluate_pairs; derived metrics are computed from them.
 _EVAL_SUMS = ("rows", "scored", "pairs", "k_s", "k_k", "sse", "sum_rating",
               "cold_user", "cold_item", "cold_both")
@@ -192,11 +198,8 @@ def evaluate_pairs(pairs: DataFrame, label: str, user_factors: DataFrame,
     p = array_dot(F.col("u"), F.col("v"))
     has_u, has_v = F.col("u").isNotNull(), F.col("v").isNotNull()
     scored = has_u & has_v
-    # Σ (rating − p)²; it is infinite, not NaN, where a rating is.
-    s = F.when(F.col("largest") == float("inf"), F.lit(float("inf"))).otherwise(
-        F.col("deviation") + F.col("k") * F.pow(F.col("sr") / F.col("k") - p, 2))
     per_pair = joined.select(
-        label, "k", "sr", scored.alias("scored"), s.alias("s"),
+        label, "k", "sr", scored.alias("scored"), pair_error(p).alias("s"),
         (~has_u & has_v).alias("cu"), (has_u & ~has_v).alias("ci"), (~has_u & ~has_v).alias("cb"))
     k = F.col("k")
     sc = F.col("scored")

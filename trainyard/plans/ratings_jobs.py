@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 from trainyard.functions.columns import (
     HOLDOUT_SPLITS, THREE_WAY_SPLITS, holdout_split, three_way_split, ts_bucket)
 from trainyard.operators import ratings as R
-from trainyard.operators.als import (
-    choose_best, default_blocks, default_grid, fit_als, search_grid)
-
-# Fits of the model search that run at the same time.
-SEARCH_CONCURRENCY = 6
+from trainyard.operators.als import choose_best, fit_als, search_grid
 from trainyard.session import output_path
 from trainyard.sources.tables import read_table
 
@@ -150,8 +146,7 @@ def fit_factor_model(spark: SparkSession, tables_dir: str, rank: int = 8, iterat
 
 
 def als_holdout_report(spark: SparkSession, ratings: DataFrame, rank: int = 8,
-                       iterations: int = 10, reg: float = 0.1, out_dir: str | None = None,
-                       num_blocks: int | None = None) -> dict:
+                       iterations: int = 10, reg: float = 0.1, out_dir: str | None = None) -> dict:
     """Fit ALS on the holdout train rows of ``ratings`` and evaluate on the test rows.
 
     ``ratings`` must hold usable rows with user_id, item_id, rating, ts. Returns the
@@ -168,8 +163,7 @@ def als_holdout_report(spark: SparkSession, ratings: DataFrame, rank: int = 8,
             F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
             F.count(F.when(F.col("split") == "test", 1)).alias("test_rows")).first().asDict()
         train = labelled.where(F.col("split") == "train")
-        blocks = num_blocks or default_blocks(counts["train_rows"])
-        model = fit_als(train, rank, iterations, reg, num_blocks=blocks)
+        model = fit_als(train, rank, iterations, reg)
         if out_dir:
             model = model.write(out_dir)
         test = labelled.where(F.col("split") == "test")
@@ -199,14 +193,11 @@ def als_report_ratings(spark: SparkSession, tables_dir: str, rank: int = 8, iter
     return spark.createDataFrame([tuple(rep[c] for c in cols)], ALS_REPORT_SCHEMA)
 
 
-def grid_search(spark: SparkSession, ratings: DataFrame, grid=None,
-                parallelism: int | None = None, num_blocks: int | None = None) -> dict:
+def grid_search(spark: SparkSession, ratings: DataFrame, grid=None) -> dict:
     """The 18-candidate model search on usable ``ratings`` split three ways.
 
     Returns split counts, every candidate's scores and the winner (lowest finite
-    validation RMSE, earliest on ties, not refitted). Unless given, up to
-    ``SEARCH_CONCURRENCY`` fits run at once. ALS blocks follow the number of training
-    rows, so the scores do not depend on the cluster.
+    validation RMSE, earliest on ties, not refitted).
     """
     b = ts_bucket(F.col("ts"))
     labelled = ratings.select("user_id", "item_id", "rating", "ts",
@@ -216,12 +207,7 @@ def grid_search(spark: SparkSession, ratings: DataFrame, grid=None,
                            for s in THREE_WAY_SPLITS]).first().asDict()
         train = labelled.where(F.col("split") == "train")
         evaluated = labelled.where(F.col("split").isin("validation", "test"))
-        n_fits = len(grid or default_grid())
-        if parallelism is None:
-            parallelism = min(SEARCH_CONCURRENCY, n_fits)
-        blocks = num_blocks or default_blocks(c["train_rows"])
-        cands = search_grid(train, evaluated, "split", grid, num_blocks=blocks,
-                            parallelism=parallelism)
+        cands = search_grid(train, evaluated, "split", grid)
     finally:
         labelled.unpersist()
     return {"counts": c, "candidates": cands}
@@ -290,3 +276,18 @@ def als_grid_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(c.grid_idx, c.rank, c.iterations, float(c.reg), c.scores.get("validation"),
           c.scores.get("test"), c.grid_idx == best) for c in res["candidates"]],
         GRID_TRACE_SCHEMA)
+
+
+WARM_GRID_SCHEMA = ("grid_idx int, rank int, iterations int, reg double, train_loss double, "
+                    "validation_rmse double, chosen boolean, test_rmse double")
+
+
+def als_warm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search candidate on the typed ratings table with its training loss, and the test RMSE
+    of the chosen one: shows what further iterations of the same fit still gain."""
+    res = grid_search(spark, R.usable(_ratings(spark, tables_dir)))
+    best = choose_best(res["candidates"]).grid_idx
+    return spark.createDataFrame(
+        [(c.grid_idx, c.rank, c.iterations, float(c.reg), c.train_loss, c.scores.get("validation"),
+          c.grid_idx == best, c.scores.get("test") if c.grid_idx == best else None) for c in res["candidates"]],
+        WARM_GRID_SCHEMA)

@@ -75,6 +75,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "trainyard", *parts])
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote in this run and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure RDD checkpoints (used by ALS and ``DataFrame.checkpoint``) have a home."""
     jsc = spark.sparkContext._jsc.sc()
