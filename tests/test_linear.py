@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trainyard.operators import linear as L
 from trainyard.operators import metrics as M
+from trainyard.operators.logistic import fit_logistic
 from trainyard.sources import text_readers as T
 
 
@@ -117,7 +118,7 @@ def test_multinomial_fixture_and_class_ties(spark):
             feats[j] = 1.0
             rows.append((float(label), feats))
     df = spark.createDataFrame(rows, "label double, features array<double>")
-    w = L.fit_logistic(df, 3, 3)
+    w = fit_logistic(df, 3, 3)
     out = L.with_margins(df, np.vstack([np.zeros(3), w])).select(
         "label", L.class_prediction(F.col("margins")).alias("p")).collect()
     assert sum(r.label == r.p for r in out) / len(out) == pytest.approx(0.5)

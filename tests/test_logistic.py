@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from trainyard.plans import training_jobs as TR
-from trainyard.operators import linear as L
 from trainyard.operators import points as P
+from trainyard.operators.logistic import fit_logistic
 
 
 def _usable(spark, tables_dir, dataset):
@@ -128,4 +128,21 @@ def test_sparse_and_dense_fits_agree(spark):
     sparse = spark.createDataFrame(
         [(float(c), np.flatnonzero(row).tolist(), row[row != 0].tolist()) for c, row in zip(y, x)],
         "label double, indices array<int>, values array<double>")
-    assert L.fit_logistic(sparse, 3, 4) == pytest.approx(L.fit_logistic(dense, 3, 4), abs=1e-4)
+    assert fit_logistic(sparse, 3, 4) == pytest.approx(fit_logistic(dense, 3, 4), abs=1e-4)
+
+
+def test_wide_models_reach_the_same_minimum(spark):
+    """Models with too many weights for the whole second-derivative matrix."""
+    r = np.random.default_rng(5)
+    x = np.where(r.random((3000, 150)) < 0.8, 0.0, r.normal(size=(3000, 150)))
+    y = np.argmax(x @ r.normal(size=(150, 4)) * 0.3 + r.gumbel(size=(3000, 4)), axis=1)
+    sparse = spark.createDataFrame(
+        [(float(c), np.flatnonzero(row).tolist(), row[row != 0].tolist()) for c, row in zip(y, x)],
+        "label double, indices array<int>, values array<double>")
+    assert fit_logistic(sparse, 4, 150, tol=1e-7) == pytest.approx(_newton_softmax(x, y, 4), abs=1e-4)
+
+
+def test_unfinished_fits_fail(spark):
+    points = spark.createDataFrame([(0.0, [1.0]), (1.0, [0.5]), (1.0, [2.0])], "label double, features array<double>")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_logistic(points, 2, 1, max_steps=1)

@@ -46,15 +46,19 @@ def three_way_split(bucket: Column, test_from: int = 9) -> Column:
             .otherwise(F.lit("unused")))
 
 
-def keyed_unit(key: Column, seed: int = 11) -> Column:
-    """Seeded hash of a key mapped to [0, 1).
+def keyed_number(key: Column, seed: int = 11) -> Column:
+    """The first 8 hex digits of ``md5("<seed>:<key>")`` as an unsigned 32-bit integer.
 
-    The first 8 hex digits of ``md5("<seed>:<key>")`` read as an unsigned 32-bit
-    integer, divided by 2^32. A row's value depends on its key alone, so a split
-    built on it survives any repartitioning or re-execution.
+    A row's value depends on its key alone, so a split built on it survives any
+    repartitioning or re-execution.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def keyed_unit(key: Column, seed: int = 11) -> Column:
+    """``keyed_number`` mapped to [0, 1)."""
+    return keyed_number(key, seed) / F.lit(4294967296.0)
 
 
 def keyed_split(key: Column, train_weight: float = 0.6, test_weight: float = 0.4,

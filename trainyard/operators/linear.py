@@ -1,5 +1,4 @@
-"""Linear models without intercept: N-step gradient descent, logistic regression
-and scoring.
+"""Linear models without intercept: N-step gradient descent and scoring.
 
 Gradient descent is deterministic full-batch descent. From ``w = 0``, step
 ``t = 1..N`` uses ``step = step_size / sqrt(t)`` and the mean over all rows of
@@ -16,8 +15,6 @@ index, spread over the shuffle partitions, and only the d-vector reaches the dri
 from __future__ import annotations
 
 import math
-import uuid
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,14 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from trainyard.session import output_path
+from trainyard.operators.point_sums import Rows, sum_over_points
 
 LEAST_SQUARES = "least_squares"
 HINGE = "hinge"
@@ -124,6 +118,42 @@ def gradient_descent(points: DataFrame, num_features: int, iterations: int,
         cached.unpersist()
 
 
+def cross_descent(points: DataFrame, num_features: int, stops: list[int], folds: int, loss: str = HINGE,
+                  reg: float = 0.0, step_size: float = 1.0, tol: float = 1e-3) -> np.ndarray:
+    """Weights at each of ``stops`` of one descent per fold, on the points outside the fold.
+
+    ``points`` also holds ``fold``, 0 to ``folds`` − 1. All descents share each pass over the
+    points, so as many passes as the last stop do. Returns ``folds × stops × num_features``.
+    """
+    columns = ["indices", "values"] if "indices" in points.columns else ["features"]
+    cached = points.select("label", "fold", *columns).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def measure(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.ndarray:
+        label, fold = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("label", "fold"))
+        outside = fold[:, None] != np.arange(folds)
+        return rows.sums(np.where(outside, _multiplier(loss, rows.times(weights), label[:, None]), 0.0)).ravel()
+
+    try:
+        inside = {r["fold"]: r["count"] for r in cached.groupBy("fold").count().collect()}
+        trained = np.array([sum(inside.values()) - inside.get(f, 0) for f in range(folds)])
+        w, found = np.zeros((folds, num_features)), []
+        running = trained > 0
+        for t in range(1, max(stops) + 1):
+            if running.any():
+                gradient = sum_over_points(cached, w.size, num_features, w, measure).reshape(w.shape)
+                step = step_size / math.sqrt(t)
+                moved = w * (1.0 - step * reg) - step * gradient / np.maximum(trained, 1)[:, None]
+                moved = np.where(running[:, None], moved, w)
+                if t >= 2:
+                    running &= np.linalg.norm(moved - w, axis=1) >= tol * np.maximum(np.linalg.norm(moved, axis=1), 1.0)
+                w = moved
+            if t in stops:
+                found.append(w)
+        return np.stack(found, 1)
+    finally:
+        cached.unpersist()
+
+
 def _dense_margins(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     # Feature by feature, so that classes with equal weights get exactly equal margins.
     margins = np.zeros((len(values), len(weights)))
@@ -186,48 +216,6 @@ def binary_prediction(margin: Column) -> Column:
     return F.when(margin.isNotNull(), F.when(margin > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-# ------------------------------------------------------------------ logistic
-
-def _sparse_vectors(points: DataFrame, num_features: int) -> DataFrame:
-    """``label`` and ``features`` as ML sparse vectors.
-
-    These are stored as structs, so a table of such structs is read back as vectors.
-    """
-    path = output_path(points.sparkSession, "sparse_vectors", uuid.uuid4().hex)
-    points.select(F.col("label").cast("double"), F.struct(
-        F.lit(0).cast("tinyint").alias("type"), F.lit(num_features).alias("size"),
-        F.col("indices").cast("array<int>").alias("indices"), F.col("values").cast("array<double>").alias("values"),
-    ).alias("features")).write.parquet(path)
-    schema = StructType([StructField("label", DoubleType()), StructField("features", VectorUDT())])
-    return points.sparkSession.read.schema(schema).parquet(path)
-
-
-def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
-                 max_iter: int = 300, tol: float = 1e-9) -> np.ndarray:
-    """Unregularised logistic regression without intercept (Spark's L-BFGS).
-
-    ``points`` holds ``label`` in 0..K−1 and ``features`` (dense array) or
-    ``indices``/``values``. Returns a ``(K−1) × d`` matrix in pivot form: row
-    ``c−1`` is class c's vector with class 0 fixed at zero.
-    """
-    if "indices" in points.columns:
-        vectors = _sparse_vectors(points, num_features)
-    else:
-        vectors = points.select("label", array_to_vector(F.col("features")).alias("features"))
-    meta = {"ml_attr": {"type": "nominal", "num_vals": int(num_classes), "name": "label"}}
-    data = vectors.select(F.col("label").cast("double").alias("label", metadata=meta), "features")
-    family = "binomial" if num_classes == 2 else "multinomial"
-    lr = LogisticRegression(family=family, fitIntercept=False, regParam=0.0, elasticNetParam=0.0,
-                            standardization=True, maxIter=max_iter, tol=tol)
-    model = lr.fit(data)
-    if model.summary.totalIterations >= max_iter:
-        warnings.warn(f"logistic regression stopped after {max_iter} iterations without converging", stacklevel=2)
-    if family == "binomial":
-        return np.asarray(model.coefficients.toArray(), dtype=float).reshape(1, -1)
-    mat = model.coefficientMatrix.toArray()
-    return np.asarray(mat[1:] - mat[0], dtype=float)
-
-
 def check_labels(points: DataFrame, num_classes: int, what: str) -> None:
     """Fail unless every label is an integer in 0..K−1."""
     bad = points.where(~((F.col("label") >= 0) & (F.col("label") < num_classes)

@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainyard.functions.columns import keyed_split
+from trainyard.functions.columns import keyed_number, keyed_split
 from trainyard.operators import linear as L
 from trainyard.operators import metrics as M
 from trainyard.operators import points as P
+from trainyard.operators.logistic import fit_logistic
 from trainyard.session import output_path
 from trainyard.sources import text_readers as T
 from trainyard.sources.tables import read_table
@@ -84,7 +85,7 @@ def logistic_report(points: DataFrame, key: str, num_classes: int, num_features:
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
     train_rows = train.count()
-    weights = (L.fit_logistic(train, num_classes, num_features) if train_rows
+    weights = (fit_logistic(train, num_classes, num_features) if train_rows
                else np.zeros((num_classes - 1, num_features)))
     # Class 0 is the pivot: its weights are 0.
     margins = F.col("margins")
@@ -151,7 +152,7 @@ def fit_logistic_binary(spark: SparkSession, tables_dir: str, dataset: str = "ch
     """Two-class logistic weights minimising mean log loss (no intercept or penalty)."""
     usable, _ = _usable_dense(spark, tables_dir, dataset)
     L.check_labels(usable, 2, dataset)
-    w = L.fit_logistic(usable, 2, _dense_width(usable))[0]
+    w = fit_logistic(usable, 2, _dense_width(usable))[0]
     return spark.createDataFrame([(j, float(x)) for j, x in enumerate(w)],
                                  "feature_idx int, weight double")
 
@@ -161,7 +162,7 @@ def fit_logistic_multinomial(spark: SparkSession, tables_dir: str, dataset: str
     """K-class logistic weights in pivot form (class 0 fixed at zero)."""
     usable, _ = _usable_dense(spark, tables_dir, dataset)
     L.check_labels(usable, num_classes, dataset)
-    w = L.fit_logistic(usable, num_classes, _dense_width(usable))
+    w = fit_logistic(usable, num_classes, _dense_width(usable))
     return spark.createDataFrame(
         [(c + 1, j, float(x)) for c in range(w.shape[0]) for j, x in enumerate(w[c])],
         "class_id int, feature_idx int, weight double")
@@ -172,7 +173,7 @@ def fit_logistic_sparse(spark: SparkSession, tables_dir: str, dataset: str = "fo
     """K-class logistic weights in pivot form on a wide sparse dataset (non-zero weights)."""
     pts = _sparse_binary(spark, tables_dir, dataset).where(F.col("label").isNotNull())
     L.check_labels(pts, num_classes, dataset)
-    w = L.fit_logistic(pts, num_classes, _width(pts))
+    w = fit_logistic(pts, num_classes, _width(pts))
     return spark.createDataFrame(
         [(c + 1, int(j), float(w[c, j])) for c in range(w.shape[0]) for j in np.flatnonzero(w[c])],
         "class_id int, feature_idx int, weight double")
@@ -348,3 +349,24 @@ def logistic_on_points(points: DataFrame, key: str, num_classes: int,
     width = int(usable.agg(F.max("width").alias("w")).first()["w"] or 0)
     return logistic_report(usable, key, num_classes, width, train_weight, test_weight,
                            predictions_path)
+
+
+def svm_cross_validation(spark: SparkSession, tables_dir: str, dataset: str = "churn_flags", folds: int = 3,
+                         iterations: tuple[int, ...] = (10, 20, 50)) -> DataFrame:
+    """Mean ROC area over held-out folds after each number of steps, with the best one marked.
+
+    All folds are trained in the same passes, and fewer steps are read off on the way. Folds
+    without points do not count; the smaller number of steps wins a tie.
+    """
+    points, _ = P.usable_dense(read_table(spark, tables_dir, "dense_points"), dataset)
+    points = points.where(F.col("label").isin(0.0, 1.0)).withColumn(
+        "fold", (keyed_number(F.col("point_id")) % folds).cast("int"))
+    stops = sorted(set(iterations))
+    weights = L.cross_descent(points, _width(points), stops, folds, L.HINGE, reg=SVM_REG)
+    margins = L.with_margins(points.select("label", "fold", "features"), dict(enumerate(weights)), "fold")
+    scored = margins.select("label", "fold", F.posexplode("margins").alias("stop", "score"))
+    means = M.exact_auc(scored, ["stop", "fold"]).groupBy("stop").agg(F.avg("auc").alias("mean_auc"))
+    found = {r["stop"]: r["mean_auc"] for r in means.collect()}
+    best = max((i for i in found if found[i] is not None), key=lambda i: (found[i], -i), default=None)
+    return spark.createDataFrame([(n, found.get(i), i == best) for i, n in enumerate(stops)],
+                                 "iterations int, mean_auc double, chosen boolean")
