@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainyard.functions.joins import fits_broadcast
@@ -30,6 +30,8 @@ MIN_WORD_BYTES = 6
 
 # Lines whose lengths fall into one step have segments of one size.
 LENGTH_STEP = 8
+# Earliest lines under each segment that all others are compared with first.
+LEADERS = 4
 
 
 def _layout(max_edits: int) -> list[tuple[int, int]]:
@@ -155,6 +157,11 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
     """
     spark = docs.sparkSession
     docs = docs.drop("lines_removed")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
     key = [F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_text_hash")]
     lines = (docs.select(*key, F.posexplode(F.split(text_column, "\n")).alias("_at", "_line"))
              .where((F.length("_line") >= min_chars) | (F.octet_length(
@@ -165,31 +172,38 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
     # One row for each distinct longer line, with the substrings it is listed under.
     known = lines.where(F.length("_line") >= min_chars).withColumn("keys", segment_keys(F.col("_line"), max_edits)).withColumn(
         "parities", letter_parities(F.split("_line", ""))).groupBy("_hash").agg(
-        F.any_value("parities").alias("parities"), F.any_value("keys").alias("keys"))
-    listed = known.select("_hash", "parities", F.posexplode("keys").alias("at", "key"))
+        F.min("_place").alias("first"), F.any_value("parities").alias("parities"), F.any_value("keys").alias("keys"))
+    listed = known.select("_hash", "first", "parities", F.posexplode("keys").alias("at", "key"))
+    shared = listed.groupBy("key").agg(F.min("_hash").alias("least"), F.max("_hash").alias("most")).where(
+        "least != most").select("key")
+    listed = stored(listed.join(F.broadcast(shared) if fits_broadcast(shared) else shared, "key"), "listed")
+
+    # The texts of those lines.
+    met = listed.select("_hash").distinct()
+    met = F.broadcast(met) if fits_broadcast(met) else met
+    texts = stored(lines.join(met, "_hash").groupBy("_hash").agg(F.any_value("_line").alias("line")), "lines")
+
     moved = [bool(move) for _, move in _layout(max_edits)]
     still = lambda at: ~F.get(F.array(*map(F.lit, moved)), F.col(at) % len(moved))
-    one, two = listed.alias("one"), listed.alias("two")
     alike = F.bit_count(F.col("one.parities").bitwiseXOR(F.col("two.parities"))) <= 2 * max_edits
-    (one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one._hash") < F.col("two._hash"))
-              & (still("one.at") | still("two.at")) & alike)
-     .select(F.col("one._hash").alias("a"), F.col("two._hash").alias("b")).distinct()
-     .write.parquet(f"{work_dir}/pairs"))
-    pairs = spark.read.parquet(f"{work_dir}/pairs")
-
-    # The lines of those pairs, with their first places.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("_hash")).distinct()
-    if fits_broadcast(met):
-        met = F.broadcast(met)
-    (lines.join(met, "_hash").groupBy("_hash").agg(F.min("_place").alias("first"), F.any_value("_line").alias("line"))
-     .write.parquet(f"{work_dir}/lines"))
-    texts = spark.read.parquet(f"{work_dir}/lines")
-    named = lambda name: texts.select(F.col("_hash").alias(name), F.col("first").alias(f"{name}_first"),
-                                        F.col("line").alias(f"{name}_line"))
-    close = (pairs.join(named("a"), "a").join(named("b"), "b")
-             .where(line_distance(F.col("a_line"), F.col("b_line"), max_edits) <= max_edits))
-    repeats = close.select(F.when(F.col("a_first") > F.col("b_first"), F.col("a"))
-                           .otherwise(F.col("b")).alias("_hash"), F.lit(True).alias("near")).distinct()
+
+    def repeating(asked: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Those lines of ``asked`` that are within the limit of one of the ``earlier`` lines before them."""
+        pairs = asked.alias("one").join(earlier.alias("two"), (F.col("one.key") == F.col("two.key")) & (
+            F.col("two.first") < F.col("one.first")) & (still("one.at") | still("two.at")) & alike).select(
+            F.col("one._hash").alias("a"), F.col("two._hash").alias("b")).distinct()
+        named = lambda name: texts.select(F.col("_hash").alias(name), F.col("line").alias(f"{name}_line"))
+        return (pairs.join(named("a"), "a").join(named("b"), "b")
+                .where(line_distance(F.col("a_line"), F.col("b_line"), max_edits) <= max_edits)
+                .select(F.col("a").alias("_hash")).distinct())
+
+    # One earlier line is enough. In a large group of lines alike, the first few settle nearly all
+    # others; only what is left is compared with all that came before.
+    order = Window.partitionBy("key").orderBy("first")
+    leaders = listed.withColumn("order", F.row_number().over(order)).where(F.col("order") <= LEADERS).drop("order")
+    settled = stored(repeating(listed, leaders), "settled")
+    repeats = stored(settled.union(repeating(listed.join(settled, "_hash", "left_anti"), listed)), "repeats")
+    repeats = repeats.withColumn("near", F.lit(True))
 
     places = lines.drop("_line")
     firsts = (places.groupBy("_hash", "_check").agg(F.min("_place").alias("first"), F.count("*").alias("times"))
@@ -197,12 +211,13 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
     removed = (places.join(firsts, ["_hash", "_check"])
                .where(F.col("near").isNotNull() | (F.col("_place") != F.col("first")))
                .groupBy("_place._id", "_place._text_hash").agg(F.collect_set("_place._at").alias("_gone")))
-    joined = docs.select("*", key[1]).join(
-        removed.withColumnRenamed("_text_hash", "_hash_of_text"),
-        F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash_of_text")), "left")
-    kept = F.filter(F.split(text_column, "\n"), lambda _, at: ~F.array_contains("_gone", at))
-    text = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*[text.alias(c) if c == text_column else F.col(c) for c in docs.columns],
+    # A row travels as one column, so that its columns may have any names.
+    whole = docs.select(F.struct(*docs.columns).alias("row"), key[0].alias("id"), key[1].alias("text_hash"))
+    joined = whole.join(removed, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_text_hash")), "left")
+    text = F.col("row")[text_column]
+    kept = F.filter(F.split(text, "\n"), lambda _, at: ~F.array_contains("_gone", at))
+    text = F.when(F.col("_gone").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return joined.select(*[(text if c == text_column else F.col("row")[c]).alias(c) for c in docs.columns],
                          F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
 
 

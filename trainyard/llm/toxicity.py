@@ -33,7 +33,8 @@ _FOLD = {ord(pair[0]): pair[1] for pair in (HOMOGLYPHS + " " + SUBSTITUTES).spli
 _MARKS = re.compile(r"[\W_]+")
 
 PREFIX_LENGTHS = (4, 5, 6, 8)
-WHOLE_WORD = 12
+# Counts that a task gathers before it hands them on.
+HELD_ENTRIES = 100_000
 MAX_FITTED_ROWS = 20_000
 
 
@@ -43,10 +44,10 @@ def fold(text: str) -> str:
 
 
 def entries(folded: str) -> set[str]:
-    """Word beginnings and short whole words of a folded text, as the lexicon writes them."""
+    """Word beginnings and whole words of a folded text, as the lexicon writes them."""
     words = {w for w in folded.split() if len(w) >= PREFIX_LENGTHS[0]}
     return ({" " + w[:n] for w in words for n in PREFIX_LENGTHS if len(w) >= n}
-            | {f" {w} " for w in words if len(w) <= WHOLE_WORD})
+            | {f" {w} " for w in words})
 
 
 class Lexicon:
@@ -103,15 +104,22 @@ def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int =
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts that hold each entry, toxic and clean; the entry "" counts all texts."""
-    for batch in batches:
-        counts = (Counter(), Counter())
-        for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
-            counts[0 if toxic.as_py() else 1].update(entries(fold(text.as_py() or "")) | {""})
+    counts = (Counter(), Counter())
+
+    def counted() -> pa.RecordBatch:
         terms = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)],
             ["term", "toxic", "clean"])
 
+    for batch in batches:
+        for text, toxic in zip(batch.column(0), batch.column(1), strict=True):
+            counts[0 if toxic.as_py() else 1].update(entries(fold(text.as_py() or "")) | {""})
+            if len(counts[0]) + len(counts[1]) >= HELD_ENTRIES:
+                yield counted()
+                counts = (Counter(), Counter())
+    yield counted()
+
 
 def learn_lexicon(labelled: DataFrame, exceptions: Iterable[str] = ()) -> dict[str, float]:
     """Weights of the entries that mark toxic texts, from all distinct texts of (text, toxic).
