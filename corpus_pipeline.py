@@ -32,7 +32,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without lines that an earlier line already holds."""
     kept = line_dedup.drop_repeated_lines(docs, output_path(spark, "corpus", uuid.uuid4().hex))
-    return kept.drop("lines_removed").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    kept = kept.drop("lines_removed")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
