@@ -170,18 +170,20 @@ def drop_repeated_lines(docs: DataFrame, work_dir: str, id_column: str = "doc_id
                      F.xxhash64("_line").alias("_hash"), F.xxhash64(F.lit(1), "_line").alias("_check")))
 
     # One row for each distinct longer line, with the substrings it is listed under.
-    known = lines.where(F.length("_line") >= min_chars).withColumn("keys", segment_keys(F.col("_line"), max_edits)).withColumn(
-        "parities", letter_parities(F.split("_line", ""))).groupBy("_hash").agg(
-        F.min("_place").alias("first"), F.any_value("parities").alias("parities"), F.any_value("keys").alias("keys"))
-    listed = known.select("_hash", "first", "parities", F.posexplode("keys").alias("at", "key"))
+    known = stored(lines.where(F.length("_line") >= min_chars).select(
+        "_hash", "_place", segment_keys(F.col("_line"), max_edits).alias("keys")).groupBy("_hash").agg(
+        F.min("_place").alias("first"), F.any_value("keys").alias("keys")), "known")
+    listed = known.select("_hash", "first", F.posexplode("keys").alias("at", "key"))
     shared = listed.groupBy("key").agg(F.min("_hash").alias("least"), F.max("_hash").alias("most")).where(
         "least != most").select("key")
     listed = stored(listed.join(F.broadcast(shared) if fits_broadcast(shared) else shared, "key"), "listed")
 
-    # The texts of those lines.
+    # The texts of those that share a substring with another line.
     met = listed.select("_hash").distinct()
     met = F.broadcast(met) if fits_broadcast(met) else met
-    texts = stored(lines.join(met, "_hash").groupBy("_hash").agg(F.any_value("_line").alias("line")), "lines")
+    texts = stored(lines.join(met, "_hash").groupBy("_hash").agg(F.any_value("_line").alias("line")).withColumn(
+        "parities", letter_parities(F.split("line", ""))), "lines")
+    listed = stored(listed.join(texts.select("_hash", "parities"), "_hash"), "met")
 
     moved = [bool(move) for _, move in _layout(max_edits)]
     still = lambda at: ~F.get(F.array(*map(F.lit, moved)), F.col(at) % len(moved))
