@@ -12,6 +12,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from trainyard.sources.tables import read_table
 
 NO_MERGE = 1 << 60
 # Words remembered by a worker; the table is emptied when it is full, so memory stays bounded.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
+TEXTS_TOGETHER = 500
 
 
 def byte_letters() -> dict[int, str]:
@@ -166,7 +168,8 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(version, shipped.value)
-        for batch in batches:
+        # Some texts at a time, as their ids take several times the memory of the texts.
+        for batch in (b.slice(at, TEXTS_TOGETHER) for b in batches for at in range(0, b.num_rows, TEXTS_TOGETHER)):
             counts, digests, decoded, tokens = [], [], [], []
             for text in batch.column(1):
                 ids = codec.encode(text.as_py())
@@ -174,7 +177,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
                 digests.append(hashlib.sha256(ids.encode()).hexdigest())
                 decoded.append(hashlib.sha256(codec.decode(ids).encode()).hexdigest())
                 if with_ids:
-                    tokens.append(list(map(int, ids.split(","))) if ids else [])
+                    tokens.append(np.fromstring(ids, np.int32, sep=",") if ids else np.empty(0, np.int32))
             columns = [batch.column(0), pa.array(counts, pa.int64()),
                        pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
             names = [id_column, "n_tokens", "ids_sha256", "decoded_sha256"]
