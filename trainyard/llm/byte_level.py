@@ -14,10 +14,11 @@ PRETOKENS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # The same split for texts without numerals such as ½ or Ⅷ, which the faster module takes
-# for letters, and without characters beyond Latin letters, where the two may differ.
+# for letters, without the separators U+001C to U+001F, which it takes for white space, and
+# without characters beyond Latin letters, where the two may differ.
 _LATIN_PRETOKENS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-_BEYOND_LATIN = re.compile("[^\x00-\xa9\xab-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
+_BEYOND_LATIN = re.compile("[^\x00-\x1b\x20-\xa9\xab-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
 
 
 def pretokens(text: str) -> list[str]:
