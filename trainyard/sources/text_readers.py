@@ -49,6 +49,14 @@ def validate_rating_lines(lines: DataFrame) -> DataFrame:
                     F.col("p.reason").alias("reason"))
 
 
+def rating_file(dataset: str, file_format: str = "auto") -> str:
+    """Name of the file that holds a dataset's ratings; see read_rating_dataset."""
+    if file_format not in ("auto", "dat", "csv"):
+        raise ValueError("file_format must be 'auto', 'dat' or 'csv'")
+    use_dat = "1m" in dataset if file_format == "auto" else file_format == "dat"
+    return "ratings.dat" if use_dat else "ratings.csv"
+
+
 def read_rating_dataset(lines: DataFrame, dataset: str, file_format: str = "auto",
                         header: bool = False) -> DataFrame:
     """Typed ratings of one dataset from its chosen file; any bad line fails the read.
@@ -58,10 +66,7 @@ def read_rating_dataset(lines: DataFrame, dataset: str, file_format: str = "auto
     ``header=True`` skips the file's first line (lowest line_id).
     Columns: line_id, user_id INT, item_id INT, rating, ts, bucket.
     """
-    if file_format not in ("auto", "dat", "csv"):
-        raise ValueError("file_format must be 'auto', 'dat' or 'csv'")
-    use_dat = "1m" in dataset if file_format == "auto" else file_format == "dat"
-    file = "ratings.dat" if use_dat else "ratings.csv"
+    file = rating_file(dataset, file_format)
     mine = lines.where((F.col("dataset") == dataset) & (F.col("file") == file))
     if header:
         first = mine.agg(F.min("line_id").alias("m")).first()["m"]
