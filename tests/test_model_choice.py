@@ -6,7 +6,7 @@ import hashlib
 
 import numpy as np
 
-from trainyard.plans import linear_jobs, training_jobs
+from trainyard.plans import linear_jobs, ratings_jobs, training_jobs
 
 POINTS = "point_id long, dataset string, label double, features array<double>"
 
@@ -60,3 +60,55 @@ def test_models_without_points_have_a_row(spark, tmp_path):
     assert sorted(map(tuple, linear_jobs.model_quality_report(spark, folder).collect())) == [
         ("energy_use", "regression", "mse", 0, None), ("three", "multiclass", "accuracy", 0, None),
         ("two", "binary", "auc", 0, None)]
+
+
+def test_decisions_use_the_best_threshold_of_the_train_points(spark, tmp_path):
+    r = np.random.default_rng(5)
+    x = r.normal(size=(300, 4)).round(1)
+    y = (x @ r.normal(size=4) + r.normal(size=300) > 0.8).astype(float)
+    rows = [(i, "made_up", float(c), v.tolist()) for i, (c, v) in enumerate(zip(y, x, strict=True))]
+    spark.createDataFrame(rows, POINTS).write.parquet(f"{tmp_path}/dense_points.parquet")
+    train = np.array([int(hashlib.md5(f"11:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32 < 0.6 for i in range(300)])
+    margin = (x @ descent(x[train], y[train], 10)).round(6)
+
+    def table(t: float, part: np.ndarray) -> list[int]:
+        yes, true = margin[part] >= t, y[part] == 1
+        return [int(n.sum()) for n in (yes & true, yes & ~true, ~yes & true, ~yes & ~true)]
+
+    f1 = {t: 2 * tp / (2 * tp + fp + fn) for t in margin[train] for tp, fp, fn, _ in [table(t, train)]}
+    best = max(f1, key=lambda t: (f1[t], t))
+    found = training_jobs.svm_decision_report(spark, str(tmp_path), "made_up").first()
+    tp, fp, fn, tn = table(best, ~train)
+    assert abs(found["threshold"] - best) < 2e-6 and abs(found["train_f1"] - f1[best]) < 1e-12
+    assert [found[c] for c in ("tp", "fp", "fn", "tn")] == [tp, fp, fn, tn]
+    assert (found["precision"], found["recall"]) == (tp / (tp + fp), tp / (tp + fn))
+    nobody = training_jobs.svm_decision_report(spark, str(tmp_path), "absent").first()
+    assert nobody["dataset"] == "absent" and set(nobody[1:]) == {None}
+
+
+def test_large_models_are_joined_with_the_same_margins(spark, sf001, monkeypatch):
+    def all_scores() -> dict:
+        return {(r["source"], r["point_id"]): r for r in linear_jobs.score_points(spark, sf001).collect()}
+
+    sent = all_scores()
+    monkeypatch.setattr(linear_jobs, "MAX_SENT_WEIGHTS", 0)
+    joined = all_scores()
+    assert sent.keys() == joined.keys()
+    for key, row in sent.items():
+        other = joined[key]
+        assert (row["kind"], row["label"]) == (other["kind"], other["label"]) or row["label"] != row["label"]
+        assert (row["score"] is None) == (other["score"] is None)
+        assert row["score"] is None or abs(row["score"] - other["score"]) < 1e-9
+        assert row["prediction"] == other["prediction"] or abs(row["score"] - other["score"]) < 1e-9
+
+
+def test_backtest_counts_and_mean_error(spark, tmp_path):
+    jan = {2021: 1609459200, 2022: 1640995200, 2023: 1672531200}
+    rows = [(1, 1, 4.0, jan[2022] - 1), (1, 2, 2.0, -5), (2, 1, 3.0, jan[2021]), (1, 1, 5.0, jan[2022]),
+            (2, 2, 1.0, jan[2023] - 1), (3, 1, 1.0, jan[2022]), (1, 1, None, jan[2022]), (2, 2, 4.0, jan[2023])]
+    spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long").write.parquet(
+        f"{tmp_path}/ratings.parquet")
+    found = ratings_jobs.als_backtest(spark, str(tmp_path), (1969, 2022), rank=2, iterations=3).collect()
+    assert tuple(found[0]) == (1969, 0, 1, 1, None, None)
+    assert tuple(found[1])[:4] == (2022, 3, 3, 1)
+    assert abs(found[1]["mean_rmse"] - ((2 ** 2 + 2 ** 2) / 2) ** 0.5) < 1e-9 and found[1]["rmse"] > 0

@@ -206,6 +206,37 @@ def with_margins(points: DataFrame, weights: np.ndarray | dict[str, np.ndarray],
     return points.mapInArrow(score, schema)
 
 
+def join_margins(points: DataFrame, weights: DataFrame, shapes: dict[str, tuple[int, int]], by: str) -> DataFrame:
+    """What ``with_margins`` gives, for models too large to send to every task.
+
+    ``weights`` holds model, class_id, feature_idx and weight; ``shapes`` each model's number of
+    classes and features. Entries of the vectors meet their weights in a join, and their products
+    are summed per point and class.
+    """
+    sparse = "indices" in points.columns
+    vectors = ["indices", "values"] if sparse else ["features"]
+    kept = [c for c in points.columns if c not in vectors]
+    classes, width = (F.create_map(*[F.lit(x) for name, shape in shapes.items() for x in (name, shape[i])])[F.col(by)]
+                      for i in (0, 1))
+    whole = (F.col("indices").isNotNull() & F.col("values").isNotNull() if sparse
+             else F.coalesce(F.size("features") == width, F.lit(False)))
+    rows = points.select(F.monotonically_increasing_id().alias("_row"), *kept, whole.alias("_whole"), *vectors)
+    entries = (rows.select("_row", *kept, "_whole", F.explode_outer(F.arrays_zip(*vectors)).alias("_e"))
+               .select("_row", *kept, "_whole", F.col("_e.indices").alias("_at"), F.col("_e.values").alias("_x")) if sparse
+               else rows.select("_row", *kept, "_whole", F.posexplode_outer("features").alias("_at", "_x")))
+    # Class 0 of a model with several classes is the pivot: its weights are 0.
+    pivots = [name for name, shape in shapes.items() if shape[0] > 1]
+    side = (weights.where(~(F.col("model").isin(pivots) & (F.col("class_id") == 0)))
+            .groupBy(F.col("model").alias(by), F.col("feature_idx").alias("_at"), F.col("class_id").alias("_class"))
+            .agg(F.min("weight").alias("_w")))  # repeated rows are copies
+    sums = (entries.join(side, [by, "_at"], "left").groupBy("_row", *kept, "_whole", "_class")
+            .agg(F.sum(F.col("_x") * F.col("_w")).alias("_sum")))
+    found = sums.groupBy("_row", *kept, "_whole").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("_class").isNotNull(), F.struct("_class", "_sum")))).alias("_sums"))
+    margins = F.transform(F.sequence(F.lit(0), classes - 1), lambda c: F.coalesce(F.col("_sums")[c], F.lit(0.0)))
+    return found.select(*kept, F.when(F.col("_whole"), margins).alias("margins"))
+
+
 def class_prediction(margins: Column) -> Column:
     """Class with the largest of ``margins`` (one per class), the lowest class on ties."""
     return (F.array_position(margins, F.array_max(margins)) - 1).cast("double")

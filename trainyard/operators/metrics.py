@@ -157,3 +157,28 @@ def binned_auc(scored: DataFrame, by: list[str], score: str = "score", label: st
                          F.col("negatives").cast("bigint"),
                          _auc_from_counts(F.col("positives"), F.col("negatives"), F.col("c"))
                          .alias("auc"))
+
+
+def best_threshold(scored: DataFrame, score: str = "score", label: str = "label") -> tuple[float, float] | None:
+    """The score from which on a yes gives the highest F1 on these rows, and that F1.
+
+    Every distinct score is a candidate, and the largest one wins a tie. None without rows that
+    have a score and a label of 0 or 1. Counts are summed as for ``exact_auc``, in two levels.
+    """
+    spark = scored.sparkSession
+    ensure_checkpoint_dir(spark)
+    distinct = _binary_rows(scored, [], score, label).where(F.col("score").isNotNull())
+    ranged = (distinct.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col("score"))
+              .withColumn("bucket", F.spark_partition_id()).checkpoint(eager=True))
+    # One row for each bucket, of which there are as many as shuffle partitions.
+    above = Window.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("bucket").agg(F.sum("p").alias("bp"), F.sum("n").alias("bn"))
+    positives = totals.agg(F.sum("bp")).first()[0]
+    offsets = totals.select("bucket", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(c) for c in ("bp", "bn")])
+    inner = Window.partitionBy("bucket").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    counts = ranged.join(F.broadcast(offsets), "bucket").select(
+        "score", (F.col("bp") + F.sum("p").over(inner)).alias("tp"), (F.col("bn") + F.sum("n").over(inner)).alias("fp"))
+    # 2·tp + fp + fn = tp + fp + all positives
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.lit(positives))
+    best = counts.agg(F.max(F.struct(f1.alias("f1"), "score")).alias("best")).first()["best"]
+    return None if best is None else (best["score"], best["f1"])

@@ -7,12 +7,13 @@ DataFrame; jobs that fit models run their fits eagerly and return the report.
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainyard.functions.columns import (
-    HOLDOUT_SPLITS, THREE_WAY_SPLITS, holdout_split, three_way_split, ts_bucket)
+    HOLDOUT_SPLITS, THREE_WAY_SPLITS, holdout_split, is_finite, three_way_split, ts_bucket)
 from trainyard.operators import ratings as R
 from trainyard.operators.als import choose_best, fit_als, search_grid
 from trainyard.session import output_path
@@ -291,3 +292,37 @@ def als_warm_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(c.grid_idx, c.rank, c.iterations, float(c.reg), c.train_loss, c.scores.get("validation"),
           c.grid_idx == best, c.scores.get("test") if c.grid_idx == best else None) for c in res["candidates"]],
         WARM_GRID_SCHEMA)
+
+
+BACKTEST_SCHEMA = ("year int, train_rows bigint, test_rows bigint, cold_rows bigint, mean_rmse double, "
+                   "rmse double")
+
+
+def als_backtest(spark: SparkSession, tables_dir: str, years: tuple[int, ...] = (2023, 2024, 2025, 2026),
+                 rank: int = 8, iterations: int = 10, reg: float = 0.1) -> DataFrame:
+    """How well a model of all earlier ratings predicts those of a year, beside their mean rating.
+
+    Years are calendar years in UTC. Later ratings never touch a year's result. Both errors
+    cover the same rows: those whose user and title were rated before.
+    """
+    ratings = R.usable(_ratings(spark, tables_dir)).where(is_finite(F.col("rating")))
+    start = {year: int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) for y in years for year in (y, y + 1)}
+    rows = []
+    for year in years:
+        train = ratings.where(F.col("ts") < start[year])
+        test = ratings.where((F.col("ts") >= start[year]) & (F.col("ts") < start[year + 1]))
+        known = train.agg(F.count("*").alias("rows"), F.avg("rating").alias("mean")).first()
+        if not known["rows"]:
+            count = test.count()
+            rows.append((year, 0, count, count, None, None))
+            continue
+        model = fit_als(train, rank, iterations, reg).write(output_path(spark, "als_backtest", str(year)))
+        # The mean rating as a model of rank 1 over the same users and titles.
+        mean = [side.select("id", F.array(F.lit(value)).alias("features")) for side, value in
+                ((model.user_factors, known["mean"]), (model.item_factors, 1.0))]
+        labelled = test.withColumn("split", F.lit("test"))
+        found, plain = (R.evaluate_model(labelled, "split", *sides, ["test"]).first() for sides in
+                        ((model.user_factors, model.item_factors), mean))
+        errors = [(t["k_s"] / t["k_k"]) ** 0.5 if t["scored"] else None for t in (plain, found)]
+        rows.append((year, known["rows"], int(found["rows"]), int(found["rows"] - found["scored"]), *errors))
+    return spark.createDataFrame(rows, BACKTEST_SCHEMA)

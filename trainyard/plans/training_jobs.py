@@ -370,3 +370,27 @@ def svm_cross_validation(spark: SparkSession, tables_dir: str, dataset: str = "c
     best = max((i for i in found if found[i] is not None), key=lambda i: (found[i], -i), default=None)
     return spark.createDataFrame([(n, found.get(i), i == best) for i, n in enumerate(stops)],
                                  "iterations int, mean_auc double, chosen boolean")
+
+
+def svm_decision_report(spark: SparkSession, tables_dir: str, dataset: str = "churn_flags", iterations: int = 10,
+                        train_weight: float = 0.6, test_weight: float = 0.4) -> DataFrame:
+    """Yes/no decisions of the linear SVM: the threshold with the highest F1 on train points, and
+    its errors on test points. Each test point's margin and decision are written as a table."""
+    usable, _ = _usable_dense(spark, tables_dir, dataset)
+    _require_binary(usable, dataset)
+    labelled = usable.withColumn("split", keyed_split(F.col("point_id"), train_weight, test_weight))
+    fit = L.gradient_descent(labelled.where("split = 'train'"), _dense_width(usable), iterations, L.HINGE, reg=SVM_REG)
+    scored = _margins(labelled, fit.weights, "point_id", "label", "split").select(
+        "point_id", "label", "split", F.round(F.col("margins")[0], 6).alias("margin"))
+    threshold, f1 = M.best_threshold(scored.where("split = 'train'"), "margin") or (None, None)
+    path = output_path(spark, "svm_decision_report", dataset)
+    (scored.where("split = 'test'").select("point_id", "margin", (F.col("margin") >= F.lit(threshold).cast("double")).alias(
+        "decision"), "label").write.mode("overwrite").parquet(path))
+    yes, label = F.col("decision"), F.col("label")
+    counts = {"tp": yes & (label == 1), "fp": yes & (label == 0), "fn": ~yes & (label == 1), "tn": ~yes & (label == 0)}
+    known = F.lit(threshold is not None)
+    return (spark.read.parquet(path).agg(*[F.when(known, F.count_if(cond)).alias(name) for name, cond in counts.items()])
+            .select(F.lit(dataset).alias("dataset"), F.lit(threshold).cast("double").alias("threshold"),
+                    F.lit(f1).cast("double").alias("train_f1"), *counts,
+                    F.try_divide("tp", F.col("tp") + F.col("fp")).alias("precision"),
+                    F.try_divide("tp", F.col("tp") + F.col("fn")).alias("recall")))
