@@ -33,7 +33,7 @@ _SHAPES = (
     # To the END line, or as far as a cut-off key goes.
     ("-----BEGIN", re.compile(r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+"
                               r"-----END [A-Z ]{0,30}PRIVATE KEY-----|[A-Za-z0-9+/=\s]+)")),
-    ("://", re.compile(r"(?<=://)[^\s/:@]{1,100}:[^\s/:@]{3,}+(?=@)")),
+    ("://", re.compile(r"(?<=://)[^\s/:@]++:[^\s/:@]{3,}+(?=@)")),
 )
 # A value with fewer different characters is a placeholder such as "xxxxxxxxxxxx".
 MIN_DIFFERENT = 6
