@@ -71,3 +71,17 @@ def test_new_vectors_solve_their_ratings(spark, data_root, tmp_path):
             solved += 1
         assert spark.read.parquet(str(tmp_path / "new" / f"{side}_factors.parquet")).count() == got.ngroups
     assert solved > 0
+
+
+def test_quick_products_lose_no_match(spark):
+    """Equal scores after rounding, very long and very short vectors, over several tiles of one block."""
+    r = np.random.default_rng(5)
+    queries, candidates = r.normal(size=(300, 3)).round(3), r.normal(size=(5000, 3)).round(3)
+    queries[:3] *= [[1e-9], [1e9], [0]]
+    frame = lambda m: spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], VECTORS)
+    barred = spark.range(5000).selectExpr("7L query_id", "id").where("id >= 4")
+    found = recommend.best_matches(frame(queries), frame(candidates), barred, 5).toPandas().sort_values(["query_id", "rank"])
+    scores = recommend._rounded(np.einsum("ij,kj->ik", queries, candidates))
+    expected = [np.lexsort((np.arange(5000), -row))[:5].tolist() for row in scores]
+    expected[7] = np.lexsort((np.arange(4), -scores[7][:4])).tolist()
+    assert found.groupby("query_id")["id"].agg(list).tolist() == expected

@@ -2,7 +2,9 @@
 
 The search compares all queries with all candidates in blocks: each task holds one block
 of queries, one of candidates and the pairs among them that may not match, and returns
-its best few. Memory per task is set by the block sizes, whatever the tables hold.
+its best few. Memory per task is set by the block sizes, whatever the tables hold. Within a
+block, a quick product in single precision leaves only the pairs that may still be among the
+best; these are scored exactly.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +22,10 @@ from trainyard.functions.columns import all_finite, is_finite
 from trainyard.functions.joins import DEFAULT_BROADCAST_BYTES
 from trainyard.operators.ratings import join_factors
 
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 4096
+QUERY_BLOCK = 16_384
+CANDIDATE_BLOCK = 500_000
+# Queries and candidates multiplied at a time, small enough for a processor's cache.
+_TILE = 256, 2048
 FACTORS = 8
 
 
@@ -38,33 +44,99 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return scaled.where("_l > 0").select("id", F.transform("features", lambda v: v / length).alias("features"))
 
 
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """To six decimals. Halves round away from zero, as SQL rounds; adding 0 turns -0 into 0."""
+    return np.copysign(np.floor(np.abs(scores) * 1e6 + 0.5), scores) / 1e6 + 0.0
+
+
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors in single precision with values from -1 to 1, and what each was divided by."""
+    largest = np.abs(vectors).max(1)
+    largest[largest == 0] = 1
+    return (vectors / largest[:, None]).astype(np.float32), largest
+
+
+def _best_few(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` best of each query, sorted by query, then best first."""
+    order = np.lexsort((ids, -scores, query))
+    sorted_query = query[order]
+    return order[np.arange(len(order)) - np.searchsorted(sorted_query, sorted_query) < k]
+
+
 def _block_matches(k: int):
-    def matches(rows: pd.DataFrame) -> pd.DataFrame:
-        queries = rows[rows["kind"] == "query"]
-        candidates = rows[rows["kind"] == "candidate"].sort_values("id")
-        if queries.empty or candidates.empty:
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        scores = np.stack(queries["features"]) @ np.stack(candidates["features"]).T
-        # Halves round away from zero, as SQL rounds; adding 0 turns -0 into 0.
-        scores = np.copysign(np.floor(np.abs(scores) * 1e6 + 0.5), scores) / 1e6 + 0.0
-        allowed = np.ones(scores.shape, dtype=bool)
-        barred = rows[rows["kind"] == "barred"]
-        at = pd.Index(queries["query_id"]).get_indexer(barred["query_id"])
-        to = pd.Index(candidates["id"]).get_indexer(barred["id"])
-        known = (at >= 0) & (to >= 0)
-        allowed[at[known], to[known]] = False
-        scores[~allowed] = -np.inf
-        if scores.shape[1] > k:
-            kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-            allowed &= scores >= kth[:, None]
-        query, candidate = np.nonzero(allowed)
-        found = pd.DataFrame({"query_id": queries["query_id"].to_numpy()[query],
-                              "id": candidates["id"].to_numpy()[candidate], "score": scores[query, candidate]})
-        return found.sort_values(["query_id", "score", "id"], ascending=[True, False, True]).groupby("query_id").head(k)
+    def matches(rows: pa.Table) -> pa.Table:
+        queries, candidates, barred = (rows.filter(pc.equal(rows["kind"], kind)) for kind in ("query", "candidate", "barred"))
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(queries) and len(candidates):
+            queries = queries.sort_by("query_id")
+            query_ids, ids = queries["query_id"].to_numpy(), candidates["id"].to_numpy()
+            x, y = (t["features"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (queries, candidates))
+            # Long vectors first: they soon show what it takes to be among the best.
+            top = np.abs(y).max() or 1.0
+            lengths = np.sqrt(((y / top) ** 2).sum(1))
+            order = np.argsort(-lengths, kind="stable")
+            ids, y, lengths = ids[order], y[order], lengths[order]
+            by_id = np.argsort(ids)
+            place = lambda known, wanted, sorter: np.minimum(np.searchsorted(known, wanted, sorter=sorter), len(known) - 1)
+            at = place(query_ids, barred["query_id"].to_numpy(), None)
+            to = by_id[place(ids, barred["id"].to_numpy(), by_id)]
+            known = (query_ids[at] == barred["query_id"].to_numpy()) & (ids[to] == barred["id"].to_numpy())
+            closed = np.sort(at[known] * len(ids) + to[known])
+            quick_x, scale = _scaled(x)
+            quick_y = (y / top).astype(np.float32)
+            for first in range(0, len(x), _TILE[0]):
+                part = slice(first, first + _TILE[0])
+                found.append(_best_of_tile(first, x[part], quick_x[part], scale[part] * top, y, quick_y, lengths, ids, closed, k))
+                found[-1] = (query_ids[found[-1][0]], *found[-1][1:])
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "id", "score"])
 
     return matches
 
 
+def _best_of_tile(first: int, x: np.ndarray, quick_x: np.ndarray, scale: np.ndarray, y: np.ndarray, quick_y: np.ndarray,
+                  lengths: np.ndarray, ids: np.ndarray, closed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The best few for some queries: their places, counted from ``first``, with ids and scores."""
+    width = x.shape[1]
+    # What single precision and rounding to six decimals can hide.
+    with np.errstate(all="ignore"):
+        slack = 2e-7 * width * (width + 4) + 2e-6 / scale
+    cut = np.full(len(x), -np.inf, np.float32)
+    reach = np.sqrt((quick_x.astype(float) ** 2).sum(1))
+    query, match, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    waiting, start, size = [], 0, max(64, 4 * k)
+    while start < len(y):
+        if not (reach * lengths[start] >= cut).any():
+            break  # all others are too short
+        near = np.flatnonzero(quick_x @ quick_y[start:start + size].T >= cut[:, None])
+        columns = min(size, len(y) - start)
+        row, column = near // columns, near % columns + start
+        if len(closed) and len(near):
+            pair = (row + first) * len(y) + column
+            free = closed[np.minimum(np.searchsorted(closed, pair), len(closed) - 1)] != pair
+            row, column = row[free], column[free]
+        waiting.append((row, column))
+        start, size = start + size, _TILE[1]
+        if start >= len(y) or len(scores) == 0 or sum(len(r) for r, _ in waiting) > len(x) * k // 2:
+            row, column = (np.concatenate(values) for values in zip(*waiting, strict=True))
+            waiting = []
+            query, match = np.append(query, row), np.append(match, column)
+            scores = np.append(scores, _rounded(np.einsum("ij,ij->i", x[row], y[column])))
+            best = _best_few(query, ids[match], scores, k)
+            query, match, scores = query[best], match[best], scores[best]
+            last = np.flatnonzero(np.bincount(query, minlength=len(x)) == k)
+            ends = np.searchsorted(query, last, "right") - 1
+            with np.errstate(all="ignore"):
+                limit = scores[ends] / scale[last] - slack[last]
+            cut[last] = np.where(np.isfinite(limit), limit, -np.inf)
+    if waiting:
+        row, column = (np.concatenate(values) for values in zip(*waiting, strict=True))
+        query, match = np.append(query, row), np.append(match, column)
+        scores = np.append(scores, _rounded(np.einsum("ij,ij->i", x[row], y[column])))
+        best = _best_few(query, ids[match], scores, k)
+        query, match, scores = query[best], match[best], scores[best]
+    return query + first, ids[match], scores
+
+
 def best_matches(queries: DataFrame, candidates: DataFrame, barred: DataFrame, k: int) -> DataFrame:
     """The ``k`` candidates with the largest dot product for each query.
 
@@ -80,7 +152,8 @@ def best_matches(queries: DataFrame, candidates: DataFrame, barred: DataFrame, k
     query_block = lambda name: F.pmod(F.xxhash64(name), F.lit(query_blocks)).alias("query_block")
     candidate_block = lambda name: F.pmod(F.xxhash64(name), F.lit(candidate_blocks)).alias("candidate_block")
     every = lambda blocks, name: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias(name)
-    none = F.lit(None)
+    # An empty array, as Spark takes quadratic time to hand long runs of null arrays to Python.
+    none = F.array()
     rows = queries.select(
         F.lit("query").alias("kind"), F.col("id").alias("query_id"), F.lit(0).cast("bigint").alias("id"), "features",
         query_block("id"), every(candidate_blocks, "candidate_block"),
@@ -90,7 +163,9 @@ def best_matches(queries: DataFrame, candidates: DataFrame, barred: DataFrame, k
     )).unionByName(barred.select(
         F.lit("barred").alias("kind"), "query_id", "id", none.cast("array<double>").alias("features"),
         query_block("query_id"), candidate_block("id")))
-    found = rows.groupBy("query_block", "candidate_block").applyInPandas(
+    # A task for each block: they take long for their few bytes.
+    rows = rows.repartition(query_blocks * candidate_blocks, "query_block", "candidate_block")
+    found = rows.groupBy("query_block", "candidate_block").applyInArrow(
         _block_matches(k), "query_id bigint, id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
