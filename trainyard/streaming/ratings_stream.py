@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 from trainyard.functions.columns import (
     HOLDOUT_SPLITS, THREE_WAY_SPLITS, array_dot, holdout_split, three_way_split, ts_bucket,
     usable_rating)
+from trainyard.functions.joins import vectors_fit_broadcast
 from trainyard.operators.ratings import RATING_COLUMNS, pair_weighted_rmse
 from trainyard.sources.text_readers import classify_rating_lines
 from trainyard.sources.text_rules import chosen_rating_file
 
+# Factor tables up to this size are broadcast in every micro-batch.
+BATCH_BROADCAST_BYTES = 10_000_000
+
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint"
 RATING_LINE_SCHEMA = "line_id bigint, dataset string, file string, line string"
 
@@ -47,22 +51,24 @@ def _overwrite_sink(path: str):
 
 @contextmanager
 def _state_partitions(spark: SparkSession, partitions: int | None):
-    """Use ``partitions`` shuffle partitions for queries started inside the block.
+    """Use ``partitions`` shuffle partitions for queries started inside the block, and
+    keep their state in RocksDB, so that distinct keys need not fit in memory.
 
-    A streaming query fixes its number of state partitions when it first starts
-    (later restarts read it from the checkpoint); the session setting is put back
-    afterwards.
+    A streaming query fixes both when it first starts (later restarts read them from
+    the checkpoint); the session settings are put back afterwards.
     """
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {key: spark.conf.get(key) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _run(query) -> None:
@@ -138,10 +144,12 @@ def stream_split_sizes(ratings: DataFrame, out_dir: str, state_partitions: int |
 
 def _score_stream(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame
                   ) -> DataFrame:
-    users = user_factors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features")
-                                .alias("u"))
-    items = item_factors.select(F.col("id").cast("bigint").alias("item_id"), F.col("features")
-                                .alias("v"))
+    def side(factors: DataFrame, key: str, vector: str) -> DataFrame:
+        # Every micro-batch would collect and broadcast the table anew, so only small ones are.
+        table = factors.select(F.col("id").cast("bigint").alias(key), F.col("features").alias(vector))
+        return F.broadcast(table) if vectors_fit_broadcast(table, vector, BATCH_BROADCAST_BYTES) else table.hint("merge")
+
+    users, items = side(user_factors, "user_id", "u"), side(item_factors, "item_id", "v")
     ok = ratings.where(usable_rating(F.col("rating"), F.col("ts")))
     return ok.join(users, "user_id").join(items, "item_id").select(
         *RATING_COLUMNS, array_dot(F.col("u"), F.col("v")).alias("prediction"))
