@@ -42,3 +42,16 @@ def test_rmse_matches_batch(spark, sf0001, chunked, tmp_path):
     preds = S.stream_predictions(S.file_stream(spark, chunked, S.RATING_SCHEMA), users, items,
                                  str(tmp_path / "p"))
     assert preds.count() == R.predict(ratings, users, items).count()
+
+
+def test_copies_in_several_batches_add_up(spark, tmp_path):
+    """Batches keep different rows, not an entry of state for each id of each rating."""
+    rows = [(1, 7, 4.0, 10), (1, 7, 4.0, 10), (2, 7, 0.0, 11), (3, 8, None, 12), (4, 9, 9.0, 13)]
+    later = [(1, 7, 4.0, 10), (2, 7, -0.0, 11), (2, 8, 3.0, 11), (3, 8, None, 12)]
+    for part, chunk in enumerate((rows, later)):
+        spark.createDataFrame(chunk, S.RATING_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"in/part={part}"))
+    out = tmp_path / "out"
+    found = S.stream_profile(S.file_stream(spark, str(tmp_path / "in/*"), S.RATING_SCHEMA), str(out)).first()
+    assert tuple(found) == (7, 3, 3, 2, 3, 3)
+    assert not list(out.glob("_checkpoints/*/state"))
+    assert spark.read.parquet(str(out / "row_log")).count() == 8

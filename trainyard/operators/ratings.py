@@ -93,9 +93,18 @@ def profile(ratings: DataFrame) -> DataFrame:
     Identical rows are collapsed first (``m`` copies each), so the distinct counts
     run over distinct rows and a hot user costs one row per distinct rating.
     """
+    return profile_distinct(distinct_rows(ratings))
+
+
+def distinct_rows(ratings: DataFrame) -> DataFrame:
+    """Each different rating row once, with its number of copies ``m`` and whether it is usable, ``ok``."""
     ok = usable_rating(F.col("rating"), F.col("ts"))
-    grouped = (ratings.select(*RATING_COLUMNS, ok.alias("ok"))
-               .groupBy("ok", *RATING_COLUMNS).agg(F.count(F.lit(1)).alias("m")))
+    return (ratings.select(*RATING_COLUMNS, ok.alias("ok"))
+            .groupBy("ok", *RATING_COLUMNS).agg(F.count(F.lit(1)).alias("m")))
+
+
+def profile_distinct(grouped: DataFrame) -> DataFrame:
+    """The profile of ratings given as ``distinct_rows``."""
     bad_value = F.isnan("rating") | (F.col("rating") < 0.5) | (F.col("rating") > 5)
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))  # 0 for an empty table too
     return grouped.agg(

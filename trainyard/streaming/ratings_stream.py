@@ -6,16 +6,16 @@ rating, ts``) or rating lines, starts its queries with a checkpoint under
 result as a batch DataFrame. Restarting with the same ``out_dir`` resumes from
 the checkpoints, so no row is counted or written twice and none is lost.
 
-State lives in Spark's state store: exact distinct counts keep every distinct
-key (users, items, whole rows) in a ``dropDuplicates`` state, and the
-repeated-pair RMSE keeps one (k, Σe²) entry per (split, user, item) pair and
-logs only the pairs each batch touches. Aggregates whose result is a handful of rows are written whole
+Exact distinct counts keep the different rows of every batch in a table of their
+own. The repeated-pair RMSE keeps one (k, Σe²) entry per (split, user, item) pair in
+Spark's state store and logs only the pairs each batch touches. Aggregates whose result is a handful of rows are written whole
 on every micro-batch (``complete`` mode through ``foreachBatch``), which
 replaces the result table per batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from trainyard.functions.columns import (
     HOLDOUT_SPLITS, THREE_WAY_SPLITS, array_dot, holdout_split, three_way_split, ts_bucket,
     usable_rating)
 from trainyard.functions.joins import vectors_fit_broadcast
-from trainyard.operators.ratings import RATING_COLUMNS, pair_weighted_rmse
+from trainyard.operators.ratings import RATING_COLUMNS, distinct_rows, pair_weighted_rmse, profile_distinct
 from trainyard.sources.text_readers import classify_rating_lines
 from trainyard.sources.text_rules import chosen_rating_file
 
@@ -33,6 +33,7 @@ from trainyard.sources.text_rules import chosen_rating_file
 BATCH_BROADCAST_BYTES = 10_000_000
 
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint"
+ROW_LOG_SCHEMA = f"ok boolean, {RATING_SCHEMA}, m bigint"
 RATING_LINE_SCHEMA = "line_id bigint, dataset string, file string, line string"
 
 
@@ -49,10 +50,17 @@ def _overwrite_sink(path: str):
     return write
 
 
+def _log_sink(path: str, change: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Writes each batch under its id, which replaces what an earlier attempt of the batch left."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        change(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession, partitions: int | None):
     """Use ``partitions`` shuffle partitions for queries started inside the block, and
-    keep their state in RocksDB, so that distinct keys need not fit in memory.
+    keep their state in RocksDB, so that rated pairs need not fit in memory.
 
     A streaming query fixes both when it first starts (later restarts read them from
     the checkpoint); the session settings are put back afterwards.
@@ -88,38 +96,21 @@ def _complete_to_table(agg: DataFrame, out_dir: str, name: str,
     return path
 
 
-def stream_profile(ratings: DataFrame, out_dir: str, state_partitions: int | None = None
-                   ) -> DataFrame:
+def stream_profile(ratings: DataFrame, out_dir: str) -> DataFrame:
     """Usable rows, exact distinct users and items, unusable rows, out-of-range
-    values and exact copies, maintained across micro-batches."""
+    values and exact copies, over all micro-batches.
+
+    Each batch adds its different rows, with their numbers of copies, to a log under the batch
+    id. Counts of the same row in several batches add up when the log is read.
+    """
     spark = ratings.sparkSession
-    ok = usable_rating(F.col("rating"), F.col("ts"))
-    bad_value = F.isnan("rating") | (F.col("rating") < 0.5) | (F.col("rating") > 5)
-    counts = ratings.agg(
-        F.count(F.when(ok, 1)).alias("num_ratings"),
-        F.count(F.when(~ok, 1)).alias("unusable_rows"),
-        F.count(F.when(ok & bad_value, 1)).alias("out_of_range"))
-    # Adding 0 turns -0.0 into 0.0, which is the same rating but another text.
-    row_key = F.concat_ws("|", "user_id", "item_id", F.col("rating") + F.lit(0.0), "ts")
-    keys = ratings.where(ok).select(F.explode(F.array(
-        F.struct(F.lit("user").alias("kind"), F.col("user_id").cast("string").alias("key")),
-        F.struct(F.lit("item").alias("kind"), F.col("item_id").cast("string").alias("key")),
-        F.struct(F.lit("row").alias("kind"), row_key.alias("key")))).alias("f")).select("f.*")
-    distinct = keys.dropDuplicates(["kind", "key"]).groupBy("kind").agg(
-        F.count(F.lit(1)).alias("n"))
-    counts_path = _complete_to_table(counts, out_dir, "counts", state_partitions)
-    distinct_path = _complete_to_table(distinct, out_dir, "distinct", state_partitions)
-    c = spark.read.parquet(counts_path)
-    d = spark.read.parquet(distinct_path).groupBy().pivot("kind", ["user", "item", "row"]).agg(
-        F.first("n"))
-    # both sides are global aggregates: exactly one row each
-    one = F.lit(1).alias("_one")
-    return c.select("*", one).join(d.select("*", one), "_one").select(
-        F.col("num_ratings").cast("bigint"),
-        F.coalesce("user", F.lit(0)).cast("bigint").alias("num_users"),
-        F.coalesce("item", F.lit(0)).cast("bigint").alias("num_items"),
-        F.col("unusable_rows").cast("bigint"), F.col("out_of_range").cast("bigint"),
-        (F.col("num_ratings") - F.coalesce("row", F.lit(0))).cast("bigint").alias("exact_copies"))
+    log_path = f"{out_dir}/row_log"
+    spark.createDataFrame([], ROW_LOG_SCHEMA).write.mode("overwrite").parquet(f"{log_path}/batch_id=-1")
+    q = (ratings.writeStream.foreachBatch(_log_sink(log_path, distinct_rows))
+         .option("checkpointLocation", f"{out_dir}/_checkpoints/rows").trigger(availableNow=True).start())
+    _run(q)
+    log = spark.read.schema(ROW_LOG_SCHEMA).parquet(log_path)
+    return profile_distinct(log.groupBy("ok", *RATING_COLUMNS).agg(F.sum("m").alias("m")))
 
 
 def stream_split_sizes(ratings: DataFrame, out_dir: str, state_partitions: int | None = None
@@ -196,11 +187,8 @@ def stream_rmse(ratings: DataFrame, user_factors: DataFrame, item_factors: DataF
     spark.createDataFrame([], PAIR_LOG_SCHEMA).write.mode("overwrite").parquet(
         f"{log_path}/batch_id=-1")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-
     with _state_partitions(spark, state_partitions):
-        q = (state.writeStream.outputMode("update").foreachBatch(write_batch)
+        q = (state.writeStream.outputMode("update").foreachBatch(_log_sink(log_path))
              .option("checkpointLocation", f"{out_dir}/_checkpoints/rmse")
              .trigger(availableNow=True).start())
     _run(q)
