@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from trainyard.operators import ratings as R
@@ -151,3 +152,11 @@ def test_squared_errors_of_large_and_infinite_ratings(spark):
     items = spark.createDataFrame([(1, [1.0])], "id long, features array<double>")
     found = {r["split"]: r["sse"] for r in R.evaluate_model(ratings, "split", users, items).collect()}
     assert found == {"a": 4.0, "b": float("inf")}
+
+
+def test_pairs_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(R, "TASK_ROWS", 100)
+    rows = spark.range(4000).selectExpr("'a' split", "id % 50 user_id", "id % 1000 item_id", "double(id % 5) rating")
+    pairs = R.pair_moments(rows, "split").withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(pairs) == 1000 and set(pairs["k"]) == {4}
+    assert pairs["task"].nunique() > 30 and pairs.groupby("task")["k"].sum().max() < 300

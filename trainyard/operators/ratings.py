@@ -24,6 +24,9 @@ from trainyard.functions.columns import (
     ts_bucket, usable_rating)
 from trainyard.functions.joins import DEFAULT_BROADCAST_BYTES, hot_key_join, vectors_fit_broadcast
 
+# Rows that a task groups by pair.
+TASK_ROWS = 500_000
+
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
 
@@ -177,9 +180,15 @@ def predict(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame
 
 def pair_moments(labelled: DataFrame, label: str) -> DataFrame:
     """One row per (label, user, item): k rows, Σ rating, the squared deviations from the
-    mean rating, and the largest absolute rating."""
+    mean rating, and the largest absolute rating.
+
+    Most pairs have one row, so summing up before the shuffle would only hold all rows of a task
+    in memory. Rows are dealt by pair first, to as many tasks as their number asks for.
+    """
     r = F.col("rating")
-    return labelled.groupBy(label, "user_id", "item_id").agg(
+    rows = labelled.select(label, "user_id", "item_id", "rating")
+    dealt = rows.repartition(max(8, rows.count() // TASK_ROWS + 1), "user_id", "item_id")
+    return dealt.groupBy(label, "user_id", "item_id").agg(
         F.count(F.lit(1)).alias("k"), F.sum(r).alias("sr"),
         (F.var_pop(r) * F.count(F.lit(1))).alias("deviation"), F.max(F.abs(r)).alias("largest"))
 
