@@ -85,3 +85,16 @@ def test_quick_products_lose_no_match(spark):
     expected = [np.lexsort((np.arange(5000), -row))[:5].tolist() for row in scores]
     expected[7] = np.lexsort((np.arange(4), -scores[7][:4])).tolist()
     assert found.groupby("query_id")["id"].agg(list).tolist() == expected
+
+
+def test_groups_without_a_match_are_skipped():
+    r = np.random.default_rng(3)
+    y = r.normal(size=(60_000, 4))
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    order, starts = recommend._neighbours(y)
+    assert sorted(order) == list(range(len(y))) and np.diff(starts).max() <= recommend._GROUP
+    x, y = y[:100].astype(np.float32), y[order].astype(np.float32)
+    highest, products = recommend._highest_products(x, y, starts), y @ x.T
+    assert (np.maximum.reduceat(products, starts[:-1]) <= highest + 1e-5).all()
+    tenth = np.sort(products, axis=0)[-10]
+    assert (highest >= tenth).mean() < 0.2

@@ -3,8 +3,9 @@
 The search compares all queries with all candidates in blocks: each task holds one block
 of queries, one of candidates and the pairs among them that may not match, and returns
 its best few. Memory per task is set by the block sizes, whatever the tables hold. Within a
-block, a quick product in single precision leaves only the pairs that may still be among the
-best; these are scored exactly.
+block, candidates lie in small groups of neighbours, and a query skips all groups that are too far
+away to hold one of its best. A quick product in single precision leaves only the pairs that may
+still be among the best; these are scored exactly.
 """
 
 from __future__ import annotations
@@ -22,10 +23,13 @@ from trainyard.functions.columns import all_finite, is_finite
 from trainyard.functions.joins import DEFAULT_BROADCAST_BYTES
 from trainyard.operators.ratings import join_factors
 
-QUERY_BLOCK = 16_384
+QUERY_BLOCK = 32_768
 CANDIDATE_BLOCK = 500_000
-# Queries and candidates multiplied at a time, small enough for a processor's cache.
-_TILE = 256, 2048
+# Queries compared at a time, and candidates in a group of neighbours.
+_PART = 4096
+_GROUP = 1024
+# Pairs that wait for their exact score.
+_WAITING = 2_000_000
 FACTORS = 8
 
 
@@ -63,6 +67,39 @@ def _best_few(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     return order[np.arange(len(order)) - np.searchsorted(sorted_query, sorted_query) < k]
 
 
+def _neighbours(y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows of ``y`` that puts neighbours into groups, and where the groups begin and end."""
+    groups = [np.arange(len(y))]
+    while len(groups[-1]) > _GROUP:
+        halves = []
+        for group in groups:
+            values = y[group]
+            middle = len(group) // 2
+            order = np.argpartition(values[:, np.ptp(values, axis=0).argmax()], middle)
+            halves += [group[order[:middle]], group[order[middle:]]]
+        groups = halves
+    return np.concatenate(groups), np.cumsum([0, *map(len, groups)])
+
+
+def _highest_products(x: np.ndarray, y: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each group of ``y`` and each row of ``x``, a number that no product of theirs exceeds.
+
+    Each group lies in a box. For vectors u of length 1 and v of at most 1, u·v ≤ 1 − |u − v|² / 2, and
+    v is no nearer to u than the box is.
+    """
+    lengths = np.sqrt(np.maximum.reduceat((y * y).sum(1), starts[:-1]))
+    safe = np.where(lengths > 0, lengths, 1)[:, None]
+    low, high = (edge.reduceat(y, starts[:-1]) / safe for edge in (np.minimum, np.maximum))
+    reach = np.sqrt((x * x).sum(1))
+    unit = x / np.where(reach > 0, reach, 1)[:, None]
+    apart = np.zeros((len(lengths), len(x)), np.float32)
+    for column in range(x.shape[1]):
+        u = unit[:, column]
+        gap = u - np.clip(u, low[:, column, None], high[:, column, None])
+        apart += gap * gap
+    return (1 - apart / 2) * reach * lengths[:, None]
+
+
 def _block_matches(k: int):
     def matches(rows: pa.Table) -> pa.Table:
         queries, candidates, barred = (rows.filter(pc.equal(rows["kind"], kind)) for kind in ("query", "candidate", "barred"))
@@ -71,70 +108,88 @@ def _block_matches(k: int):
             queries = queries.sort_by("query_id")
             query_ids, ids = queries["query_id"].to_numpy(), candidates["id"].to_numpy()
             x, y = (t["features"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (queries, candidates))
-            # Long vectors first: they soon show what it takes to be among the best.
             top = np.abs(y).max() or 1.0
-            lengths = np.sqrt(((y / top) ** 2).sum(1))
-            order = np.argsort(-lengths, kind="stable")
-            ids, y, lengths = ids[order], y[order], lengths[order]
+            order, starts = _neighbours(y / top)
+            ids, y = ids[order], y[order]
             by_id = np.argsort(ids)
             place = lambda known, wanted, sorter: np.minimum(np.searchsorted(known, wanted, sorter=sorter), len(known) - 1)
             at = place(query_ids, barred["query_id"].to_numpy(), None)
             to = by_id[place(ids, barred["id"].to_numpy(), by_id)]
             known = (query_ids[at] == barred["query_id"].to_numpy()) & (ids[to] == barred["id"].to_numpy())
-            closed = np.sort(at[known] * len(ids) + to[known])
+            at, to = at[known], to[known]
+            # Barred pairs by part of the queries, then by place of the candidate.
+            by_part = np.lexsort((to, at // _PART))
+            at, to = at[by_part], to[by_part]
             quick_x, scale = _scaled(x)
             quick_y = (y / top).astype(np.float32)
-            for first in range(0, len(x), _TILE[0]):
-                part = slice(first, first + _TILE[0])
-                found.append(_best_of_tile(first, x[part], quick_x[part], scale[part] * top, y, quick_y, lengths, ids, closed, k))
-                found[-1] = (query_ids[found[-1][0]], *found[-1][1:])
+            for first in range(0, len(x), _PART):
+                part = slice(first, first + _PART)
+                closed = slice(*np.searchsorted(at // _PART, [first // _PART, first // _PART + 1]))
+                query, match, scores = _best_of_part(x[part], quick_x[part], scale[part] * top, y, quick_y, starts, ids,
+                                                     at[closed] - first, to[closed], k)
+                found.append((query_ids[query + first], ids[match], scores))
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "id", "score"])
 
     return matches
 
 
-def _best_of_tile(first: int, x: np.ndarray, quick_x: np.ndarray, scale: np.ndarray, y: np.ndarray, quick_y: np.ndarray,
-                  lengths: np.ndarray, ids: np.ndarray, closed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The best few for some queries: their places, counted from ``first``, with ids and scores."""
+def _best_of_part(x: np.ndarray, quick_x: np.ndarray, scale: np.ndarray, y: np.ndarray, quick_y: np.ndarray, starts: np.ndarray,
+                  ids: np.ndarray, closed_query: np.ndarray, closed: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The best few for some queries: their places, those of their matches, and the scores.
+
+    Each query first sees the most promising group of candidates, then all others that may still
+    hold one of its best.
+    """
     width = x.shape[1]
-    # What single precision and rounding to six decimals can hide.
+    # What single precision, in two products, and rounding to six decimals can hide.
     with np.errstate(all="ignore"):
-        slack = 2e-7 * width * (width + 4) + 2e-6 / scale
-    cut = np.full(len(x), -np.inf, np.float32)
-    reach = np.sqrt((quick_x.astype(float) ** 2).sum(1))
-    query, match, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    waiting, start, size = [], 0, max(64, 4 * k)
-    while start < len(y):
-        if not (reach * lengths[start] >= cut).any():
-            break  # all others are too short
-        near = np.flatnonzero(quick_x @ quick_y[start:start + size].T >= cut[:, None])
-        columns = min(size, len(y) - start)
-        row, column = near // columns, near % columns + start
-        if len(closed) and len(near):
-            pair = (row + first) * len(y) + column
-            free = closed[np.minimum(np.searchsorted(closed, pair), len(closed) - 1)] != pair
-            row, column = row[free], column[free]
-        waiting.append((row, column))
-        start, size = start + size, _TILE[1]
-        if start >= len(y) or len(scores) == 0 or sum(len(r) for r, _ in waiting) > len(x) * k // 2:
-            row, column = (np.concatenate(values) for values in zip(*waiting, strict=True))
-            waiting = []
-            query, match = np.append(query, row), np.append(match, column)
-            scores = np.append(scores, _rounded(np.einsum("ij,ij->i", x[row], y[column])))
-            best = _best_few(query, ids[match], scores, k)
-            query, match, scores = query[best], match[best], scores[best]
-            last = np.flatnonzero(np.bincount(query, minlength=len(x)) == k)
-            ends = np.searchsorted(query, last, "right") - 1
+        slack = 2 * (2e-7 * width * (width + 4) + 2e-6 / scale)
+    highest = _highest_products(quick_x, quick_y, starts) + np.float32(4e-7 * width * (width + 4))
+    promising = highest.argmax(0)
+    lowest = np.finfo(np.float32).min
+    best = np.full((len(x), k), lowest, np.float32)
+    cut = np.full(len(x), lowest, np.float32)
+    closed_ends = np.searchsorted(closed, starts)
+    kept = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    waiting, number = [], 0
+
+    def settled() -> tuple[np.ndarray, ...]:
+        query, match, quick = (np.concatenate(values) for values in zip(*waiting, strict=True))
+        near = quick >= cut[query]
+        query, match = query[near], match[near]
+        scores = np.append(kept[2], _rounded(np.einsum("ij,ij->i", x[query], y[match])))
+        query, match = np.append(kept[0], query), np.append(kept[1], match)
+        few = _best_few(query, ids[match], scores, k)
+        return query[few], match[few], scores[few]
+
+    # Groups with long vectors first: they soon show what it takes to be among the best.
+    order = np.argsort(-highest.mean(1)).tolist()
+    for is_first in (True, False):
+        for group in order:
+            begin, end = starts[group:group + 2].tolist()
+            rows = np.flatnonzero(promising == group if is_first else (promising != group) & (highest[group] >= cut))
+            if not len(rows):
+                continue
+            products = quick_x[rows] @ quick_y[begin:end].T
+            barred = slice(closed_ends[group], closed_ends[group + 1])
+            if barred.start < barred.stop:
+                place = np.full(len(x), -1)
+                place[rows] = np.arange(len(rows))
+                row = place[closed_query[barred]]
+                products[row[row >= 0], closed[barred][row >= 0] - begin] = -np.inf
+            hit = np.flatnonzero(products.max(1) >= cut[rows])
+            if not len(hit):
+                continue
+            rows, products = rows[hit], products[hit]
+            best[rows] = np.partition(np.hstack([best[rows], products]), -k, axis=1)[:, -k:]
             with np.errstate(all="ignore"):
-                limit = scores[ends] / scale[last] - slack[last]
-            cut[last] = np.where(np.isfinite(limit), limit, -np.inf)
-    if waiting:
-        row, column = (np.concatenate(values) for values in zip(*waiting, strict=True))
-        query, match = np.append(query, row), np.append(match, column)
-        scores = np.append(scores, _rounded(np.einsum("ij,ij->i", x[row], y[column])))
-        best = _best_few(query, ids[match], scores, k)
-        query, match, scores = query[best], match[best], scores[best]
-    return query + first, ids[match], scores
+                cut[rows] = np.maximum(best[rows, 0] - slack[rows], lowest)
+            row, column = np.nonzero(products >= cut[rows, None])
+            waiting.append((rows[row], column + begin, products[row, column]))
+            number += len(row)
+            if number > _WAITING:
+                kept, waiting, number = settled(), [], 0
+    return settled() if waiting else kept
 
 
 def best_matches(queries: DataFrame, candidates: DataFrame, barred: DataFrame, k: int) -> DataFrame:
