@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from trainyard.plans import training_jobs as TR
+from trainyard.operators import logistic
 from trainyard.operators import points as P
 from trainyard.operators.logistic import fit_logistic
+from trainyard.operators.point_sums import sum_over_points
 
 
 def _usable(spark, tables_dir, dataset):
@@ -146,3 +148,21 @@ def test_unfinished_fits_fail(spark):
     points = spark.createDataFrame([(0.0, [1.0]), (1.0, [0.5]), (1.0, [2.0])], "label double, features array<double>")
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_logistic(points, 2, 1, max_steps=1)
+
+
+def test_wide_fits_need_few_passes_where_some_labels_are_wrong(spark, monkeypatch):
+    """Points that nearly all can be told apart: the loss is flat in most directions, but has a minimum."""
+    r = np.random.default_rng(7)
+    words, labels = r.zipf(1.3, size=(4000, 30)) % 300, r.integers(0, 3, 4000)
+    words[:, :3] = 300 + 100 * labels[:, None] + r.integers(0, 100, (4000, 3))
+    labels[:60] = (labels[:60] + 1) % 3
+    points = spark.createDataFrame(
+        [(float(c), *(v.tolist() for v in np.unique(row, return_counts=True))) for c, row in zip(labels, words)],
+        "label double, indices array<int>, counts array<int>").selectExpr(
+        "label", "indices", "cast(counts as array<double>) as values").coalesce(2)
+    passes = []
+    monkeypatch.setattr(logistic, "sum_over_points", lambda *given: passes.append(1) or sum_over_points(*given))
+    weights = logistic.fit_logistic(points, 3, 600)
+    margins = np.stack([np.zeros(4000), *(w[words].sum(1) for w in weights)], 1)
+    assert (margins.argmax(1) == labels)[60:].mean() > 0.99
+    assert len(passes) < 50

@@ -1,15 +1,18 @@
-"""Unregularised logistic regression by Newton's method.
-
-One pass over the cached points sums up the loss, its gradient and its curvature for weights
-that are sent to the tasks. Models of few weights get their exact Newton step from the whole
-matrix of second derivatives. For wide ones the step comes from conjugate gradients, where each
-round costs a pass that multiplies this matrix by a vector without ever forming it. A step that
-does not lower the loss is halved. The fit ends when the gradient is a tiny fraction of what it
-was at the start, and fails when it never gets there.
+"""Unregularised logistic regression, by Newton's method or from earlier gradients.
+
+One pass over the cached points sums up the loss and its gradient for weights that are sent to
+the tasks. Models of few weights get their exact Newton step from the whole matrix of second
+derivatives. For wide ones, the changes of the gradient over the last steps tell how the loss
+bends (L-BFGS), so that a step costs a single pass. A step that does not lower the loss is
+halved. The fit ends when the gradient is a tiny fraction of what it was at the start, and fails
+when it never gets there.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -20,8 +23,8 @@ from trainyard.operators.point_sums import Rows, sum_over_points
 
 # Models with up to this many weights get the whole matrix of second derivatives.
 WHOLE_MATRIX = 400
-_INNER_ROUNDS = 40
-DAMPING = 0.1
+# Steps that wider ones remember.
+_REMEMBERED = 20
 
 
 def _probabilities(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +36,7 @@ def _probabilities(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _measure_loss(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.ndarray:
-    """Loss, gradient, and the second derivatives: all of them, or those on the diagonal."""
+    """Loss, gradient and, for models of few weights, all second derivatives."""
     margins = rows.times(weights)
     p, log_total = _probabilities(margins)
     labels = batch.column("label").to_numpy(zero_copy_only=False)
@@ -41,7 +44,7 @@ def _measure_loss(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.
     loss = log_total.sum() - margins[is_class].sum()
     gradient = rows.sums(p - is_class)
     if weights.size > WHOLE_MATRIX:
-        return np.concatenate([[loss], gradient.ravel(), rows.sums(p * (1 - p), squared=True).ravel()])
+        return np.concatenate([[loss], gradient.ravel()])
     x = rows.x
     if rows.at is not None:
         x = np.zeros((rows.n, rows.width))
@@ -50,52 +53,50 @@ def _measure_loss(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.
     return np.concatenate([[loss], gradient.ravel(), np.block(bend).ravel()])
 
 
-def _measure_product(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.ndarray:
-    """The matrix of second derivatives at ``weights[0]`` times the vector ``weights[1]``."""
-    p, _ = _probabilities(rows.times(weights[0]))
-    change = rows.times(weights[1])
-    return rows.sums(p * (change - (p * change).sum(1, keepdims=True))).ravel()
+def _measure_scale(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.ndarray:
+    """The second derivatives of each weight by itself."""
+    p, _ = _probabilities(rows.times(weights))
+    return rows.sums(p * (1 - p), squared=True).ravel()
 
 
-def _conjugate_step(product, gradient: np.ndarray, scale: np.ndarray, damping: float) -> np.ndarray:
-    """A step towards the minimum of the quadratic model, to a tenth of the gradient.
+def _remembered_step(gradient: np.ndarray, scale: np.ndarray, past: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """A step towards the minimum, from past steps and how each of them changed the gradient.
 
     ``scale`` has the second derivatives of each weight by itself at the start of the fit.
-    ``damping`` of them is added to the present ones, as a direction in which the loss has
-    become flat would otherwise take the step arbitrarily far.
     """
-    step, left = np.zeros_like(gradient), -gradient
-    towards = scaled = left / scale
-    for _ in range(_INNER_ROUNDS):
-        bent = product(towards) + damping * scale * towards
-        before = left @ scaled
-        length = before / (towards @ bent)
-        step, left = step + length * towards, left - length * bent
-        if np.linalg.norm(left) <= 0.1 * np.linalg.norm(gradient):
-            break
-        scaled = left / scale
-        towards = scaled + (left @ scaled) / before * towards
-    return step
+    left, shares = -gradient, []
+    for step, change in reversed(past):
+        shares.append((step @ left) / (step @ change))
+        left = left - shares[-1] * change
+    found = left / scale
+    if past:
+        step, change = past[-1]
+        found *= (step @ change) / (change @ (change / scale))
+    for (step, change), share in zip(past, reversed(shares), strict=True):
+        found += step * (share - (change @ found) / (step @ change))
+    return found
 
 
 def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
-                 max_steps: int = 60, tol: float | None = None) -> np.ndarray:
+                 max_steps: int | None = None, tol: float | None = None) -> np.ndarray:
     """Logistic regression without intercept or penalty.
 
     ``points`` holds ``label`` in 0..K−1 and ``features`` (dense array) or zero-based
     ``indices``/``values``. Returns a ``(K−1) × d`` matrix in pivot form: row ``c−1`` is class
     c's vector with class 0 fixed at zero. The fit ends when the gradient is at most ``tol``
     times that at zero weights (unless given, 1e-7, or 1e-4 for wide models); if this takes more
-    than ``max_steps`` steps, it fails. Where
-    the classes can be told apart without error there is no minimum, and the weights are those
-    at which the gradient got that small.
+    than ``max_steps`` steps (unless given, 60, or 1000 for wide models), it fails. Where the
+    classes can be told apart without error there is no minimum, and the weights are those at which
+    the gradient got that small.
     """
     columns = ["indices", "values"] if "indices" in points.columns else ["features"]
     cached = points.select(F.col("label").cast("double").alias("label"), *columns).persist(StorageLevel.MEMORY_AND_DISK)
     shape = num_classes - 1, num_features
     size = shape[0] * shape[1]
-    curvature = size * size if size <= WHOLE_MATRIX else size
+    curvature = size * size if size <= WHOLE_MATRIX else 0
     tol = tol or (1e-7 if size <= WHOLE_MATRIX else 1e-4)
+    max_steps = max_steps or (60 if size <= WHOLE_MATRIX else 1000)
+    past = deque(maxlen=_REMEMBERED)
 
     def measured(w: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         sums = sum_over_points(cached, 1 + size + curvature, num_features, w.reshape(shape), _measure_loss)
@@ -105,21 +106,24 @@ def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
         w = np.zeros(size)
         loss, gradient, bend = measured(w)
         first = np.linalg.norm(gradient)
-        scale = np.where(bend > 0, bend, 1) if size > WHOLE_MATRIX else None  # features without values stay at 0
+        if size > WHOLE_MATRIX:
+            scale = sum_over_points(cached, size, num_features, w.reshape(shape), _measure_scale)
+            scale = np.where(scale > 0, scale, 1)  # features without values stay at 0
         for _ in range(max_steps):
             if np.linalg.norm(gradient) <= tol * first:
                 return w.reshape(shape)
             if size <= WHOLE_MATRIX:
                 step = np.linalg.lstsq(bend.reshape(size, size), -gradient)[0]
             else:
-                step = _conjugate_step(lambda v: sum_over_points(
-                    cached, size, num_features, np.stack([w.reshape(shape), v.reshape(shape)]), _measure_product),
-                    gradient, scale, DAMPING * np.linalg.norm(gradient) / first)
+                step = _remembered_step(gradient, scale, past)
             for _ in range(40):
                 trial = measured(w + step)
                 if trial[0] <= loss + 1e-4 * (gradient @ step) + 1e-12 * abs(loss):
                     break
                 step = step / 2
+            change = trial[1] - gradient
+            if step @ change > 1e-12 * np.linalg.norm(step) * np.linalg.norm(change):
+                past.append((step, change))
             w, (loss, gradient, bend) = w + step, trial
         raise RuntimeError(f"logistic regression did not converge in {max_steps} steps: the gradient is still "
                            f"{np.linalg.norm(gradient) / first:.1e} of what it was")
