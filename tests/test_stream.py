@@ -55,3 +55,18 @@ def test_copies_in_several_batches_add_up(spark, tmp_path):
     assert tuple(found) == (7, 3, 3, 2, 3, 3)
     assert not list(out.glob("_checkpoints/*/state"))
     assert spark.read.parquet(str(out / "row_log")).count() == 8
+
+
+def test_arriving_lines_are_parsed_before_they_are_filtered(spark, tmp_path, monkeypatch, capsys):
+    """A filter that repeats the parser's expressions takes several times as long as the parser."""
+    lines = [(1, "films", "ratings.csv", "1,2,4.5,77"), (2, "films", "ratings.csv", "1,2,high,77"), (3, "films", "ratings.dat", "1::2::3::4")]
+    spark.createDataFrame(lines, S.RATING_LINE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in"))
+    queries, run = [], S._run
+    monkeypatch.setattr(S, "_run", lambda query: queries.append(query) or run(query))
+    found = S.stream_ingest_lines(S.file_stream(spark, str(tmp_path / "in"), S.RATING_LINE_SCHEMA), str(tmp_path / "out"))
+    assert [tuple(row) for row in found.collect()] == [("films", "ratings.csv", 2, 1, 1)]
+    capsys.readouterr()
+    for query in queries:
+        query.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
+    assert len(filters) >= 2 and not any("RLIKE" in line for line in filters)

@@ -211,7 +211,8 @@ def stream_ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     with its own commit log). Returns per-dataset counts; lines of unchosen files
     are ignored."""
     spark = lines.sparkSession
-    chosen = classify_rating_lines(lines).where("chosen")
+    # Exploded, as a filter on what was parsed would otherwise parse each line again for every field it reads.
+    chosen = classify_rating_lines(lines).where("chosen").withColumn("p", F.explode(F.array("p")))
     typed = chosen.where(F.col("p.valid")).select(
         "line_id", "dataset", "p.user_id", "p.item_id", "p.rating", "p.ts",
         ts_bucket(F.col("p.ts")).alias("bucket"))
