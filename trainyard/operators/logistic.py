@@ -25,6 +25,8 @@ from trainyard.operators.point_sums import Rows, sum_over_points
 WHOLE_MATRIX = 400
 # Steps that wider ones remember.
 _REMEMBERED = 20
+# What is added to how the loss bends in each weight, as a share of the largest.
+_LEAST_SCALE = 0.1
 
 
 def _probabilities(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,15 +56,16 @@ def _measure_loss(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.
 
 
 def _measure_scale(batch: pa.RecordBatch, rows: Rows, weights: np.ndarray) -> np.ndarray:
-    """The second derivatives of each weight by itself."""
+    """For each weight, a bound on how the loss bends when all weights change together."""
     p, _ = _probabilities(rows.times(weights))
-    return rows.sums(p * (1 - p), squared=True).ravel()
+    values = rows.width if rows.at is None else np.bincount(rows.row, minlength=rows.n)[:, None]
+    return rows.sums(p * (1 - p) * values, squared=True).ravel()
 
 
 def _remembered_step(gradient: np.ndarray, scale: np.ndarray, past: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """A step towards the minimum, from past steps and how each of them changed the gradient.
 
-    ``scale`` has the second derivatives of each weight by itself at the start of the fit.
+    ``scale`` tells for each weight how the loss bends at the start of the fit.
     """
     left, shares = -gradient, []
     for step, change in reversed(past):
@@ -108,7 +111,8 @@ def fit_logistic(points: DataFrame, num_classes: int, num_features: int,
         first = np.linalg.norm(gradient)
         if size > WHOLE_MATRIX:
             scale = sum_over_points(cached, size, num_features, w.reshape(shape), _measure_scale)
-            scale = np.where(scale > 0, scale, 1)  # features without values stay at 0
+            # Rare features would otherwise get large weights that fit single points.
+            scale = scale + (_LEAST_SCALE * scale.max() or 1)
         for _ in range(max_steps):
             if np.linalg.norm(gradient) <= tol * first:
                 return w.reshape(shape)
